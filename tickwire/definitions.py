@@ -1,8 +1,10 @@
 """What the queries compute, stated in plain SQL for DuckDB.
 
 Each package keeps these statements in a folder ``sql`` beside its ``queries`` module, and the tests
-compare the two. They favour the obvious over the fast, and no job runs them. A statement that
-builds on others names them in a line such as ``-- uses: daily_bars, enriched_news``.
+compare the two. They favour the obvious over the fast, and no job runs them.
+
+A statement that builds on others names them in a line such as ``-- uses: daily_bars``. An entry of
+the form ``kept_candles as candles`` makes one result stand in for a table in all that follows.
 """
 
 import re
@@ -19,13 +21,18 @@ def exists(name: str) -> bool:
 
 def statement(name: str) -> str:
     """A statement over a snapshot's tables, with all that it uses as common table expressions."""
-    steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in dict.fromkeys(_steps(name)))
-    return f"WITH {steps}\nSELECT * FROM {name}"
-
-
-def _steps(name: str) -> list[str]:
-    used = [other for line in _USES.findall(_texts()[name]) for other in line.split(", ")]
-    return [*(step for other in used for step in _steps(other)), name]
+    query = f"SELECT * FROM {name}"
+    for step, text in reversed(dict.fromkeys(_steps(name))):
+        query = f"WITH {step} AS (\n{text})\nSELECT * FROM ({query})"
+    return query
+
+
+def _steps(entry: str) -> list[tuple[str, str]]:
+    name, _, stands_for = entry.partition(" as ")
+    text = _texts()[name]
+    used = [other for line in _USES.findall(text) for other in line.split(", ")]
+    steps = [*(step for other in used for step in _steps(other)), (name, text)]
+    return [*steps, (stands_for, f"SELECT * FROM {name}")] if stands_for else steps
 
 
 @cache

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickwire.functions.evaluation import let
 from tickwire.schemas import TIME
 
 EPOCH = datetime(1970, 1, 1)
@@ -85,7 +86,10 @@ def parse_feed_time(text: Column) -> Column:
     iso_time, iso_offset = (
         F.regexp_extract(text, _ISO_TIME_WITH_OFFSET, group) for group in (1, 2)
     )
-    return F.coalesce(_to_utc(mail_time, offset), _to_utc(iso_time, iso_offset))
+    return let(
+        F.coalesce(_to_utc(mail_time, offset), _to_utc(iso_time, iso_offset)),
+        lambda time: F.when(time.between(literal(datetime.min), literal(datetime.max)), time),
+    )
 
 
 def _to_utc(local_time: Column, offset: Column) -> Column:

@@ -4,10 +4,11 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from tickwire.ingest.kinds import Kind
-from tickwire.plans.collect import collect, read_landed
+from tickwire.plans.collect import collect
 from tickwire.plans.load import load
 from tickwire.plans.refresh import RefreshOptions, TableStatus, refresh
 from tickwire.session import side_by_side
+from tickwire.sources.snapshot import read_input
 from tickwire.sources.warehouse import Warehouse
 
 
@@ -24,7 +25,7 @@ def run_cycle(
     """
 
     def ingest(kind: Kind) -> None:
-        collect(warehouse, kind, read_landed(warehouse.spark, kind, landing[kind]))
+        collect(warehouse, kind, read_input(warehouse.spark, kind.payloads, landing[kind]))
         load(warehouse, kind, run_time)
 
     side_by_side(warehouse.spark, ingest, landing)

@@ -91,8 +91,7 @@ class _Refresh:
         return statuses
 
     def tables(self, *layers: str) -> Mapping[str, DataFrame]:
-        names = {name for layer in layers for name in LAYERS[layer]} - self.kept.keys()
-        return {name: self.warehouse.read(name) for name in names} | self.kept
+        return self.warehouse.read_layers(set(layers)) | self.kept
 
     def build_staging(self) -> None:
         def build(kind: Kind) -> None:

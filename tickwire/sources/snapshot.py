@@ -20,9 +20,14 @@ def table_path(snapshot: str, name: str) -> str:
     return f"{snapshot}/{name}.parquet"
 
 
+def read_input(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """Read landed or exported Parquet files with the declared schema of the named table."""
+    return spark.read.schema(INPUTS[name]).parquet(location)
+
+
 def read_table(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
-    """Read one table of a snapshot with its declared schema."""
-    return spark.read.schema(INPUTS[name]).parquet(table_path(snapshot, name))
+    """Read one table of a snapshot."""
+    return read_input(spark, name, table_path(snapshot, name))
 
 
 def adopt(warehouse: Warehouse, snapshot: str, *names: str) -> None:

@@ -1,5 +1,6 @@
 """The warehouse: named tables in layers under one folder."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +87,10 @@ class Warehouse:
         """The table's rows as of now."""
         return self.table(name).read()
 
+    def read_layers(self, layers: Iterable[str] = DATA_LAYERS) -> dict[str, DataFrame]:
+        """The rows of all tables of some layers as of now, by table name."""
+        return {name: self.read(name) for layer in layers for name in LAYERS[layer]}
+
 
 def stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
     """Add ``processed_dttm``, the time of the run that writes the rows."""
