@@ -90,6 +90,16 @@ def test_exported_documents_replace_loaded_ones_only_on_request(run, warehouse,
     assert [load("first"), load("ignored"), load("edited", "--upsert")] == [True, False, True]
 
 
+def test_repairing_takes_in_old_days_and_compacting_keeps_them(run, warehouse):
+    for day in (30, 0):
+        late = rows.candle(rows.at(days=day), process_at=rows.NOW)
+        warehouse.table("candles").append(rows.frame(warehouse.spark, "candles", [late]))
+        assert run("repair", warehouse.root, rows.NOW) == 0
+    assert run("compact", warehouse.root) == 0
+    assert len(warehouse.read("candles").inputFiles()) == 1
+    assert values_of(warehouse.read("daily_bars"), "candles_count") == [1, 1]
+
+
 def test_streams_and_queries_run_by_name(run, warehouse, awkward, tmp_path, capsys):
     landing = rows.land(tmp_path / "in", "candles", [rows.candle()])
     assert run("stream", warehouse.root, "daily-bars", landing) == 0

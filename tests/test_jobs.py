@@ -12,10 +12,13 @@ from tickwire.ingest.kinds import ARTICLES, CANDLES
 from tickwire.plans.collect import append_documents, collect
 from tickwire.plans.cycle import run_cycle
 from tickwire.plans.load import load, upsert_documents
+from tickwire.plans.monitoring import monitor_layers
 from tickwire.plans.refresh import RefreshOptions, refresh
+from tickwire.sources.snapshot import read_table
 from tickwire.sources.warehouse import LAYER_OF, Warehouse
 
 LATER = NOW + timedelta(hours=6)
+CUT = "2025-06-01 03:00:00"
 UNMONITORED = RefreshOptions(monitor=False)
 
 
@@ -94,6 +97,19 @@ def test_an_anomaly_warns_without_stopping_the_refresh(warehouse):
     ]
 
 
+def test_monitors_that_resume_from_their_history_equal_a_full_measurement(
+    spark, warehouse, awkward
+):
+    for is_early in (True, False):
+        for name in ("candles", "articles"):
+            loads = read_table(spark, awkward, name)
+            warehouse.table(name).append(loads.where((loads.process_at < CUT) == is_early))
+        monitor_layers(warehouse, ["stg"], NOW)
+    resumed = rows_of(warehouse.read("metric_history"))
+    assert "error" not in {outcome.status for outcome in monitor_layers(warehouse, ["stg"], NOW, True)}
+    assert_same_rows(warehouse.read("metric_history"), resumed)
+
+
 def test_broken_monitoring_does_not_fail_the_refresh(warehouse):
     add_raw(warehouse, "raw_candles", envelope(candle_json()))
     with stopping_before_commit("metric_history"), stopping_before_commit("quality_report"):

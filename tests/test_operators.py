@@ -14,7 +14,7 @@ from tickwire.operators import timeseries
 from tickwire.operators.boxplot import box_stats
 from tickwire.operators.components import connected_components
 from tickwire.operators.correlation import correlated_groups, correlated_pairs
-from tickwire.operators.keys import first_per_key, last_per_key, unseen, with_keys_of
+from tickwire.operators.keys import first_per_key, last_per_key, narrow_to_keys, unseen
 from tickwire.operators.ranking import numbered
 from tickwire.schemas import DOUBLE, INT, TEXT, TIME, columns
 
@@ -50,7 +50,7 @@ def test_key_lookups_agree_with_and_without_the_broadcast(spark, readings, max_b
     strangers = [{"series": "dense", "time": at(days=400)}, {"series": None, "time": at()}]
     batch = frame(spark, READINGS, readings[::500] + strangers)
     key = ["series", "time"]
-    assert_same_rows(with_keys_of(history, batch, key, max_broadcast_keys), readings[::500])
+    assert_same_rows(narrow_to_keys(history, batch, key, max_broadcast_keys), readings[::500])
     assert_same_rows(unseen(batch, history, key).drop("value"), strangers)
 
 

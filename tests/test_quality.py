@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import islice, permutations
 
 from tests.support.compare import rows_of, values_of
 from tests.support.rows import NOW, article, at, candle, envelope, frame, snapshot_rows
@@ -59,7 +60,7 @@ def test_every_staged_row_is_either_kept_or_set_aside(spark, awkward):
 
 
 def anomalous_days(rows, monitor):
-    metrics = run_monitors({monitor.table: rows}, [monitor]).where("is_anomaly")
+    metrics = run_monitors({monitor: rows}).where("is_anomaly")
     return {(row.metric, row.bucket_date.day) for row in metrics.collect()}
 
 
@@ -70,6 +71,18 @@ def test_a_spike_is_an_anomaly_once_there_is_enough_history(spark):
     assert found == {("row_count", 17)}
 
 
+def test_exactly_three_deviations_are_no_anomaly(spark):
+    histories = list(islice(permutations([1, 1, 1, 2, 3, 3, 3]), 0, None, 100))
+    articles = (
+        article(process_at=at(days=day), source=str(source))
+        for source, history in enumerate(histories)
+        for day, count in enumerate([*history, 5])
+        for _ in range(count)
+    )
+    monitor = RowCounts("articles", "process_at", ("source",))
+    assert anomalous_days(frame(spark, "articles", articles), monitor) == set()
+
+
 def test_a_feed_that_falls_silent_is_an_anomaly(spark):
     articles = [article(process_at=at(days=day), source=None) for day in range(8)]
     articles.append(article(process_at=at(days=8)))

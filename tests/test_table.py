@@ -17,7 +17,7 @@ SCHEMA = columns(key=TEXT, value=INT, time=TIME)
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "a table é"), SCHEMA, dated_by="time")
+    return Table(spark, str(tmp_path / "a table é"), SCHEMA, dated_by=["time"])
 
 
 @pytest.fixture
@@ -78,6 +78,24 @@ def test_adopted_data_is_neither_copied_nor_changed(table, batch, tmp_path):
     assert {path: path.read_bytes() for path in source.iterdir()} == original
 
 
+def test_partitioned_data_is_not_adopted_since_it_would_lose_a_column(table, batch, tmp_path):
+    batch(("a", 1)).write.partitionBy("key").parquet(str(tmp_path / "source"))
+    with pytest.raises(ValueError, match="is partitioned"):
+        table.create(starting_from=str(tmp_path / "source"))
+
+
+def test_compacting_merges_the_small_files_and_leaves_the_others(table, batch):
+    table.append(batch(*((f"key {number}", number) for number in range(2000))).coalesce(1))
+    (large,) = table.read().inputFiles()
+    for position in range(3):
+        table.append(batch(("a", 1)), Mark("stream", position))
+    before = content(table)
+    table.compact(small_bytes=10_000)
+    assert content(table) == before
+    assert large in table.read().inputFiles() and len(table.read().inputFiles()) == 2
+    assert table.has_reached(Mark("stream", 2))
+
+
 def test_an_empty_batch_changes_nothing(table, batch, tmp_path):
     table.append(batch(("a", 1)))
     before = sorted(tmp_path.rglob("*"))
@@ -107,18 +125,18 @@ def test_increments_by_version_by_time_and_by_high_water(spark, table, batch, tm
     table.append(batch(("a", 1), ("b", 2)))
     table.append(batch(("c", 3)).unionByName(frame(spark, SCHEMA, [{"key": "undated"}])))
     assert values_of(table.appended_since(1), "key") == ["c", "undated"]
-    assert values_of(table.read(since=at(days=2)), "key") == ["b", "c"]
+    assert values_of(table.since("time", at(days=2)), "key") == ["b", "c"]
 
     target = Table(spark, str(tmp_path / "target"), SCHEMA)
-    assert table.newer_than(target).count() == 4
+    assert table.newer_than(target, "time").count() == 4
     target.append(batch(("x", 2)))
-    assert values_of(table.newer_than(target), "key") == ["c"]
+    assert values_of(table.newer_than(target, "time"), "key") == ["c"]
 
 
 def test_reading_since_a_time_skips_older_row_groups(table, batch):
     table.append(batch(("a", 1), ("b", 2)))
     table.append(batch(("c", 9)))
-    recent = table.read(since=at(days=5))
+    recent = table.since("time", at(days=5))
     recent.collect()
     scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().get("numOutputRows").get().value() == 1

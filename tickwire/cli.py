@@ -16,6 +16,7 @@ from tickwire.plans.analysis import write_analysis
 from tickwire.plans.collect import collect
 from tickwire.plans.cycle import run_cycle
 from tickwire.plans.load import load, load_documents, upsert_documents
+from tickwire.plans.models import repair_daily_bars
 from tickwire.plans.publish import publish
 from tickwire.plans.refresh import REFRESHED_LAYERS, RefreshOptions, TableStatus, refresh
 from tickwire.registry import QUERIES
@@ -89,6 +90,19 @@ def _cycle(spark: SparkSession, args: Namespace) -> bool:
     return _report(run_cycle(warehouse, _locations(args), args.run_time, _options(args)))
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Recompute the bars of all candles loaded since a time, including the late ones."""
+    bars = repair_daily_bars(Warehouse(spark, args.warehouse), args.loaded_since, args.run_time)
+    print(f"daily_bars: {bars.count()} recomputed")
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of tables that nothing else is writing to."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for name in args.tables:
+        warehouse.table(name).compact()
+
+
 def _check(spark: SparkSession, args: Namespace) -> bool:
     """Run the checks and add their outcomes to the history."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -197,6 +211,12 @@ def _parser() -> ArgumentParser:
 
     add("cycle", _cycle, warehouse, timed, located, built).set_defaults(quarantine=True)
 
+    command = add("repair", _repair, warehouse, timed)
+    command.add_argument("loaded_since", type=_utc_time, help="ISO 8601")
+
+    command = add("compact", _compact, warehouse)
+    command.add_argument("--tables", nargs="+", choices=LAYER_OF, default=LAYER_OF, metavar="NAME")
+
     command = add("check", _check, warehouse, timed)
     command.add_argument("--layers", nargs="+", choices=DATA_LAYERS, default=DATA_LAYERS)
 

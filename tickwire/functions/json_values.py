@@ -10,8 +10,8 @@ from tickwire.schemas import TEXT, columns
 # From where the last match ended: everything up to the next number outside a string, then that
 # number, provided it stands where a value ends.
 _NEXT_NUMBER = (
-    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
-    r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?=\s*+[,\]}])"
+    r'\G((?:"(?:[^"\\]+|\\.)*+"|[^"\d-]+)*+)'
+    r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,\]}])"
 )
 _STRICT = {
     "allowSingleQuotes": "false",

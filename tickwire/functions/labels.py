@@ -69,9 +69,10 @@ def risk_band(
 
 def correlation_strength(r: Column) -> Column:
     """Grade a correlation by its size, whatever its sign."""
+    size = F.round(F.abs(r), 12)  # so that noise cannot lift a value off a limit
     return (
         F.when(r.isNull(), "undefined")
-        .when(F.abs(r) > STRONG_CORRELATION, "strong")
-        .when(F.abs(r) > MODERATE_CORRELATION, "moderate")
+        .when(size > STRONG_CORRELATION, "strong")
+        .when(size > MODERATE_CORRELATION, "moderate")
         .otherwise("weak")
     )

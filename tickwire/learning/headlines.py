@@ -23,16 +23,19 @@ CLASSES = ["neutral", "positive", "negative"]
 WORD_BUCKETS = 1 << 16
 
 
-def labelled_headlines(articles: DataFrame, labels: DataFrame, cutoff: datetime) -> DataFrame:
-    """Each article's latest title; ``label`` is set only if it was published before ``cutoff``.
+def labelled_headlines(
+    articles: DataFrame, labels: DataFrame, cutoff: datetime | None = None
+) -> DataFrame:
+    """Each article's latest title, with its ``label`` if it has a valid one.
 
-    Later labels are dropped here, so that nothing downstream can learn from them.
+    The labels of articles not published before ``cutoff`` are dropped here, so that nothing
+    downstream can learn from them.
     """
     order = ("process_at", "pub_date", "title")
     latest = last_per_key(articles.select("news_id", *order), ["news_id"], order)
-    label = F.when(F.col("pub_date") < literal(cutoff), F.col("label"))
+    is_early = F.col("pub_date") < literal(cutoff) if cutoff else F.lit(True)
     return latest.join(labels.where(F.col("label").isin(CLASSES)), "news_id", "left").select(
-        "news_id", "title", label.alias("label")
+        "news_id", "title", F.when(is_early, F.col("label")).alias("label")
     )
 
 

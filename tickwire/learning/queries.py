@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwire.learning import headlines, returns, segments
+from tickwire.learning import headlines, keywords, returns, segments
 from tickwire.learning.robust_fit import fit_robust_line
 from tickwire.operators.frames import from_values
 from tickwire.plans.derived import bars_of, impact_of
@@ -28,6 +28,13 @@ def headline_sentiment_model(
     return headlines.score(titles, location)
 
 
+def keyword_accuracy(spark: SparkSession, snapshot: str) -> DataFrame:
+    """How often readers agree with each word of the keyword rule."""
+    articles = read_table(spark, snapshot, "articles")
+    labels = read_table(spark, snapshot, "headline_labels")
+    return keywords.keyword_accuracy(headlines.labelled_headlines(articles, labels))
+
+
 def next_day_return_model(
     spark: SparkSession, snapshot: str, cutoff: date = date(2025, 6, 1)
 ) -> DataFrame:

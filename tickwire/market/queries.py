@@ -10,7 +10,7 @@ from tickwire.functions.labels import HIGH_RISK, MEDIUM_RISK
 from tickwire.functions.times import literal
 from tickwire.market import bars, comovement, patterns, series, trends
 from tickwire.plans.derived import bars_of
-from tickwire.plans.models import rebuild, update_daily_bars
+from tickwire.plans.models import rebuild, repair_daily_bars, update_daily_bars
 from tickwire.sources.scratch import checkpointed
 from tickwire.sources.snapshot import EARLIER_RUN_TIME, SNAPSHOT_TIME, read_table, working_copy
 
@@ -43,6 +43,19 @@ def late_candles(
     return bars.late_candles(candles.where(~was_seen), bars.lookback_start(newest_day))
 
 
+def daily_bars_repaired(
+    spark: SparkSession,
+    snapshot: str,
+    earlier_run: datetime = EARLIER_RUN_TIME,
+    run_time: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
+    """The bars of an earlier run after recomputing just those that have had candles since."""
+    warehouse = working_copy(spark, snapshot, "candles")
+    update_daily_bars(warehouse, earlier_run, loaded_before=earlier_run)
+    repair_daily_bars(warehouse, earlier_run, run_time)
+    return warehouse.read("daily_bars")
+
+
 def market_overview(
     spark: SparkSession, snapshot: str, run_time: datetime = SNAPSHOT_TIME
 ) -> DataFrame:

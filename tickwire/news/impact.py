@@ -24,6 +24,7 @@ _NEWS_FIGURES = (
     "sentiment_score",
     "positive_ratio",
 )
+_SALTS = 128
 
 
 def news_impact(sentiment: DataFrame, bars: DataFrame) -> DataFrame:
@@ -88,8 +89,8 @@ def tagged_news_impact(news: DataFrame, bars: DataFrame) -> DataFrame:
 def article_price_reaction(news: DataFrame, candles: DataFrame) -> DataFrame:
     """The price of each symbol that an article is tagged with, at publication and a day later.
 
-    A price is the latest close of the 24 hours up to that moment. Prices are looked up once per
-    symbol and moment, however many articles share them.
+    A price is the latest close of the 24 hours up to that moment. Articles that share symbol and
+    moment share their look-ups, and a salt spreads them over several tasks when they are many.
     """
     closes = where_present(candles, "symbol", "close_time", "close_price").select(
         "symbol", F.col("close_time").alias("moment"), "candle_id", "close_price"
@@ -99,9 +100,11 @@ def article_price_reaction(news: DataFrame, candles: DataFrame) -> DataFrame:
         .select("news_id", "pub_date", "sentiment", "symbol")
         .join(closes.select("symbol").distinct(), "symbol", "left_semi")
         .distinct()
+        .withColumn("salt", F.pmod(F.hash("news_id"), F.lit(_SALTS)))
     )
+    lookup = ["symbol", "pub_date", "salt"]
     moments = (
-        mentions.select("symbol", "pub_date")
+        mentions.select(*lookup)
         .distinct()
         .withColumn("days_later", F.explode(F.lit([0, 1])))
         .withColumn("moment", plus_days(F.col("pub_date"), F.col("days_later")))
@@ -113,14 +116,14 @@ def article_price_reaction(news: DataFrame, candles: DataFrame) -> DataFrame:
 
     reactions = (
         latest_within_day(moments, readings, ["symbol"], "moment", "close_price")
-        .groupBy("symbol", "pub_date")
+        .groupBy(*lookup)
         .agg(
             price(0).alias("price_before"),
             price(1).alias("price_after"),
             percent(price(1) - price(0), price(0)).alias("change_pct"),
         )
     )
-    return mentions.join(reactions, ["symbol", "pub_date"]).select(
+    return mentions.join(reactions, lookup).select(
         "news_id", "pub_date", "sentiment", "symbol", "price_before", "price_after", "change_pct"
     )
 

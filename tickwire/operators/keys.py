@@ -35,17 +35,17 @@ def _one_per_key(
     return chosen.select(*key, "_chosen.*").select(*rows.columns)
 
 
-def with_keys_of(
+def narrow_to_keys(
     history: DataFrame,
     batch: DataFrame,
     key: Sequence[str],
     max_broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
-    """The rows of ``history`` whose key occurs in ``batch``, shuffling as little as possible.
+    """All rows of ``history`` with a key of ``batch``, and rarely all rows of some other key.
 
-    The batch is read several times, so it should be cached or stored. The range of each key
-    column is pushed into the scan of the history, which skips the row groups of other times.
-    If the batch is small enough, its key hashes are broadcast to sift what is left.
+    This goes ahead of a join, to spare it shuffling the whole history. The range of each key
+    column is pushed into the history's scan. If the batch is small enough, its key hashes are then
+    broadcast to sift what is left. The batch is read twice, so it should be cached or stored.
     """
     size, lowest, highest = batch.agg(
         F.count("*"),
@@ -54,13 +54,13 @@ def with_keys_of(
     ).first()
     for name, low, high in zip(key, lowest, highest, strict=True):
         history = history.where(F.col(name).between(literal(low), literal(high)))
-    if size <= max_broadcast_keys:
-        hashes = F.broadcast(batch.select(F.xxhash64(*key).alias("_key_hash")))
-        history = history.join(hashes, F.xxhash64(*key) == F.col("_key_hash"), "left_semi")
-    return history.join(batch.select(*key), list(key), "left_semi")
+    if size > max_broadcast_keys:
+        return history.join(batch.select(*key).distinct(), list(key), "left_semi")
+    hashes = F.broadcast(batch.select(F.xxhash64(*key).alias("_key_hash")))
+    return history.join(hashes, F.xxhash64(*key) == F.col("_key_hash"), "left_semi")
 
 
 def unseen(batch: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a cached or stored ``batch`` whose key does not occur in ``history``."""
-    seen = with_keys_of(history.select(*key), batch, key).distinct()
+    seen = narrow_to_keys(history.select(*key), batch, key).distinct()
     return batch.join(seen, list(key), "left_anti").select(*batch.columns)

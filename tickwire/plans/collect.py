@@ -50,8 +50,9 @@ def unstored(records: DataFrame, store: Table, key: Sequence[str]) -> DataFrame:
 
     Where the key holds a time, documents from before the earliest record are not even read.
     """
-    since = records.agg(F.min(store.dated_by)).first()[0] if store.dated_by in key else None
-    return unseen(records, store.read(since), key)
+    time = next((column for column in key if column in store.dated_by), None)
+    stored = store.since(time, records.agg(F.min(time)).first()[0]) if time else store.read()
+    return unseen(records, stored, key)
 
 
 def set_aside_payloads(warehouse: Warehouse, kind: Kind, parsed: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwire.functions.times import literal
-from tickwire.market.bars import BAR_KEY, daily_bars, lookback_start
+from tickwire.market.bars import BAR_KEY, countable, daily_bars, lookback_start
 from tickwire.news.enrichment import enrich_news
+from tickwire.operators.keys import narrow_to_keys
+from tickwire.sources.scratch import cached
 from tickwire.sources.warehouse import Warehouse, stamped
 
 
@@ -25,11 +27,26 @@ def update_daily_bars(
     candles that were loaded from then on, to replay a run of the past.
     """
     target = warehouse.table("daily_bars")
-    candles = warehouse.table("candles").read(since=lookback_start(target.highest("trade_date")))
+    start = lookback_start(target.highest("trade_date"))
+    candles = warehouse.table("candles").since("open_time", start)
     bars = daily_bars(_loaded_before(candles, loaded_before))
     target.delete_insert(stamped(bars, run_time), BAR_KEY)
 
 
+def repair_daily_bars(warehouse: Warehouse, loaded_since: datetime, run_time: datetime) -> DataFrame:
+    """Recompute the bar of every candle loaded since a time, however old; return these bars.
+
+    This brings in the late candles that the look-back misses, without rebuilding other bars.
+    """
+    candles = warehouse.table("candles")
+    arrivals = countable(candles.since("process_at", loaded_since))
+    with cached(arrivals.select(*BAR_KEY).distinct()) as keys:
+        start = lookback_start(keys.agg(F.min("trade_date")).first()[0], days=0)
+        affected = narrow_to_keys(countable(candles.since("open_time", start)), keys, BAR_KEY)
+        bars = stamped(daily_bars(affected), run_time)
+        return warehouse.table("daily_bars").delete_insert(bars, BAR_KEY)
+
+
 def update_enriched_news(
     warehouse: Warehouse, run_time: datetime, loaded_before: datetime | None = None
 ) -> None:

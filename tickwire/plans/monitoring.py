@@ -7,10 +7,11 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwire import schemas
+from tickwire.functions.times import literal
 from tickwire.operators.frames import from_values
 from tickwire.quality import history
 from tickwire.quality.anomalies import Monitor, run_monitors
@@ -26,6 +27,9 @@ WARNING_DAYS = 2
 # What a failed read, job or write raises.
 JOB_ERRORS = (PySparkException, Py4JJavaError, OSError)
 
+# The table, column and check name under which a monitor reports.
+Identity = tuple[str, str | None, str]
+
 
 class Outcome(NamedTuple):
     """How one check or monitor went. ``failures`` is None if it could not run."""
@@ -60,33 +64,32 @@ def record_outcomes(
     return warehouse.table("check_results").delete_insert(results, ["run_id", "result_id"])
 
 
-def record_metrics(
-    warehouse: Warehouse,
-    tables: Mapping[str, DataFrame],
-    monitors: Sequence[Monitor],
-    run_time: datetime,
-) -> DataFrame:
-    """Score the monitors' metrics, keep each in the history, and return them as stored."""
-    records = history.as_metric_records(run_monitors(tables, monitors), run_time)
+def record_metrics(warehouse: Warehouse, scored: DataFrame, run_time: datetime) -> DataFrame:
+    """Keep scored metrics in the history, each series and day once, and return them as stored."""
+    records = history.as_metric_records(scored, run_time)
     return warehouse.table("metric_history").delete_insert(records, ["metric_id"])
 
 
 def monitor_layers(
-    warehouse: Warehouse, tables: Mapping[str, DataFrame], layers: Sequence[str], run_time: datetime
+    warehouse: Warehouse, layers: Sequence[str], run_time: datetime, full: bool = False
 ) -> list[Outcome]:
-    """Run the monitors of some layers. Even a monitor that cannot run only reports an outcome."""
-    monitors = [monitor for monitor in MONITORS if LAYER_OF[monitor.table] in layers]
-    identities = [(monitor.table, monitor.column, monitor.name) for monitor in monitors]
+    """Run the monitors of some layers. Even a monitor that cannot run only reports an outcome.
+
+    A past load day gets no more rows. So unless ``full`` is set, a monitor of load days measures
+    only from the last day in its history on, and takes the days before from that history.
+    """
+    monitors = {(m.table, m.column, m.name): m for m in MONITORS if LAYER_OF[m.table] in layers}
     if not monitors:
         return []
     try:
-        found = _recent_anomalies(record_metrics(warehouse, tables, monitors, run_time))
+        scored = _score(warehouse, monitors, full)
+        found = _recent_anomalies(record_metrics(warehouse, scored, run_time))
     except JOB_ERRORS:
         logger.exception("the monitors of %s could not run", ", ".join(layers))
-        return [Outcome(*identity, "warn", "error", None) for identity in identities]
+        return [Outcome(*identity, "warn", "error", None) for identity in monitors]
     return [
         Outcome(*identity, "warn", "warn" if identity in found else "pass", found.get(identity, 0))
-        for identity in identities
+        for identity in monitors
     ]
 
 
@@ -96,18 +99,35 @@ def write_quality_report(warehouse: Warehouse, until: datetime, days_back: int =
     return warehouse.table("quality_report").replace(report)
 
 
-def _recent_anomalies(metrics: DataFrame) -> dict[tuple, int]:
-    """The number of recent anomalies of each monitor that has any."""
-    monitor = schemas.CHECK.names
+def _score(warehouse: Warehouse, monitors: Mapping[Identity, Monitor], full: bool) -> DataFrame:
+    stored = warehouse.read("metric_history")
+    newest = stored.groupBy(_identity()).agg(F.max("bucket_date").cast(schemas.TIME))
+    last_days = {} if full else {tuple(identity): day for identity, day in newest.collect()}
+    watched, is_settled = {}, F.lit(False)
+    for identity, monitor in monitors.items():
+        start = last_days.get(identity) if monitor.day == "process_at" else None
+        watched[monitor] = warehouse.table(monitor.table).since(monitor.day, start)
+        if start:
+            is_earlier = F.col("bucket_date") < literal(start).cast("date")
+            is_settled |= (_identity() == F.lit(list(identity))) & is_earlier
+    return run_monitors(watched, stored.where(is_settled))
+
+
+def _identity() -> Column:
+    """The monitor that a metric belongs to. Only a monitor of one column is known by it."""
     own_column = F.when(F.col("check_name") == "column_anomalies", F.col("column_name"))
-    last_date = F.max("bucket_date").over(Window.partitionBy(*monitor))
+    return F.array("table_name", own_column, "check_name")
+
+
+def _recent_anomalies(metrics: DataFrame) -> dict[Identity, int]:
+    """The number of recent anomalies of each monitor that has any."""
+    last_date = F.max("bucket_date").over(Window.partitionBy("monitor"))
     counts = (
-        metrics.withColumn("column_name", own_column)
-        .groupBy(*monitor, "bucket_date")
+        metrics.groupBy(_identity().alias("monitor"), "bucket_date")
         .agg(F.count_if("is_anomaly").alias("anomalies"))
         .withColumn("age", F.date_diff(last_date, "bucket_date"))
         .where((F.col("age") < WARNING_DAYS) & (F.col("anomalies") > 0))
-        .groupBy(*monitor)
+        .groupBy("monitor")
         .sum("anomalies")
     )
-    return {tuple(identity): count for *identity, count in counts.collect()}
+    return {tuple(identity): count for identity, count in counts.collect()}

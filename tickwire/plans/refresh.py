@@ -1,7 +1,7 @@
 """The refresh: staging, aggregates and marts in order, each layer checked before the next."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import NamedTuple
@@ -82,7 +82,8 @@ class _Refresh:
             if layer in self.options.layers and not monitoring.any_failed(outcomes):
                 build()
                 built.append(layer)
-                outcomes += monitoring.check_layers(self.tables("stg", layer), [layer])
+                tables = self.warehouse.read_layers({"stg", layer}) | self.kept
+                outcomes += monitoring.check_layers(tables, [layer])
         statuses, _ = together(
             self.spark,
             lambda: self.summarise(built, outcomes),
@@ -90,9 +91,6 @@ class _Refresh:
         )
         return statuses
 
-    def tables(self, *layers: str) -> Mapping[str, DataFrame]:
-        return self.warehouse.read_layers(set(layers)) | self.kept
-
     def build_staging(self) -> None:
         def build(kind: Kind) -> None:
             stage(self.warehouse, kind, self.run_time, self.options.full)
@@ -148,8 +146,8 @@ class _Refresh:
         if not self.options.monitor:
             monitoring.record_outcomes(self.warehouse, outcomes, self.run_time)
             return
-        tables = self.tables(*built)
-        warnings = monitoring.monitor_layers(self.warehouse, tables, built, self.run_time)
+        full = self.options.full
+        warnings = monitoring.monitor_layers(self.warehouse, built, self.run_time, full)
         monitoring.record_outcomes(self.warehouse, outcomes + warnings, self.run_time)
         try:
             monitoring.write_quality_report(self.warehouse, self.run_time + timedelta.resolution)

@@ -6,6 +6,7 @@ value per series and day before any window runs, so the calendar bounds every wi
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ MAX_DEVIATIONS = 3
 
 # The columns that tell one series of metric values from another.
 SERIES = ("table_name", "check_name", "column_name", "metric", "dimensions")
+ROW_COUNT = "row_count"
 
 # These metrics are sums of doubles, whose last digits depend on the order of the rows.
 _INEXACT_METRICS = ("mean", "stddev")
@@ -32,7 +34,7 @@ class RowCounts:
     table: str
     day: str
     dimensions: tuple[str, ...] = ()
-    column = None
+    column: ClassVar[None] = None
 
     @property
     def name(self) -> str:
@@ -57,15 +59,20 @@ class Profile:
 Monitor = RowCounts | Profile
 
 
-def run_monitors(tables: Mapping[str, DataFrame], monitors: Sequence[Monitor]) -> DataFrame:
-    """One scored row per series and ``bucket_date`` of all monitors."""
-    counts = [_row_counts(tables[m.table], m) for m in monitors if isinstance(m, RowCounts)]
-    profiles = [_summaries(tables[m.table], m) for m in monitors if isinstance(m, Profile)]
-    metrics = []
+def run_monitors(watched: Mapping[Monitor, DataFrame], earlier: DataFrame | None = None) -> DataFrame:
+    """Measure the rows that each monitor watches; one scored row per series and ``bucket_date``.
+
+    If the rows are only those of the latest days, ``earlier`` holds the metrics of the days before.
+    """
+    counts = [_row_counts(rows, m) for m, rows in watched.items() if isinstance(m, RowCounts)]
+    summaries = [_summaries(rows, m) for m, rows in watched.items() if isinstance(m, Profile)]
+    metrics = [_profile_metrics(union_all(summaries))] if summaries else []
+    if earlier is not None:
+        known = earlier.select(*SERIES, "bucket_date", "metric_value")
+        counts.append(known.where(F.col("metric") == ROW_COUNT))
+        metrics.append(known.where(F.col("metric") != ROW_COUNT))
     if counts:
         metrics.append(_with_empty_days(union_all(counts)))
-    if profiles:
-        metrics.append(_profile_metrics(union_all(profiles)))
     return score(union_all(metrics), SERIES)
 
 
@@ -85,7 +92,8 @@ def score(metrics: DataFrame, series: Sequence[str]) -> DataFrame:
     noise = F.when(is_inexact, F.abs(high) * _RELATIVE_NOISE).otherwise(0.0)
     is_long, is_constant = size >= MIN_HISTORY_ROWS, high - low <= noise
     z_score = F.when(is_long & ~is_constant, F.try_divide(value - mean, deviation))
-    departs = F.coalesce(F.abs(z_score) > MAX_DEVIATIONS, F.abs(value - high) > noise)
+    limit = MAX_DEVIATIONS * (1 + _RELATIVE_NOISE)
+    departs = F.coalesce(F.abs(z_score) > limit, F.abs(value - high) > noise)
     return metrics.withColumns(
         {"history_mean": mean, "z_score": z_score, "is_anomaly": is_long & departs}
     )
@@ -100,12 +108,14 @@ def _bucket(monitor: Monitor) -> Column:
 
 
 def _row_counts(rows: DataFrame, monitor: RowCounts) -> DataFrame:
-    dimensions = F.array(*monitor.dimensions).cast("array<string>").alias("dimensions")
-    return (
-        where_present(rows, monitor.day)
-        .groupBy(_bucket(monitor), *monitor.dimensions)
-        .count()
-        .select(*_labels(monitor), dimensions, "bucket_date", "count")
+    counts = where_present(rows, monitor.day).groupBy(_bucket(monitor), *monitor.dimensions).count()
+    return counts.select(
+        *_labels(monitor),
+        F.lit(None).cast("string").alias("column_name"),
+        F.lit(ROW_COUNT).alias("metric"),
+        F.array(*monitor.dimensions).cast("array<string>").alias("dimensions"),
+        "bucket_date",
+        F.col("count").cast("double").alias("metric_value"),
     )
 
 
@@ -115,18 +125,14 @@ def _with_empty_days(counts: DataFrame) -> DataFrame:
     one_row_per_monitor = counts.groupBy(*monitor).agg(F.max("bucket_date").alias("last_date"))
     series = Window.partitionBy(*monitor, "dimensions").orderBy("bucket_date")
     until = F.coalesce(F.date_sub(F.lead("bucket_date").over(series), 1), "last_date")
-    count = F.when(F.col("days_on") == 0, F.col("count")).otherwise(0)
     return (
         counts.join(F.broadcast(one_row_per_monitor), monitor)
         .withColumn("empty_days", F.date_diff(until, "bucket_date"))
         .withColumn("days_on", F.explode(F.sequence(F.lit(0), "empty_days")))
         .select(
-            *monitor,
-            F.lit(None).cast("string").alias("column_name"),
-            F.lit("row_count").alias("metric"),
-            "dimensions",
+            *SERIES,
             F.date_add("bucket_date", "days_on").alias("bucket_date"),
-            count.cast("double").alias("metric_value"),
+            F.when(F.col("days_on") > 0, 0.0).otherwise(F.col("metric_value")).alias("metric_value"),
         )
     )
 

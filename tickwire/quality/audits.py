@@ -1,4 +1,4 @@
-"""Audits that look across layers: is data still arriving, and does all of it get through?"""
+"""Audits: is data still arriving, does all of it get through, and can it be true?"""
 
 from datetime import datetime
 
@@ -13,6 +13,16 @@ from tickwire.schemas import TEXT, columns
 WARN_AFTER_HOURS = 12
 ERROR_AFTER_HOURS = 24
 
+CANDLE_FAULTS = {
+    "price_not_positive": "least(open_price, high_price, low_price, close_price) <= 0",
+    "high_below_low": "high_price < low_price",
+    "body_above_high": "greatest(open_price, close_price) > high_price",
+    "body_below_low": "least(open_price, close_price) < low_price",
+    "negative_activity": "least(volume, quote_asset_volume, number_of_trades) < 0",
+    "taker_volume_above_total": "taker_buy_base_asset_volume > volume",
+    "closes_before_opening": "close_time < open_time",
+}
+
 
 def freshness(
     envelopes: DataFrame,
@@ -65,3 +75,19 @@ def layer_backlog(documents: DataFrame, raw: DataFrame, staged: DataFrame, key:
         .groupBy(*layers)
         .agg(F.count("*").alias("id_count"), F.count_if("is_stranded").alias("stranded_count"))
     )
+
+
+def implausible_candles(candles: DataFrame) -> DataFrame:
+    """One row per candle and ``fault`` in which its values contradict each other.
+
+    Such candles pass every check, since these look at one column at a time, and distort the bars.
+    A null contradicts nothing.
+    """
+    faults = (F.when(F.expr(condition), name) for name, condition in CANDLE_FAULTS.items())
+    return candles.where(" OR ".join(CANDLE_FAULTS.values())).select(
+        "candle_id",
+        "symbol",
+        "candle_interval",
+        "open_time",
+        F.explode(F.array_compact(F.array(*faults))).alias("fault"),
+    )

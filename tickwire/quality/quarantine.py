@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwire.operators.frames import union_all
+from tickwire.operators.keys import last_per_key
 from tickwire.quality.checks import Check, Unique, fails_any, row_checks
 from tickwire.quality.suite import CHECKS, ID_COLUMNS
 from tickwire.sources.scratch import checkpointed
@@ -27,7 +28,7 @@ def split_staged(stored: DataFrame, table: str) -> Split:
     failed = F.array_compact(F.array(*(F.when(c.is_violated(), _label(c)) for c in checks)))
     invalid = stored.where(fails_any(checks)).withColumn("failed_checks", failed)
     valid = stored.where(~fails_any(checks))
-    if table not in VERSION_ORDER or stored.isEmpty():
+    if table not in VERSION_ORDER or not stored.inputFiles():
         return Split(valid, invalid)
     kept, superseded = _split_repeats(valid, Unique(table, ID_COLUMNS[table]))
     return Split(kept, union_all([invalid, superseded]))
@@ -36,20 +37,17 @@ def split_staged(stored: DataFrame, table: str) -> Split:
 def _split_repeats(rows: DataFrame, check: Unique) -> Split:
     """Keep one row per id. Identical rows are told apart by their place in the files.
 
-    The winners come from an aggregate, not a window, so no task has to hold all rows of an id.
+    The winners come from an aggregate and all joins are on the place, which is unique, so even an
+    id that holds most of the table burdens no single task.
     """
-    placed = rows.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
-    best = F.max(F.struct(*VERSION_ORDER[check.table], "_place"))
-    winners = checkpointed(
-        placed.groupBy(check.column)
-        .agg(best["_place"].alias("_winner"), F.count("*").alias("_copies"))
-        .where(F.col("_copies") > 1)
-    )
-    compared = placed.join(winners, check.column, "left")
-    stays = F.col("_winner").isNull() | (F.col("_winner") == F.col("_place"))
+    placed = rows.withColumn("_place", F.struct("_metadata.row_index", "_metadata.file_path"))
+    order = (*VERSION_ORDER[check.table], "_place")
+    winners = last_per_key(placed.select(check.column, *order), [check.column], order)
+    losers = checkpointed(placed.select("_place").join(winners, "_place", "left_anti"))
+    superseded = placed.join(losers, "_place", "left_semi").drop("_place")
     return Split(
-        compared.where(stays).select(*rows.columns),
-        compared.where(~stays).select(*rows.columns, F.array(_label(check)).alias("failed_checks")),
+        placed.join(losers, "_place", "left_anti").drop("_place"),
+        superseded.withColumn("failed_checks", F.array(_label(check))),
     )
 
 

@@ -12,6 +12,7 @@ from tickwire.operators.frames import labelled_union
 from tickwire.plans import monitoring
 from tickwire.plans.derived import bars_of, layers_of, news_of
 from tickwire.quality import audits, checks, sketches
+from tickwire.quality.anomalies import run_monitors
 from tickwire.quality.suite import CHECKS, ID_COLUMNS, MONITORS
 from tickwire.schemas import CHECK
 from tickwire.sources.snapshot import SNAPSHOT_TIME, read_table, working_copy
@@ -59,6 +60,11 @@ def failing_rows(spark: SparkSession, snapshot: str) -> DataFrame:
     return labelled_union("table_name", {table: failing(table) for table in LAYERS["stg"]})
 
 
+def implausible_candles(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The staged candles whose values contradict each other, such as a high below the low."""
+    return audits.implausible_candles(read_table(spark, snapshot, "candles"))
+
+
 def orphan_symbols(spark: SparkSession, snapshot: str) -> DataFrame:
     """The symbols on their way in that the staged history does not know."""
     symbols = {
@@ -152,6 +158,5 @@ def _monitored(spark: SparkSession, snapshot: str, check_name: str) -> DataFrame
             return derived[name](spark, snapshot)
         return read_table(spark, snapshot, name)
 
-    monitors = [monitor for monitor in MONITORS if monitor.name == check_name]
-    tables = {monitor.table: read(monitor.table) for monitor in monitors}
-    return monitoring.record_metrics(working_copy(spark, snapshot), tables, monitors, SNAPSHOT_TIME)
+    scored = run_monitors({m: read(m.table) for m in MONITORS if m.name == check_name})
+    return monitoring.record_metrics(working_copy(spark, snapshot), scored, SNAPSHOT_TIME)

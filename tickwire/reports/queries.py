@@ -51,6 +51,16 @@ def impact_report_view(spark: SparkSession, snapshot: str) -> DataFrame:
     return views.impact_report_view(impact_of(spark, snapshot))
 
 
+def market_report_view(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The market mart for analysts: the most recently traded first, with reporting names."""
+    return views.market_report_view(market_overview(bars_of(spark, snapshot)))
+
+
+def price_report_view(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The daily bars for analysts: newest first, with reporting names."""
+    return views.price_report_view(bars_of(spark, snapshot))
+
+
 def sentiment_return_fit(spark: SparkSession, snapshot: str) -> DataFrame:
     """The trend line of the market's mean daily price change on the day's sentiment score."""
     return features.sentiment_return_fit(impact_of(spark, snapshot))

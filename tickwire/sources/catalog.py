@@ -23,7 +23,9 @@ def register_layers(warehouse: Warehouse) -> None:
     """Create missing layers and tables, and point a catalog view at each table's present rows."""
     spark = warehouse.spark
     for layer in DATA_LAYERS:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{warehouse.root}/{layer}'")
+        # The folder stays empty, so that dropping the database cannot take any data with it.
+        folder = {"folder": f"{warehouse.root}/catalog/{layer}"}
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION :folder", folder)
 
     def register(name: str) -> None:
         table = warehouse.table(name)

@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickwire.functions.times import literal
+from tickwire.functions.times import EPOCH, literal
 from tickwire.operators.frames import no_rows
-from tickwire.operators.keys import unseen, with_keys_of
+from tickwire.operators.keys import narrow_to_keys, unseen
 from tickwire.schemas import DATE, columns, combined
 from tickwire.sources import files
 
+SMALL_FILE_BYTES = 16 << 20
+
 
 class Mark(NamedTuple):
     """How far a reader has come in its input, stored together with the rows that it wrote."""
@@ -43,12 +45,12 @@ class Version:
 class Table:
     """A table with a declared schema. An absent one reads as empty and any write creates it.
 
-    ``dated_by`` names the time column by which increments are read. Spark pushes no filter on
-    ``timestamp_ntz`` into Parquet, so the files also hold that time's date, on which it does.
+    ``dated_by`` names the time columns by which increments are read. Spark pushes no filter on
+    ``timestamp_ntz`` into Parquet, so the files also hold these times' dates, on which it does.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: StructType, dated_by: str | None = None
+        self, spark: SparkSession, location: str, schema: StructType, dated_by: Sequence[str] = ()
     ) -> None:
         self.spark = spark
         self.location = files.qualified(spark, location)
@@ -71,21 +73,27 @@ class Table:
 
         That data is read where it lies, and is neither copied nor ever changed.
         """
+        if starting_from and files.last_match(self.spark, f"{starting_from}/*=*"):
+            raise ValueError(f"{starting_from} is partitioned; append its rows instead")
         base = self.version()
         if base.number == 0:
             paths = [files.qualified(self.spark, starting_from)] if starting_from else []
             self._commit(base, paths)
 
-    def read(self, since: datetime | None = None) -> DataFrame:
-        """The rows as of now, or those dated at or after ``since``. Later writes do not show."""
-        paths = self.version().paths
-        if since is None:
-            return self._scan(paths)
+    def read(self) -> DataFrame:
+        """The rows as of now. Later writes do not show in the returned frame."""
+        return self._scan(self.version().paths)
+
+    def since(self, column: str, start: datetime | None) -> DataFrame:
+        """The rows whose time in ``column`` is at or after ``start``; all rows if that is None."""
+        if start is None:
+            return self.read()
+        day = _day_column(column)
         return (
-            self._scan(paths, combined(self.schema, columns(_day=DATE)))
-            .where(F.col("_day").isNull() | (F.col("_day") >= literal(since).cast(DATE)))
-            .where(F.col(self.dated_by) >= literal(since))
-            .drop("_day")
+            self._scan(self.version().paths, combined(self.schema, columns(**{day: DATE})))
+            .where(F.col(day).isNull() | (F.col(day) >= literal(start).cast(DATE)))
+            .where(F.col(column) >= literal(start))
+            .drop(day)
         )
 
     def highest(self, column: str) -> date | datetime | int | None:
@@ -93,12 +101,11 @@ class Table:
         paths = self.version().paths
         return self._scan(paths).agg(F.max(column)).first()[0] if paths else None
 
-    def newer_than(self, target: "Table") -> DataFrame:
-        """The rows dated strictly after every row of ``target``; all rows if that is empty."""
-        high_water = target.highest(self.dated_by)
-        if high_water is None:
-            return self.read()
-        return self.read(since=high_water).where(F.col(self.dated_by) > literal(high_water))
+    def newer_than(self, target: "Table", column: str = "process_at") -> DataFrame:
+        """The rows strictly later than every row of ``target``; all rows if that is empty."""
+        high_water = target.highest(column)
+        rows = self.since(column, high_water)
+        return rows if high_water is None else rows.where(F.col(column) > literal(high_water))
 
     def appended_since(self, number: int) -> DataFrame:
         """The rows that an append-only table has gained since the version with that number."""
@@ -139,20 +146,33 @@ class Table:
             self._commit(base, self._without_keys(base.paths, written, key) + written, mark)
         return self._scan(written)
 
+    def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> None:
+        """Merge the small files that many small writes leave behind. The rows stay the same."""
+        base = self.version()
+        if len(base.paths) > 1:
+            stored = self._scan(base.paths).select("_metadata.file_path", "_metadata.file_size")
+            small = _files_of(stored.where(F.col("file_size") < small_bytes))
+            if len(small) > 1:
+                merged = self._write(self._scan(small).hint("rebalance", *self.dated_by[:1]))
+                self._commit(base, self._without_files(base.paths, small) + merged)
+
     def _without_keys(self, paths: list[str], batch: list[str], key: Sequence[str]) -> list[str]:
         """Paths that hold the rows of ``paths`` less those whose key occurs in ``batch``."""
         if not paths:
             return []
         keys = self._scan(batch).select(*key)
         stored = self._scan(paths).select(*key, "_metadata.file_path")
-        hits = with_keys_of(stored, keys, key).select("file_path").distinct()
-        touched = _plain_paths(row.file_path for row in hits.collect())
+        touched = _files_of(narrow_to_keys(stored, keys, key))
         if not touched:
             return paths
-        opened = set(paths) & {holder for file in touched for holder in _holders(file)}
-        neighbours = _plain_paths(self._scan(sorted(opened)).inputFiles()) - touched
-        survivors = self._scan(sorted(touched)).join(keys, list(key), "left_anti")
-        return sorted((set(paths) - opened) | neighbours) + self._write(survivors)
+        survivors = self._scan(touched).join(keys.distinct(), list(key), "left_anti")
+        return self._without_files(paths, touched) + self._write(survivors)
+
+    def _without_files(self, paths: list[str], dropped: list[str]) -> list[str]:
+        """The paths less some files; a folder that loses one is listed by its remaining files."""
+        opened = set(paths) & {holder for file in dropped for holder in _holders(file)}
+        remaining = _plain_paths(self._scan(sorted(opened)).inputFiles()) - set(dropped)
+        return sorted((set(paths) - opened) | remaining)
 
     def _scan(self, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or self.schema
@@ -163,9 +183,10 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         """Write rows to a new folder and return it in a list, which is empty if they are."""
         rows = rows.select(*self.schema.names).to(self.schema)
-        if self.dated_by:
-            day = F.coalesce(F.col(self.dated_by).cast(DATE), F.lit(str(date.min)).cast(DATE))
-            rows = rows.withColumn("_day", day)
+        for column in self.dated_by:
+            # A null would keep a row group from being skipped: it marks files without this date.
+            day = F.coalesce(column, literal(EPOCH)).cast(DATE)
+            rows = rows.withColumn(_day_column(column), day)
         folder = files.NewFolder(self.spark, f"{self.location}/data")
         rows.write.parquet(folder.location)
         if self._scan([folder.location]).isEmpty():
@@ -180,6 +201,15 @@ class Table:
         files.create_text(self.spark, location, json.dumps(asdict(version), indent=1))
 
 
+def _day_column(column: str) -> str:
+    return f"_{column}_day"
+
+
+def _files_of(rows: DataFrame) -> list[str]:
+    """The distinct files that some rows name, which are no more than any scan has to list."""
+    return sorted(_plain_paths(row[0] for row in rows.select("file_path").distinct().collect()))
+
+
 def _plain_paths(uris: Iterable[str]) -> set[str]:
     """Turn the escaped file addresses that Spark reports into the paths that it accepts."""
     return {

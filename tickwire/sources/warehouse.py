@@ -52,13 +52,14 @@ LAYERS = {
 }
 LAYER_OF = {name: layer for layer, tables in LAYERS.items() for name in tables}
 
-# The time by which later jobs read increments of the tables that grow without end.
+# The times by which later jobs read increments of the tables that grow without end.
 DATED_BY = {
-    "candle_docs": "open_time",
-    "raw_candles": "process_at",
-    "raw_articles": "process_at",
-    "candles": "open_time",
-    "articles": "process_at",
+    "candle_docs": ("open_time",),
+    "raw_candles": ("process_at",),
+    "raw_articles": ("process_at",),
+    "candles": ("process_at", "open_time"),
+    "articles": ("process_at",),
+    "enriched_news": ("process_at",),
 }
 
 # The layers that analysts query and checks guard, in the order in which data flows through them.
@@ -77,7 +78,7 @@ class Warehouse:
         """The table of that name, whether or not it exists yet."""
         layer = LAYER_OF[name]
         location = f"{self.root}/{layer}/{name}"
-        return Table(self.spark, location, LAYERS[layer][name], DATED_BY.get(name))
+        return Table(self.spark, location, LAYERS[layer][name], DATED_BY.get(name, ()))
 
     def quarantine(self, name: str) -> Table:
         """The table that takes the rows set aside from the table of that name."""

@@ -18,7 +18,7 @@ from tickwire.market.trends import market_overview, newest_bars
 from tickwire.news.enrichment import enrich_news
 from tickwire.news.impact import news_impact
 from tickwire.news.sentiment import merge_sentiment_counts, score_days, sentiment_counts
-from tickwire.operators.keys import with_keys_of
+from tickwire.operators.keys import narrow_to_keys
 from tickwire.session import together
 from tickwire.sources.scratch import cached
 from tickwire.sources.table import Mark, Table
@@ -51,7 +51,7 @@ def start_daily_bars(streams: Streams, landing: str) -> StreamingQuery:
 
     def handle(candles: DataFrame, mark: Mark) -> None:
         arrived = _append_once(partials, partial_bars(candles), mark)
-        revised = finish_bars(merge_partial_bars(with_keys_of(partials.read(), arrived, BAR_KEY)))
+        revised = finish_bars(merge_partial_bars(narrow_to_keys(partials.read(), arrived, BAR_KEY)))
         target.delete_insert(_stamped_now(revised), BAR_KEY)
 
     return streams.start("daily_bars", _candles(streams, landing), handle)
