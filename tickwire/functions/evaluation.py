@@ -1,6 +1,7 @@
-"""Evaluating a costly expression only once."""
+"""Keeping expressions cheap to evaluate and to build."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +10,8 @@ from pyspark.sql import functions as F
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the body mentions it."""
     return F.get(F.transform(F.array(value), body), 0)
+
+
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """An array literal sent to Spark as one text, where ``lit`` would make a call per element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

@@ -102,4 +102,4 @@ def rejected_envelopes(unpacked: DataFrame, table_name: str) -> DataFrame:
 
 
 def _fault(key: str, expected: str) -> Column:
-    return F.struct(F.lit(key).alias("field_name"), F.lit(f"expected {expected}").alias("reason"))
+    return F.expr(f"struct('{key}' AS field_name, 'expected {expected}' AS reason)")

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwire.functions.evaluation import constant_array
 from tickwire.functions.statistics import varies
 from tickwire.operators.frames import where_present
 from tickwire.sources.scratch import checkpointed
@@ -90,9 +91,9 @@ def _best_trial(points: DataFrame, lines: list[np.ndarray], threshold: float) ->
         moments = [F.sum(share), F.sum(share * x), F.sum(share * x * x)]
         return F.array(F.array(*moments[:2]), F.array(*moments[1:]))
 
-    candidates = F.posexplode(F.lit([line.tolist() for line in lines])).alias("trial", "line")
+    candidates = constant_array([line.tolist() for line in lines], "array<double>")
     trials = (
-        points.select("*", candidates)
+        points.select("*", F.posexplode(candidates).alias("trial", "line"))
         .withColumn("residual", F.col("y") - F.col("line")[0] - F.col("line")[1] * x)
         .groupBy("trial")
         .agg(

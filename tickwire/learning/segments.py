@@ -10,6 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwire.functions.evaluation import constant_array
 from tickwire.functions.statistics import varies, whole_number_deviation
 from tickwire.market.trends import change_in_hundredths
 from tickwire.sources.scratch import checkpointed
@@ -105,7 +106,7 @@ def _coordinates() -> tuple[Column, Column]:
 def _nearest(centres: list[Point]) -> Column:
     x, y = _coordinates()
     distances = F.transform(
-        F.lit([list(centre) for centre in centres]),
+        constant_array(centres, "array<double>"),
         lambda centre, cluster: F.struct(
             F.hypot(x - centre[0], y - centre[1]).alias("distance"), cluster.alias("cluster")
         ),

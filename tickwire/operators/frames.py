@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,7 +33,7 @@ def from_values(spark: SparkSession, values: Iterable[Sequence], schema: StructT
 
 def where_present(rows: DataFrame, *names: str) -> DataFrame:
     """The rows with a value in all these columns. Unlike ``dropna``, this reaches the scan."""
-    return rows.where(reduce(and_, (F.col(name).isNotNull() for name in names)))
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:

@@ -1,12 +1,12 @@
 """Numbering the rows of a whole table without moving them into one task."""
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwire.functions.evaluation import constant_array
 from tickwire.sources.scratch import checkpointed
 
 # ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
@@ -23,9 +23,8 @@ def numbered(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(tagged.groupBy(partition).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    starts = json.dumps(list(accumulate(in_order, initial=start)))
-    first_number = F.get(F.from_json(F.lit(starts), "array<bigint>"), partition)
-    return tagged.withColumn(name, first_number + F.col(name) % (1 << _ROW_BITS))
+    starts = constant_array(list(accumulate(in_order, initial=start)), "bigint")
+    return tagged.withColumn(name, F.get(starts, partition) + F.col(name) % (1 << _ROW_BITS))
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int, name: str) -> DataFrame:

@@ -6,11 +6,11 @@ from functools import reduce
 from operator import or_
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwire.operators.frames import from_values, union_all, where_present
-from tickwire.schemas import CHECK, CHECK_OUTCOMES, LONG, TEXT, columns, combined
+from tickwire.schemas import CHECK, CHECK_OUTCOMES, INT, columns, combined
 
 
 @dataclass(frozen=True)
@@ -21,14 +21,6 @@ class Check:
     table: str
     column: str
 
-    def identity(self) -> tuple[str, str, str]:
-        """The table, column and check name under which outcomes are reported."""
-        return self.table, self.column, self.name
-
-    def labels(self) -> list[Column]:
-        """The identity as columns."""
-        return [F.lit(v).alias(name) for name, v in zip(CHECK.names, self.identity(), strict=True)]
-
 
 class NotNull(Check):
     """Fails once per row in which the column is null."""
@@ -37,7 +29,7 @@ class NotNull(Check):
 
     def is_violated(self) -> Column:
         """True for the rows that break the rule."""
-        return F.col(self.column).isNull()
+        return F.isnull(self.column)
 
 
 @dataclass(frozen=True)
@@ -86,30 +78,29 @@ def fails_any(checks: Sequence[RowCheck]) -> Column:
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check with its ``failures`` and ``status``, all in a single Spark query."""
-    names = dict.fromkeys(check.table for check in checks)
-    violations = union_all(_violations(tables[name], row_checks(checks, name)) for name in names)
-    per_value = F.when(F.col("check_name") == NotNull.name, F.count("*")).otherwise(1)
-    findings = [
-        from_values(
-            violations.sparkSession,
-            ((*check.identity(), 0) for check in checks),
-            combined(CHECK, columns(failures=LONG)),
-        ),
-        violations.groupBy(*CHECK.names, "bad_value").agg(per_value.alias("failures")),
-    ]
-    for check in checks:
+    names = dict.fromkeys(check.table for check in checks if isinstance(check, RowCheck))
+    findings = []
+    if names:
+        violations = union_all(_violations(tables[name], checks, name) for name in names)
+        per_value = F.when(F.col("bad_value").isNull(), F.count("*")).otherwise(1)
+        findings.append(violations.groupBy("number", "bad_value").agg(per_value.alias("failures")))
+    for number, check in enumerate(checks):
         if isinstance(check, Unique):
             repeated = check.repeated(tables[check.table])
-            findings.append(repeated.select(*check.labels(), F.lit(1).alias("failures")))
+            findings.append(repeated.selectExpr(f"{number} AS number", "1L AS failures"))
         elif isinstance(check, Relationship):
             children = tables[check.table].select(check.column)
             lost = orphans(children, tables[check.parent], check.column)
-            findings.append(lost.select(*check.labels(), F.col("row_count").alias("failures")))
+            findings.append(lost.selectExpr(f"{number} AS number", "row_count AS failures"))
+    declared = _declared(findings[0].sparkSession, checks)
     status = F.when(F.col("failures") == 0, "pass").otherwise("fail")
     return (
-        union_all(findings)
-        .groupBy(*CHECK.names)
-        .agg(F.sum("failures").alias("failures"))
+        union_all([*findings, declared])
+        .groupBy("number")
+        .agg(
+            *(F.max(name).alias(name) for name in CHECK.names),
+            F.zeroifnull(F.sum("failures")).alias("failures"),
+        )
         .withColumns({"severity": F.lit("error"), "status": status})
         .select(*CHECK_OUTCOMES.names)
     )
@@ -127,28 +118,40 @@ def orphans(children: DataFrame, parents: DataFrame, column: str) -> DataFrame:
     return unmatched.where(F.col("row_count") > 0).select(*counts.columns)
 
 
-def failing_rows(rows: DataFrame, checks: Sequence[RowCheck], identity: Unique) -> DataFrame:
-    """Per id and failed check, the number of failing rows; ``identity`` is the id's own check."""
+def failing_rows(rows: DataFrame, checks: Sequence[Check], identity: Unique) -> DataFrame:
+    """Per id and failed check, the number of failing rows of one table.
+
+    ``identity`` is the one of the ``checks`` that names the table and its id column.
+    """
+    row_id = F.col(identity.column).alias("row_id")
     violations = (
-        _violations(rows, checks, F.col(identity.column).alias("row_id"))
-        .groupBy("row_id", *CHECK.names)
+        _violations(rows, checks, identity.table, row_id)
+        .groupBy("row_id", "number")
         .agg(F.count("*").alias("row_count"), F.min("bad_value").alias("bad_value"))
     )
-    repeats = identity.repeated(rows).select(
-        F.col("value").alias("row_id"), *identity.labels(), "row_count"
+    repeats = identity.repeated(rows).selectExpr(
+        "value AS row_id", f"{checks.index(identity)} AS number", "row_count"
     )
-    return union_all([violations, repeats]).select(
-        "row_id", "column_name", "check_name", "row_count", "bad_value"
+    return (
+        union_all([violations, repeats])
+        .join(_declared(rows.sparkSession, checks), "number")
+        .select("row_id", "column_name", "check_name", "row_count", "bad_value")
     )
 
 
-def _violations(rows: DataFrame, checks: Sequence[RowCheck], *kept: Column) -> DataFrame:
-    """One row per row and check that it fails, with the check's identity and the ``bad_value``."""
+def _declared(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
+    """The checks' names by ``number``, which is a check's place among them."""
+    rows = ((number, check.table, check.column, check.name) for number, check in enumerate(checks))
+    return from_values(spark, rows, combined(columns(number=INT), CHECK))
+
+
+def _violations(rows: DataFrame, checks: Sequence[Check], table: str, *kept: Column) -> DataFrame:
+    """One row per row and check that it fails, with the check's number and the ``bad_value``."""
 
     def violation(check: RowCheck) -> Column:
-        bad_value = F.col(check.column).cast("string").alias("bad_value")
-        return F.when(check.is_violated(), F.struct(*check.labels(), bad_value))
+        finding = f"struct({checks.index(check)} AS number, string(`{check.column}`) AS bad_value)"
+        return F.when(check.is_violated(), F.expr(finding))
 
-    none = F.lit(None).cast(combined(CHECK, columns(bad_value=TEXT)))
-    found = F.array_compact(F.array(none, *map(violation, checks)))
-    return rows.where(fails_any(checks)).select(*kept, F.inline(found))
+    own = row_checks(checks, table)
+    found = F.array_compact(F.array(*map(violation, own)))
+    return rows.where(fails_any(own)).select(*kept, F.inline(found))

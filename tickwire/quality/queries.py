@@ -54,8 +54,7 @@ def failing_rows(spark: SparkSession, snapshot: str) -> DataFrame:
 
     def failing(table: str) -> DataFrame:
         identity = checks.Unique(table, ID_COLUMNS[table])
-        rows = read_table(spark, snapshot, table)
-        return checks.failing_rows(rows, checks.row_checks(CHECKS, table), identity)
+        return checks.failing_rows(read_table(spark, snapshot, table), CHECKS, identity)
 
     return labelled_union("table_name", {table: failing(table) for table in LAYERS["stg"]})
 

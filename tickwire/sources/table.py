@@ -129,7 +129,7 @@ class Table:
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
         """Replace all rows, and return the new ones as stored."""
         base = self.version()
-        written = self._write(rows)
+        written = [self._write_folder(rows).location]
         self._commit(base, written, mark)
         return self._scan(written)
 
@@ -182,6 +182,13 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write rows to a new folder and return it in a list, which is empty if they are."""
+        folder = self._write_folder(rows)
+        if self._scan([folder.location]).isEmpty():
+            folder.discard()
+            return []
+        return [folder.location]
+
+    def _write_folder(self, rows: DataFrame) -> files.NewFolder:
         rows = rows.select(*self.schema.names).to(self.schema)
         for column in self.dated_by:
             # A null would keep a row group from being skipped: it marks files without this date.
@@ -189,10 +196,7 @@ class Table:
             rows = rows.withColumn(_day_column(column), day)
         folder = files.NewFolder(self.spark, f"{self.location}/data")
         rows.write.parquet(folder.location)
-        if self._scan([folder.location]).isEmpty():
-            folder.discard()
-            return []
-        return [folder.location]
+        return folder
 
     def _commit(self, base: Version, paths: list[str], mark: Mark | None = None) -> None:
         marks = base.marks | ({mark.reader: mark.position} if mark else {})
