@@ -89,7 +89,7 @@ def article_json(pub_date: datetime = START, **changes) -> dict:
 
 def candle_array(minute: int = 0, close: object = "104.0") -> list:
     opens = 1_735_689_600_000 + minute * 60_000
-    return [opens, "100.0", "105.0", "99.0", close, "10", opens + 59_999, "1000", 5, "4", "400", "0"]
+    return [opens, "100.0", "105", "99", close, "10", opens + 59_999, "1000", 5, "4", "400", "0"]
 
 
 def candle_payload(payload_id: int, body: list | str | None, **changes) -> dict:

@@ -38,7 +38,8 @@ def test_decimals_keep_every_digit_and_round_half_away_from_zero(spark):
 
 
 def test_whole_numbers_in_any_spelling(spark):
-    cases = {"12": 12, "12.0": 12, "1.2e1": 12, "-0": 0, "12.5": None, "2147483648": None, "x": None}
+    cases = {"12": 12, "12.0": 12, "1.2e1": 12, "-0": 0}
+    cases |= dict.fromkeys(["12.5", "2147483648", "x"])
     assert_maps(spark, lambda value: numbers.parse_whole(value, INT), cases)
 
 
@@ -131,8 +132,8 @@ def test_keyword_sentiment_takes_other_words_literally(spark):
 
 
 def test_risk_bands_exclude_their_limits(spark):
-    cases = {Decimal("0.06"): "high", Decimal("0.05"): "medium", Decimal("0.03"): "low", None: "low"}
-    assert_maps(spark, labels.risk_band, cases, PERCENT)
+    cases = {Decimal("0.06"): "high", Decimal("0.05"): "medium", Decimal("0.03"): "low"}
+    assert_maps(spark, labels.risk_band, cases | {None: "low"}, PERCENT)
 
 
 def test_a_preview_counts_code_points(spark):

@@ -100,13 +100,15 @@ def test_an_anomaly_warns_without_stopping_the_refresh(warehouse):
 def test_monitors_that_resume_from_their_history_equal_a_full_measurement(
     spark, warehouse, awkward
 ):
+    outcomes = []
     for is_early in (True, False):
         for name in ("candles", "articles"):
             loads = read_table(spark, awkward, name)
             warehouse.table(name).append(loads.where((loads.process_at < CUT) == is_early))
-        monitor_layers(warehouse, ["stg"], NOW)
+        outcomes += monitor_layers(warehouse, ["stg"], NOW)
     resumed = rows_of(warehouse.read("metric_history"))
-    assert "error" not in {outcome.status for outcome in monitor_layers(warehouse, ["stg"], NOW, True)}
+    outcomes += monitor_layers(warehouse, ["stg"], NOW, full=True)
+    assert "error" not in {outcome.status for outcome in outcomes}
     assert_same_rows(warehouse.read("metric_history"), resumed)
 
 

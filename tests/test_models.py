@@ -117,7 +117,8 @@ def test_news_impact_keeps_days_with_only_news_or_only_prices(spark):
     )
     figures = ("news_count", "sentiment_score", "positive_ratio", "sentiment_price_correlation")
     mart = news_impact(daily_sentiment(news), history)
-    assert [" ".join(map(str, r)) for r in values_of(mart, "analysis_date", "symbol", *figures)] == [
+    found = values_of(mart, "analysis_date", "symbol", *figures)
+    assert [" ".join(map(str, row)) for row in found] == [
         "2025-01-01 AAA 3 1 66.67 positive_correlation",
         "2025-01-01 BBB 3 1 66.67 negative_correlation",
         "2025-01-02 AAA 2 -1 0.00 positive_correlation",

@@ -14,7 +14,7 @@ from tickwire.operators import timeseries
 from tickwire.operators.boxplot import box_stats
 from tickwire.operators.components import connected_components
 from tickwire.operators.correlation import correlated_groups, correlated_pairs
-from tickwire.operators.keys import first_per_key, last_per_key, narrow_to_keys, unseen
+from tickwire.operators.keys import KeySet, first_per_key, last_per_key, unseen
 from tickwire.operators.ranking import numbered
 from tickwire.schemas import DOUBLE, INT, TEXT, TIME, columns
 
@@ -25,14 +25,14 @@ OBSERVATIONS = columns(series=TEXT, step=INT, value=DOUBLE)
 @pytest.fixture(scope="module")
 def readings():
     """A series of thousands a day, a sparse one that starts before 1970, and a single reading."""
-    random = Random(3)
+    random, values = Random(3), [0.0, 1e-8, 5.0, 9e11]
     minutes = {
         "dense": [*(step / 4 for step in range(5000)), *range(1440, 1500)],
         "sparse": [-30_000_000, *sorted(random.sample(range(0, 150_000, 360), 150))],
         "single": [7],
     }
     return [
-        {"series": name, "time": at(minutes=minute), "value": random.choice([0, 1e-8, 5.0, 9e11])}
+        {"series": name, "time": at(minutes=minute), "value": random.choice(values)}
         for name, offsets in minutes.items()
         for minute in offsets
     ]
@@ -44,13 +44,16 @@ def test_one_row_per_key_with_nulls_least(spark):
     assert values_of(last_per_key(rows, ["col1"], ["col2"]), "col3") == ["x", "z"]
 
 
-@pytest.mark.parametrize("max_broadcast_keys", [0, 100])
-def test_key_lookups_agree_with_and_without_the_broadcast(spark, readings, max_broadcast_keys):
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10_000], ids=["salted", "broadcast"])
+def test_key_lookups_agree_with_and_without_the_broadcast(spark, readings, max_broadcast_bytes):
     history = frame(spark, READINGS, readings)
     strangers = [{"series": "dense", "time": at(days=400)}, {"series": None, "time": at()}]
     batch = frame(spark, READINGS, readings[::500] + strangers)
     key = ["series", "time"]
-    assert_same_rows(narrow_to_keys(history, batch, key, max_broadcast_keys), readings[::500])
+    keys = KeySet(batch.union(batch), key, max_broadcast_bytes)
+    assert keys.is_small == bool(max_broadcast_bytes)
+    assert_same_rows(keys.find_in(history), readings[::500])
+    assert_same_rows(keys.remove_from(history), [r for i, r in enumerate(readings) if i % 500])
     assert_same_rows(unseen(batch, history, key).drop("value"), strangers)
 
 
@@ -91,7 +94,7 @@ def test_trailing_day_excludes_the_row_exactly_a_day_earlier(spark, readings):
             if other["series"] == row["series"]
             and timedelta(0) <= row["time"] - other["time"] < timedelta(days=1)
         ]
-        figures = {"count": len(span), "high": float(max(span)), "low": float(min(span))}
+        figures = {"count": len(span), "high": max(span), "low": min(span)}
         expected.append({"series": row["series"], "time": row["time"], **figures})
     measures = {
         "count": timeseries.total(F.lit(1)),
@@ -114,7 +117,7 @@ def test_exponential_averages_equal_the_recurrence(spark, readings):
             weight = 2 / (span + 1)
             state[row["series"], name] = weight * row["value"] + (1 - weight) * previous
         averages = {name: state[row["series"], name] for name in spans}
-        expected.append(row | averages | {"value": float(row["value"])})
+        expected.append(row | averages)
     assert_same_rows(result, expected)
 
 

@@ -24,7 +24,7 @@ def unpacked(spark, schema, *texts):
 
 
 def test_a_candle_is_read_by_position(spark):
-    body = '[[1735689600000, 123456789012.12345678, "2", 3e0, "4", "5", 1735693199999, 6, "7", 8, 9]]'
+    body = '[[1735689600000,123456789012.12345678,"2",3e0,"4","5",1735693199999,6,"7",8,9]]'
     payloads = frame(spark, "candle_payloads", [rows.candle_payload(1, body)] * 2)
     assert [tuple(row) for row in decode_candles(payloads).collect()] == [
         (
@@ -65,12 +65,13 @@ def test_a_poll_can_be_held_to_its_newest_records(spark):
 
 def test_feed_entries_get_defaults(spark):
     full = (
-        '<guid isPermaLink="false">007</guid><title>Tokens rally</title><media:title>x</media:title>'
+        '<guid isPermaLink="false">007</guid>'
+        "<title>Tokens rally</title><media:title>x</media:title>"
         "<link>https://example.org/a</link><description><![CDATA[<p>x</p>]]></description>"
         "<pubDate>Mon, 06 Jan 2025 01:00:00 +0300</pubDate><category>coins</category><category/>"
     )
     bare = "<link>https://example.org/b</link><pubDate>soon</pubDate>"
-    entries = parse_feed_entries(feeds(spark, "﻿" + rows.rss(full, bare)))
+    entries = parse_feed_entries(feeds(spark, "\ufeff" + rows.rss(full, bare)))
     assert values_of(entries, "guid", "title", "description", "pub_date", "categories") == [
         ("007", "Tokens rally", "<p>x</p>", datetime(2025, 1, 5, 22), ["coins"]),
         ("https://example.org/b", "", "", rows.at(days=1), []),
@@ -97,7 +98,8 @@ def test_atom_is_read_like_rss(spark):
         <updated>2025-02-01T00:00:00Z</updated><published>2025-01-06T01:00:00+03:00</published>
         <category term="coins"/><content type="xhtml"><p onclick="go()">Text</p></content>
         </entry></feed>"""
-    (entry,) = rows_of(parse_any_feed(feeds(spark, body)).drop("payload_id", "fetched_at", "source"))
+    entries = parse_any_feed(feeds(spark, body))
+    (entry,) = rows_of(entries.drop("payload_id", "fetched_at", "source"))
     assert entry == {
         "position": 0,
         "guid": "urn:1",

@@ -56,11 +56,6 @@ def epoch_day(time: Column) -> Column:
     return F.unix_date(time.cast("date"))
 
 
-def epoch_hour(time: Column) -> Column:
-    """The number of the time's hour, the first of 1970 being 0."""
-    return epoch_day(time) * 24 + F.hour(time)
-
-
 def plus_days(time: Column, days: Column) -> Column:
     """The same time of day, that many days later."""
     return time + F.make_dt_interval(days)

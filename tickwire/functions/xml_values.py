@@ -19,7 +19,7 @@ def parse_document(text: Column, root: str, content: StructType) -> Column:
     ``from_xml`` neither looks at the root's name nor reads beyond its end. Placing the root before
     an empty twin inside a wrapper makes it do both.
     """
-    prolog = rf"(?s)^﻿?+(?:{_MISC}|{_DOCTYPE})*+(?=<{root}[\s>])"
+    prolog = rf"(?s)^\ufeff?+(?:{_MISC}|{_DOCTYPE})*+(?=<{root}[\s>])"
     epilog = rf"(?s)</{root}\s*+>(?:{_MISC})*+\z"
     wrapped = F.concat(F.regexp_replace(text, prolog, "$0<all>"), F.lit(f"<{root}/></all>"))
     schema = columns(**{root: ArrayType(content)}, _malformed=TEXT)

@@ -1,7 +1,8 @@
 """Unpacking the JSON of raw envelopes into the typed columns of the staged tables.
 
-An *unpacked* frame has one row per envelope: the staged columns, the original ``data``, and a
-list of ``faults``. A missing key or a JSON null is no fault; a value that does not fit is.
+An *unpacked* frame has one row per envelope: the staged columns, a list of ``faults`` and, if
+there are any, the original ``data``. A missing key or a JSON null is no fault; a value that does
+not fit its column is.
 """
 
 from collections.abc import Callable, Mapping
@@ -83,6 +84,7 @@ def unpack(envelopes: DataFrame, staged: StructType, run_time: datetime) -> Data
         .withColumns({column: rule.convert(document[key]) for column, key, rule in fields})
         .withColumns({id_field.name: F.col("id"), "processed_dttm": literal(run_time)})
         .select(*staged.names, "data", F.array_compact(F.array(*faults)).alias("faults"))
+        .withColumn("data", F.when(F.array_size("faults") > 0, F.col("data")))
     )
 
 

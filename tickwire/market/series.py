@@ -8,7 +8,8 @@ from tickwire.functions.numbers import ratio
 from tickwire.market.bars import PRICES, countable
 from tickwire.operators import timeseries
 from tickwire.operators.frames import where_present
-from tickwire.operators.keys import first_per_key, last_per_key
+from tickwire.operators.keys import KeySet, first_per_key, last_per_key
+from tickwire.sources.scratch import checkpointed
 
 SERIES = ("symbol", "candle_interval")
 CANDLE_KEY = (*SERIES, "open_time")
@@ -115,10 +116,15 @@ def candle_gaps(candles: DataFrame) -> DataFrame:
 
 
 def duplicate_candles(candles: DataFrame) -> DataFrame:
-    """The candles stored under several ids, and the volume that the later copies add to bars."""
+    """The candles stored under several ids, and the volume that the later copies add to bars.
+
+    The repeated keys are found first, from the key columns alone, and only their rows compared.
+    """
+    counts = where_present(candles, *CANDLE_KEY).groupBy(*CANDLE_KEY).count()
+    repeated = KeySet(checkpointed(counts.where(F.col("count") > 1)), CANDLE_KEY)
     volume = F.coalesce("volume", F.lit(0).cast(schemas.AMOUNT))
     versions = (
-        where_present(candles, *CANDLE_KEY)
+        repeated.find_in(candles)
         .groupBy(*CANDLE_KEY, *PRICES, "volume")
         .agg(
             F.count("*").alias("copies"),
@@ -128,15 +134,11 @@ def duplicate_candles(candles: DataFrame) -> DataFrame:
     )
     first = F.min("first")
     extra_volume = F.sum("total_volume").cast(schemas.AMOUNT_SUM) - first["volume"]
-    return (
-        versions.groupBy(*CANDLE_KEY)
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("versions"),
-            first["candle_id"].alias("first_candle_id"),
-            extra_volume.cast(schemas.AMOUNT_SUM).alias("extra_volume"),
-        )
-        .where(F.col("copies") > 1)
+    return versions.groupBy(*CANDLE_KEY).agg(
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("versions"),
+        first["candle_id"].alias("first_candle_id"),
+        extra_volume.cast(schemas.AMOUNT_SUM).alias("extra_volume"),
     )
 
 

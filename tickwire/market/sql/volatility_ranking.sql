@@ -4,6 +4,9 @@ SELECT
     symbol,
     volatility_7d,
     row_number() OVER (ORDER BY volatility_7d DESC NULLS LAST, symbol) AS position,
-    CASE WHEN volatility_7d > 0.05 THEN 'high' WHEN volatility_7d > 0.03 THEN 'medium' ELSE 'low' END
-        AS risk_band
+    CASE
+        WHEN volatility_7d > 0.05 THEN 'high'
+        WHEN volatility_7d > 0.03 THEN 'medium'
+        ELSE 'low'
+    END AS risk_band
 FROM market_overview

@@ -14,8 +14,9 @@ from tickwire.functions.statistics import correlation
 from tickwire.functions.times import plus_days
 from tickwire.news.sentiment import dated, net_sentiment
 from tickwire.operators.frames import union_all, where_present
-from tickwire.operators.keys import first_per_key
+from tickwire.operators.keys import KeySet, first_per_key
 from tickwire.operators.timeseries import latest_within_day
+from tickwire.sources.scratch import checkpointed
 
 _NEWS_FIGURES = (
     "news_count",
@@ -52,7 +53,7 @@ def sentiment_lead_lag(sentiment: DataFrame, bars: DataFrame, max_lag: int = 3)
     lags = F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag)))
     score, change = F.col("sentiment_score"), F.col("change")
     return (
-        bars.select("symbol", "trade_date", F.col("price_change_pct").cast("double").alias("change"))
+        bars.withColumn("change", F.col("price_change_pct").cast("double"))
         .withColumn("lag_days", lags)
         .withColumn("news_date", F.date_sub("trade_date", "lag_days"))
         .join(F.broadcast(sentiment), "news_date", "left")
@@ -95,10 +96,10 @@ def article_price_reaction(news: DataFrame, candles: DataFrame) -> DataFrame:
     closes = where_present(candles, "symbol", "close_time", "close_price").select(
         "symbol", F.col("close_time").alias("moment"), "candle_id", "close_price"
     )
-    mentions = (
-        symbol_mentions(news)
+    symbols = KeySet(checkpointed(closes.select("symbol").distinct()), ["symbol"])
+    mentions = checkpointed(
+        symbols.find_in(symbol_mentions(news))
         .select("news_id", "pub_date", "sentiment", "symbol")
-        .join(closes.select("symbol").distinct(), "symbol", "left_semi")
         .distinct()
         .withColumn("salt", F.pmod(F.hash("news_id"), F.lit(_SALTS)))
     )

@@ -46,8 +46,7 @@ def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("_keep", keep).drop("_keep")
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share out a scan with fewer splits than there are cores, ahead of costly work per row."""
-    if scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism:
-        return scan
-    return scan.hint("rebalance")
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out rows that come from fewer files than there are cores, ahead of parsing them."""
+    is_spread = len(rows.inputFiles()) >= rows.sparkSession.sparkContext.defaultParallelism
+    return rows if is_spread else rows.hint("rebalance")

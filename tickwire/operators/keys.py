@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tickwire.functions.times import literal
 
-# Key hashes are 8 bytes each, so this many make a broadcast table of a few hundred megabytes.
-MAX_BROADCAST_KEYS = 4_000_000
+MAX_BROADCAST_BYTES = 128 << 20
+
+# What a row costs in a broadcast hash table beyond its values.
+_BYTES_PER_ENTRY = 100
+_SALTS = 8
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -35,32 +38,48 @@ def _one_per_key(
     return chosen.select(*key, "_chosen.*").select(*rows.columns)
 
 
-def narrow_to_keys(
-    history: DataFrame,
-    batch: DataFrame,
-    key: Sequence[str],
-    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
-) -> DataFrame:
-    """All rows of ``history`` with a key of ``batch``, and rarely all rows of some other key.
+class KeySet:
+    """The keys of a batch, for finding or removing their rows in a much larger table.
 
-    This goes ahead of a join, to spare it shuffling the whole history. The range of each key
-    column is pushed into the history's scan. If the batch is small enough, its key hashes are then
-    broadcast to sift what is left. The batch is read twice, so it should be cached or stored.
+    The keys are measured first. If they are small enough they are broadcast, and the table is not
+    shuffled at all. Otherwise the join is salted, so that a hot key burdens no single task. The
+    batch is read more than once and should be cached or stored. A null matches nothing.
     """
-    size, lowest, highest = batch.agg(
-        F.count("*"),
-        F.struct(*(F.min(name) for name in key)),
-        F.struct(*(F.max(name) for name in key)),
-    ).first()
-    for name, low, high in zip(key, lowest, highest, strict=True):
-        history = history.where(F.col(name).between(literal(low), literal(high)))
-    if size > max_broadcast_keys:
-        return history.join(batch.select(*key).distinct(), list(key), "left_semi")
-    hashes = F.broadcast(batch.select(F.xxhash64(*key).alias("_key_hash")))
-    return history.join(hashes, F.xxhash64(*key) == F.col("_key_hash"), "left_semi")
+
+    def __init__(
+        self, batch: DataFrame, key: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    ) -> None:
+        self.key = list(key)
+        self.keys = batch.select(*key)
+        size, self.lowest, self.highest = self.keys.agg(
+            F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *key)) + _BYTES_PER_ENTRY)),
+            F.struct(*map(F.min, key)),
+            F.struct(*map(F.max, key)),
+        ).first()
+        self.is_small = size <= max_broadcast_bytes
+
+    def find_in(self, table: DataFrame) -> DataFrame:
+        """The rows with one of the keys. The keys' range is pushed into the table's scan."""
+        for name, low, high in zip(self.key, self.lowest, self.highest, strict=True):
+            table = table.where(F.col(name).between(literal(low), literal(high)))
+        return self._join(table, "left_semi")
+
+    def remove_from(self, table: DataFrame) -> DataFrame:
+        """The rows with none of the keys."""
+        return self._join(table, "left_anti")
+
+    def _join(self, table: DataFrame, how: str) -> DataFrame:
+        if self.is_small:
+            return table.join(F.broadcast(self.keys), self.key, how).select(*table.columns)
+        every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
+        return (
+            table.withColumn("_salt", F.spark_partition_id() % _SALTS)
+            .join(self.keys.distinct().withColumn("_salt", every_salt), [*self.key, "_salt"], how)
+            .select(*table.columns)
+        )
 
 
 def unseen(batch: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a cached or stored ``batch`` whose key does not occur in ``history``."""
-    seen = narrow_to_keys(history.select(*key), batch, key).distinct()
+    seen = KeySet(batch, key).find_in(history.select(*key)).distinct()
     return batch.join(seen, list(key), "left_anti").select(*batch.columns)

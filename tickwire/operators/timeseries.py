@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwire.functions.times import epoch_day, plus_days
+from tickwire.operators.frames import where_present
 
 STRETCH_DAYS = 8
 
@@ -132,8 +133,10 @@ def exponential_averages(
         weighted = F.sum(F.col(value).cast("double") * F.pow(decay, -step)).over(run_so_far)
         return (1 - decay) * F.pow(decay, step) * weighted
 
+    # Stating the filter that the join implies keeps its two sides alike, so they share shuffles.
     runs = (
         rows.select(*key, time, value, _stretch(time).alias("_stretch"))
+        .transform(where_present, *stretch_key)
         .withColumns({"_run": F.floor(index / run_length), "_step": index % run_length})
         .withColumns({name: from_zero(decay) for name, decay in decays.items()})
     )

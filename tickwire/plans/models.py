@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickwire.functions.times import literal
 from tickwire.market.bars import BAR_KEY, countable, daily_bars, lookback_start
 from tickwire.news.enrichment import enrich_news
-from tickwire.operators.keys import narrow_to_keys
+from tickwire.operators.keys import KeySet
 from tickwire.sources.scratch import cached
 from tickwire.sources.warehouse import Warehouse, stamped
 
@@ -33,17 +33,20 @@ def update_daily_bars(
     target.delete_insert(stamped(bars, run_time), BAR_KEY)
 
 
-def repair_daily_bars(warehouse: Warehouse, loaded_since: datetime, run_time: datetime) -> DataFrame:
+def repair_daily_bars(
+    warehouse: Warehouse, loaded_since: datetime, run_time: datetime
+) -> DataFrame:
     """Recompute the bar of every candle loaded since a time, however old; return these bars.
 
     This brings in the late candles that the look-back misses, without rebuilding other bars.
     """
     candles = warehouse.table("candles")
     arrivals = countable(candles.since("process_at", loaded_since))
-    with cached(arrivals.select(*BAR_KEY).distinct()) as keys:
-        start = lookback_start(keys.agg(F.min("trade_date")).first()[0], days=0)
-        affected = narrow_to_keys(countable(candles.since("open_time", start)), keys, BAR_KEY)
-        bars = stamped(daily_bars(affected), run_time)
+    with cached(arrivals.select(*BAR_KEY).distinct()) as stale:
+        keys = KeySet(stale, BAR_KEY)
+        _, first_day = keys.lowest
+        candidates = countable(candles.since("open_time", lookback_start(first_day, days=0)))
+        bars = stamped(daily_bars(keys.find_in(candidates)), run_time)
         return warehouse.table("daily_bars").delete_insert(bars, BAR_KEY)
 
 

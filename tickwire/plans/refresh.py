@@ -16,7 +16,7 @@ from tickwire.news.impact import news_impact
 from tickwire.news.sentiment import daily_sentiment
 from tickwire.plans import models, monitoring
 from tickwire.plans.monitoring import Outcome
-from tickwire.plans.stage import stage
+from tickwire.plans.stage import restage, stage
 from tickwire.quality.quarantine import split_staged
 from tickwire.session import side_by_side, together
 from tickwire.sources.warehouse import LAYERS, Warehouse
@@ -93,7 +93,7 @@ class _Refresh:
 
     def build_staging(self) -> None:
         def build(kind: Kind) -> None:
-            stage(self.warehouse, kind, self.run_time, self.options.full)
+            (restage if self.options.full else stage)(self.warehouse, kind, self.run_time)
             self.usable_rows(kind.name)
 
         side_by_side(self.spark, build, KINDS)

@@ -1,31 +1,41 @@
-"""Staging: from raw envelopes to the typed history."""
+"""Staging: from raw envelopes to the typed history. What cannot be typed is quarantined."""
 
 from datetime import datetime
 
 from tickwire.ingest.kinds import Kind
 from tickwire.ingest.staging import accepted_rows, rejected_envelopes, unpack
 from tickwire.operators.frames import spread
+from tickwire.session import together
 from tickwire.sources.scratch import cached
 from tickwire.sources.warehouse import Warehouse
 
 
-def stage(warehouse: Warehouse, kind: Kind, run_time: datetime, full: bool = False) -> None:
-    """Stage the envelopes loaded after the newest staged row, or all of them anew if ``full``.
+def stage(warehouse: Warehouse, kind: Kind, run_time: datetime) -> None:
+    """Stage the envelopes that were loaded after the newest staged row.
 
-    Envelopes that cannot be typed go to the quarantine. That is written first, because writing
-    the staged table moves its high-water mark past them.
+    The quarantine is written first, because writing the staged table moves its high-water mark
+    past the rejected envelopes.
     """
-    raw, target = warehouse.table(kind.raw), warehouse.table(kind.name)
-    quarantine = warehouse.quarantine(kind.raw)
-    envelopes = raw.read() if full else raw.newer_than(target)
-    with cached(unpack(spread(envelopes), target.schema, run_time)) as unpacked:
-        rejects, rows = rejected_envelopes(unpacked, kind.raw), accepted_rows(unpacked)
-        if full:
-            quarantine.replace(rejects)
-            target.replace(rows)
-            return
-        quarantine.delete_insert(rejects, ["id"])
+    target = warehouse.table(kind.name)
+    # However many files the raw table has, an increment lies in only a few of them.
+    envelopes = warehouse.table(kind.raw).newer_than(target).hint("rebalance")
+    with cached(unpack(envelopes, target.schema, run_time)) as unpacked:
+        warehouse.quarantine(kind.raw).delete_insert(rejected_envelopes(unpacked, kind.raw), ["id"])
         if kind.staged_key:
-            target.delete_insert(rows, kind.staged_key)
+            target.delete_insert(accepted_rows(unpacked), kind.staged_key)
         else:
-            target.append(rows)
+            target.append(accepted_rows(unpacked))
+
+
+def restage(warehouse: Warehouse, kind: Kind, run_time: datetime) -> None:
+    """Replace the staged table and its quarantine with what all raw envelopes give.
+
+    The whole history is too large to cache, so each of the two writes parses it for itself.
+    """
+    target = warehouse.table(kind.name)
+    unpacked = unpack(spread(warehouse.read(kind.raw)), target.schema, run_time)
+    together(
+        warehouse.spark,
+        lambda: warehouse.quarantine(kind.raw).replace(rejected_envelopes(unpacked, kind.raw)),
+        lambda: target.replace(accepted_rows(unpacked)),
+    )

@@ -59,7 +59,9 @@ class Profile:
 Monitor = RowCounts | Profile
 
 
-def run_monitors(watched: Mapping[Monitor, DataFrame], earlier: DataFrame | None = None) -> DataFrame:
+def run_monitors(
+    watched: Mapping[Monitor, DataFrame], earlier: DataFrame | None = None
+) -> DataFrame:
     """Measure the rows that each monitor watches; one scored row per series and ``bucket_date``.
 
     If the rows are only those of the latest days, ``earlier`` holds the metrics of the days before.
@@ -84,18 +86,25 @@ def score(metrics: DataFrame, series: Sequence[str]) -> DataFrame:
     """
     history = Window.partitionBy(*series).orderBy("bucket_date").rowsBetween(-HISTORY_ROWS, -1)
     value = F.col("metric_value")
-    low, high, mean, deviation, size = (
-        aggregate(value).over(history)
-        for aggregate in (F.min, F.max, F.avg, F.stddev_samp, F.count)
-    )
+    figures = {
+        "history_mean": F.avg(value).over(history),
+        "_low": F.min(value).over(history),
+        "_high": F.max(value).over(history),
+        "_is_long": F.count(value).over(history) >= MIN_HISTORY_ROWS,
+        "_z": F.try_divide(value - F.avg(value).over(history), F.stddev_samp(value).over(history)),
+    }
+    _, low, high, is_long, z = map(F.col, figures)
     is_inexact = F.col("metric").isin(*_INEXACT_METRICS)
     noise = F.when(is_inexact, F.abs(high) * _RELATIVE_NOISE).otherwise(0.0)
-    is_long, is_constant = size >= MIN_HISTORY_ROWS, high - low <= noise
-    z_score = F.when(is_long & ~is_constant, F.try_divide(value - mean, deviation))
-    limit = MAX_DEVIATIONS * (1 + _RELATIVE_NOISE)
-    departs = F.coalesce(F.abs(z_score) > limit, F.abs(value - high) > noise)
-    return metrics.withColumns(
-        {"history_mean": mean, "z_score": z_score, "is_anomaly": is_long & departs}
+    # Whole counts often lie exactly on the limit, and noise must not push them over it.
+    is_on_limit = F.abs(F.abs(z) / MAX_DEVIATIONS - 1) <= _RELATIVE_NOISE
+    exact_z = F.when(is_on_limit, F.signum(z) * MAX_DEVIATIONS).otherwise(z)
+    departs = F.coalesce(F.abs("z_score") > MAX_DEVIATIONS, F.abs(value - high) > noise)
+    return (
+        metrics.withColumns(figures)
+        .withColumn("z_score", F.when(is_long & (high - low > noise), exact_z))
+        .withColumn("is_anomaly", is_long & departs)
+        .select(*metrics.columns, "history_mean", "z_score", "is_anomaly")
     )
 
 
@@ -125,6 +134,7 @@ def _with_empty_days(counts: DataFrame) -> DataFrame:
     one_row_per_monitor = counts.groupBy(*monitor).agg(F.max("bucket_date").alias("last_date"))
     series = Window.partitionBy(*monitor, "dimensions").orderBy("bucket_date")
     until = F.coalesce(F.date_sub(F.lead("bucket_date").over(series), 1), "last_date")
+    count = F.when(F.col("days_on") == 0, F.col("metric_value")).otherwise(0.0)
     return (
         counts.join(F.broadcast(one_row_per_monitor), monitor)
         .withColumn("empty_days", F.date_diff(until, "bucket_date"))
@@ -132,7 +142,7 @@ def _with_empty_days(counts: DataFrame) -> DataFrame:
         .select(
             *SERIES,
             F.date_add("bucket_date", "days_on").alias("bucket_date"),
-            F.when(F.col("days_on") > 0, 0.0).otherwise(F.col("metric_value")).alias("metric_value"),
+            count.alias("metric_value"),
         )
     )
 

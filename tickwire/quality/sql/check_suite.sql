@@ -48,7 +48,8 @@ outcomes AS (
     SELECT table_name, column_name, 'not_null' AS check_name, failures
     FROM (UNPIVOT nulls ON COLUMNS(* EXCLUDE (table_name)) INTO NAME column_name VALUE failures)
     UNION ALL
-    SELECT table_name, column_name, 'unique', coalesce(len([n FOR n IN map_values(ids) IF n > 1]), 0)
+    SELECT
+        table_name, column_name, 'unique', coalesce(len([n FOR n IN map_values(ids) IF n > 1]), 0)
     FROM repeats
     UNION ALL
     SELECT 'candles', 'candle_interval', 'accepted_values', count(DISTINCT candle_interval)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tickwire.functions.times import EPOCH, literal
 from tickwire.operators.frames import no_rows
-from tickwire.operators.keys import narrow_to_keys, unseen
+from tickwire.operators.keys import KeySet, unseen
 from tickwire.schemas import DATE, columns, combined
 from tickwire.sources import files
 
@@ -160,12 +160,12 @@ class Table:
         """Paths that hold the rows of ``paths`` less those whose key occurs in ``batch``."""
         if not paths:
             return []
-        keys = self._scan(batch).select(*key)
+        keys = KeySet(self._scan(batch), key)
         stored = self._scan(paths).select(*key, "_metadata.file_path")
-        touched = _files_of(narrow_to_keys(stored, keys, key))
+        touched = _files_of(keys.find_in(stored))
         if not touched:
             return paths
-        survivors = self._scan(touched).join(keys.distinct(), list(key), "left_anti")
+        survivors = keys.remove_from(self._scan(touched))
         return self._without_files(paths, touched) + self._write(survivors)
 
     def _without_files(self, paths: list[str], dropped: list[str]) -> list[str]:

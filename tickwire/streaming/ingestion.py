@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickwire.ingest.documents import earliest_documents, to_envelopes
 from tickwire.ingest.kinds import CANDLES, Kind
 from tickwire.ingest.staging import accepted_rows, rejected_envelopes, unpack
-from tickwire.operators.keys import last_per_key, narrow_to_keys
+from tickwire.operators.frames import spread
+from tickwire.operators.keys import KeySet, last_per_key
 from tickwire.plans.collect import LANDING_ORDER, collect
 from tickwire.session import together
 from tickwire.sources.scratch import cached
@@ -53,11 +54,12 @@ def start_staging_candles(
         stored = target.read().select(*key, F.col("process_at").alias("stored_at"))
         is_newer = F.col("stored_at").isNull() | (F.col("process_at") > F.col("stored_at"))
         latest = last_per_key(rows, key, ["process_at"])
-        changes = latest.join(narrow_to_keys(stored, rows, key), key, "left").where(is_newer)
+        changes = latest.join(KeySet(rows, key).find_in(stored), key, "left").where(is_newer)
         target.delete_insert(changes, key)
 
     def handle(envelopes: DataFrame, _: Mark) -> None:
-        with cached(unpack(envelopes, target.schema, run_time or datetime.now(UTC))) as unpacked:
+        stamp = run_time or datetime.now(UTC)
+        with cached(unpack(spread(envelopes), target.schema, stamp)) as unpacked:
             rejects = rejected_envelopes(unpacked, CANDLES.raw)
             together(
                 target.spark,

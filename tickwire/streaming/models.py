@@ -18,7 +18,8 @@ from tickwire.market.trends import market_overview, newest_bars
 from tickwire.news.enrichment import enrich_news
 from tickwire.news.impact import news_impact
 from tickwire.news.sentiment import merge_sentiment_counts, score_days, sentiment_counts
-from tickwire.operators.keys import narrow_to_keys
+from tickwire.operators.frames import spread
+from tickwire.operators.keys import KeySet
 from tickwire.session import together
 from tickwire.sources.scratch import cached
 from tickwire.sources.table import Mark, Table
@@ -32,7 +33,7 @@ def start_enriching_news(streams: Streams, landing: str) -> StreamingQuery:
     quarantine = streams.warehouse.quarantine(ARTICLES.raw)
 
     def handle(envelopes: DataFrame, mark: Mark) -> None:
-        with cached(unpack(envelopes, schemas.ARTICLES, datetime.now(UTC))) as unpacked:
+        with cached(unpack(spread(envelopes), schemas.ARTICLES, datetime.now(UTC))) as unpacked:
             rejects = rejected_envelopes(unpacked, ARTICLES.raw)
             news = _stamped_now(enrich_news(accepted_rows(unpacked)))
             together(
@@ -51,8 +52,8 @@ def start_daily_bars(streams: Streams, landing: str) -> StreamingQuery:
 
     def handle(candles: DataFrame, mark: Mark) -> None:
         arrived = _append_once(partials, partial_bars(candles), mark)
-        revised = finish_bars(merge_partial_bars(narrow_to_keys(partials.read(), arrived, BAR_KEY)))
-        target.delete_insert(_stamped_now(revised), BAR_KEY)
+        revised = merge_partial_bars(KeySet(arrived, BAR_KEY).find_in(partials.read()))
+        target.delete_insert(_stamped_now(finish_bars(revised)), BAR_KEY)
 
     return streams.start("daily_bars", _candles(streams, landing), handle)
 
