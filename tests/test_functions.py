@@ -136,6 +136,10 @@ def test_risk_bands_exclude_their_limits(spark):
     assert_maps(spark, labels.risk_band, cases | {None: "low"}, PERCENT)
 
 
+def test_upper_case_covers_all_letters(spark):
+    assert_maps(spark, text.upper_case, {" ab1z": " AB1Z", "écu": "ÉCU", "": "", None: None})
+
+
 def test_a_preview_counts_code_points(spark):
     assert_maps(spark, lambda title: text.preview(title, 2), {"🚀🚀🚀": "🚀🚀...", None: "..."})
 

@@ -1,5 +1,6 @@
 """The batch jobs on a small warehouse: gates, increments, repeats and restarts."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -47,6 +48,14 @@ def test_overlapping_polls_store_each_candle_once_and_never_revise_it(spark, war
     ]
 
 
+def test_the_key_decides_whether_another_symbol_at_the_same_time_is_new(spark, warehouse):
+    collect(warehouse, CANDLES, poll(spark, 1, [0]))
+    other_symbol = poll(spark, 2, [0]).replace("aaa", "bbb")
+    by_time_alone = replace(CANDLES, record_key=("candle_interval", "open_time"))
+    assert collect(warehouse, by_time_alone, other_symbol).count() == 0
+    assert values_of(collect(warehouse, CANDLES, other_symbol), "symbol") == ["BBB"]
+
+
 def test_a_load_takes_only_new_ids_and_writes_nothing_without_any(spark, warehouse):
     def store(*ids):
         documents = ({"seq_no": seq_no, "doc_id": doc_id} for seq_no, doc_id in enumerate(ids))

@@ -9,7 +9,7 @@ from tests.support.failures import stopping_before_commit
 from tests.support.rows import article, at, candle, envelope, land
 from tickwire.ingest.kinds import ARTICLES
 from tickwire.sources.snapshot import read_table
-from tickwire.streaming import ingestion, models
+from tickwire.streaming import ingestion, live, models
 from tickwire.streaming.replay import land_in_batches
 from tickwire.streaming.runner import Streams
 
@@ -46,6 +46,18 @@ def test_a_late_candle_revises_its_bar_exactly_once(streams, tmp_path):
     assert values_of(bars, "daily_open", "candles_count") == [(3, 2), (100, 1)]
 
 
+def test_live_bars_count_a_candle_once_and_close_a_day_after_the_delay(streams, tmp_path):
+    def counts_after(*hours):
+        landing = land(tmp_path / "in", "candles", [candle(at(hours=hour)) for hour in hours])
+        live.start_live_bars(streams, landing).awaitTermination()
+        bars = values_of(streams.warehouse.read("live_bars"), "trade_date", "candles_count")
+        return {day.day: count for day, count in bars}
+
+    assert counts_after(0, 0, 23, 24) == {1: 2, 2: 1}
+    assert counts_after(23, 1, 96) == {1: 3, 2: 1, 5: 1}
+    assert counts_after(2, 95) == {1: 3, 2: 1, 4: 1, 5: 1}
+
+
 def test_the_overview_keeps_silent_symbols_and_forgets_old_days(streams, tmp_path):
     history = [candle(at(days=day)) for day in range(40)] + [candle(symbol="SILENT")]
     landing = land(tmp_path / "in", "candles", history)

@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwire.functions.times import naive_utc
 from tickwire.ingest.kinds import ARTICLES, CANDLES, KINDS, Kind
 from tickwire.plans import monitoring
 from tickwire.plans.analysis import write_analysis
@@ -26,7 +27,7 @@ from tickwire.sources.catalog import run_sql
 from tickwire.sources.database import Database
 from tickwire.sources.snapshot import adopt, read_input
 from tickwire.sources.warehouse import DATA_LAYERS, LAYER_OF, Warehouse
-from tickwire.streaming import ingestion, models
+from tickwire.streaming import ingestion, live, models
 from tickwire.streaming.runner import Streams
 
 STREAMS = {
@@ -37,6 +38,7 @@ STREAMS = {
     "stage-candles": ingestion.start_staging_candles,
     "enriched-news": models.start_enriching_news,
     "daily-bars": models.start_daily_bars,
+    "live-bars": live.start_live_bars,
     "market-overview": models.start_market_overview,
     "news-impact": models.start_news_impact,
 }
@@ -172,8 +174,7 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 
 
 def _utc_time(text: str) -> datetime:
-    time = datetime.fromisoformat(text)
-    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+    return naive_utc(datetime.fromisoformat(text))
 
 
 def _parser() -> ArgumentParser:

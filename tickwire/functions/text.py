@@ -1,6 +1,7 @@
 """Expressions over texts and lists of texts."""
 
 from collections.abc import Callable, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,13 @@ def is_filled(text: Column) -> Column:
     return text.isNotNull() & (text != "")
 
 
+def upper_case(text: Column) -> Column:
+    """Like ``upper``, which however takes each new JVM seconds to set up, even for plain ASCII."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    shifted = F.translate(text, ascii_lowercase, ascii_uppercase)
+    return F.when(is_ascii, shifted).otherwise(F.upper(text))
+
+
 def contains_any(text: Column, words: Sequence[str]) -> Column:
     """True if any of the words occurs anywhere in the text, in any case."""
     if not words:

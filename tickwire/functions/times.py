@@ -1,6 +1,6 @@
 """Reading and taking apart UTC times held as ``timestamp_ntz``."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,13 +27,16 @@ _RFC_2822_TIME = (
 )
 
 
+def naive_utc(time: datetime) -> datetime:
+    """The time in UTC without a zone. One that has no zone is taken to be in UTC already."""
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+
 def literal(value: object) -> Column:
-    """Like ``lit``, but a datetime becomes a UTC ``timestamp_ntz``; a naive one is taken as UTC."""
-    if not isinstance(value, datetime):
-        return F.lit(value)
-    if value.tzinfo:
-        value = value.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(value.isoformat()).cast(TIME)
+    """Like ``lit``, but dates and times do not pass through the zone of the process."""
+    if isinstance(value, datetime):
+        return F.expr(f"TIMESTAMP_NTZ '{naive_utc(value).isoformat()}'")
+    return F.expr(f"DATE '{value.isoformat()}'") if isinstance(value, date) else F.lit(value)
 
 
 def epoch_micros(time: Column) -> Column:

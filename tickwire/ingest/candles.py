@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tickwire.functions.evaluation import let
 from tickwire.functions.json_values import parse_strictly, quote_numbers
 from tickwire.functions.numbers import parse_decimal, parse_whole
+from tickwire.functions.text import upper_case
 from tickwire.functions.times import from_epoch_millis
 from tickwire.ingest.payloads import distinct_payloads, records_of, with_verdict
 from tickwire.schemas import INT, TEXTS
@@ -45,7 +47,11 @@ def parse_candle_payloads(payloads: DataFrame, newest: int | None = None) -> Dat
     be trusted to have sent the other elements in their places.
     """
     arrays = parse_strictly(quote_numbers(F.col("body")), ArrayType(TEXTS))
-    decoded = distinct_payloads(payloads).withColumn("candles", F.transform(arrays, _candle))
+    typed = let(
+        upper_case(F.col("symbol")),
+        lambda symbol: F.transform(arrays, lambda elements: _candle(symbol, elements)),
+    )
+    decoded = distinct_payloads(payloads).withColumn("candles", typed)
     candles = F.col("candles")
     fault = F.when(candles.isNull(), "the body is not a JSON array of arrays").when(
         F.exists(candles, _is_incomplete), "a candle has a value that is missing or does not fit"
@@ -60,13 +66,13 @@ def decode_candles(payloads: DataFrame, newest: int | None = None) -> DataFrame:
     return records_of(parse_candle_payloads(payloads, newest))
 
 
-def _candle(elements: Column) -> Column:
+def _candle(symbol: Column, elements: Column) -> Column:
     values = {
         name: parse(F.get(elements, place)).alias(name)
         for place, (name, parse) in enumerate(ELEMENTS.items())
     }
     times = values.pop("open_time"), values.pop("close_time")
-    return F.struct(F.upper("symbol").alias("symbol"), "candle_interval", *times, *values.values())
+    return F.struct(symbol.alias("symbol"), "candle_interval", *times, *values.values())
 
 
 def _is_incomplete(candle: Column) -> Column:

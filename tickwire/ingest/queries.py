@@ -80,8 +80,8 @@ def ingest_summary(spark: SparkSession, snapshot: str) -> DataFrame:
         landed = read_table(spark, snapshot, kind.payloads)
         parsed = checkpointed(kind.parse(landed).withColumn("records", keys_only).drop("body"))
         sightings = first_per_key(payloads.records_of(parsed), key, collect.POLL_ORDER)
-        added = sightings.join(read_table(spark, snapshot, kind.documents), key, "left_anti")
-        return payloads.ingest_summary(kind.name, parsed, added)
+        stored = read_table(spark, snapshot, kind.documents).select(*key).distinct()
+        return payloads.ingest_summary(kind.name, parsed, sightings.join(stored, key, "left_anti"))
 
     return union_all(side_by_side(spark, summarise, KINDS))
 

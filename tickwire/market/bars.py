@@ -7,7 +7,7 @@ reading its candles again.
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwire import schemas
@@ -49,12 +49,12 @@ def daily_bars(candles: DataFrame, interval: str | None = None) -> DataFrame:
     return finish_bars(partial_bars(candles))
 
 
-def partial_bars(candles: DataFrame) -> DataFrame:
-    """Sum up candles by symbol and day."""
+def partial_bars(candles: DataFrame, *also_by: Column) -> DataFrame:
+    """Sum up candles by symbol and day, and by any further keys such as a stream's window."""
     candle = F.struct(*schemas.CANDLE_ORDER.names)
     return (
         countable(candles)
-        .groupBy(*BAR_KEY)
+        .groupBy(*BAR_KEY, *also_by)
         .agg(
             F.min(candle).alias("first_candle"),
             F.max(candle).alias("last_candle"),

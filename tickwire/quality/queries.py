@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwire.functions.json_values import top_level_text
+from tickwire.functions.text import upper_case
 from tickwire.ingest.kinds import KINDS, Kind
 from tickwire.operators.frames import labelled_union
 from tickwire.plans import monitoring
@@ -67,7 +68,7 @@ def implausible_candles(spark: SparkSession, snapshot: str) -> DataFrame:
 def orphan_symbols(spark: SparkSession, snapshot: str) -> DataFrame:
     """The symbols on their way in that the staged history does not know."""
     symbols = {
-        "candle_payloads": F.upper("symbol"),
+        "candle_payloads": upper_case(F.col("symbol")),
         "candle_docs": F.col("symbol"),
         "raw_candles": top_level_text(F.col("data"), "symbol"),
     }

@@ -33,6 +33,7 @@ LAYERS = {
         "market_overview": combined(schemas.MARKET_OVERVIEW, STAMP),
         "news_impact": combined(schemas.NEWS_IMPACT, STAMP),
     },
+    "live": {"live_bars": combined(schemas.DAILY_BARS, STAMP)},
     "quarantine": {
         "rejected_candle_payloads": combined(schemas.CANDLE_PAYLOADS, schemas.PAYLOAD_VERDICT),
         "rejected_feed_payloads": combined(schemas.FEED_PAYLOADS, schemas.PAYLOAD_VERDICT),

@@ -1,5 +1,6 @@
 """The jobs as Structured Streaming queries over landing folders.
 
-Nothing here drops data for being late, so there are no watermarks. What a stream must remember
-lies in tables, and each micro-batch can be handled twice without changing the outcome.
+The streams that feed the warehouse's layers drop nothing for being late, so they keep what they
+must remember in tables, not behind a watermark. Only ``live`` trades late data for a small state.
+Every micro-batch can be handled twice without changing the outcome.
 """

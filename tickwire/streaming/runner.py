@@ -48,6 +48,7 @@ class Streams:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             rows.writeStream.foreachBatch(handle_batch)
+            .outputMode("update")
             .option("checkpointLocation", f"{self._folder(stream)}/checkpoint")
             .trigger(**trigger)
             .start()
