@@ -61,3 +61,11 @@ def snapshot(request: pytest.FixtureRequest) -> str:
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """A warehouse without tables."""
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(params=["broadcast", "salted"])
+def either_join(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> str:
+    """Runs a test as it is, and again as if every batch were too large to broadcast."""
+    if request.param == "salted":
+        monkeypatch.setattr("tickwire.operators.keys.MAX_BROADCAST_BYTES", -1)
+    return request.param

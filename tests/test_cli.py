@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import rows
 from tests.support.compare import assert_same_rows, values_of
@@ -68,6 +69,22 @@ def test_publishing_twice_doubles_nothing_and_changes_no_value(spark, run, built
             assert_same_rows(published, built.read(name).select(*published.columns))
 
 
+def test_a_table_whose_rows_were_inserted_twice_is_written_anew(spark, monkeypatch):
+    save, attempts = DataFrameWriter.save, []
+
+    def save_with_one_repeated_task(writer):
+        save(writer.mode("overwrite"))
+        attempts.append(writer)
+        if len(attempts) == 1:
+            save(writer.mode("append"))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_with_one_repeated_task)
+    with embedded_database(spark) as database:
+        database.replace("numbers", spark.range(3))
+        assert values_of(database.read("numbers", "id"), "id") == [0, 1, 2]
+    assert len(attempts) == 2
+
+
 def test_the_exit_code_tells_whether_a_check_failed(run, warehouse, awkward, capsys):
     assert run("adopt", warehouse.root, awkward) == 0
     assert run("check", warehouse.root, "--layers", "raw") == 0

@@ -14,7 +14,7 @@ from tickwire.operators import timeseries
 from tickwire.operators.boxplot import box_stats
 from tickwire.operators.components import connected_components
 from tickwire.operators.correlation import correlated_groups, correlated_pairs
-from tickwire.operators.keys import KeySet, first_per_key, last_per_key, unseen
+from tickwire.operators.keys import KeySet, first_per_key, last_per_key
 from tickwire.operators.ranking import numbered
 from tickwire.schemas import DOUBLE, INT, TEXT, TIME, columns
 
@@ -44,17 +44,16 @@ def test_one_row_per_key_with_nulls_least(spark):
     assert values_of(last_per_key(rows, ["col1"], ["col2"]), "col3") == ["x", "z"]
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [0, 10_000], ids=["salted", "broadcast"])
-def test_key_lookups_agree_with_and_without_the_broadcast(spark, readings, max_broadcast_bytes):
+def test_key_lookups_agree_with_and_without_the_broadcast(spark, readings, either_join):
     history = frame(spark, READINGS, readings)
     strangers = [{"series": "dense", "time": at(days=400)}, {"series": None, "time": at()}]
     batch = frame(spark, READINGS, readings[::500] + strangers)
     key = ["series", "time"]
-    keys = KeySet(batch.union(batch), key, max_broadcast_bytes)
-    assert keys.is_small == bool(max_broadcast_bytes)
+    keys = KeySet(batch.union(batch), key)
+    assert keys.is_small == (either_join == "broadcast")
     assert_same_rows(keys.find_in(history), readings[::500])
     assert_same_rows(keys.remove_from(history), [r for i, r in enumerate(readings) if i % 500])
-    assert_same_rows(unseen(batch, history, key).drop("value"), strangers)
+    assert_same_rows(keys.missing_from(history).drop("value"), strangers * 2)
 
 
 def test_numbering_runs_on_across_full_and_empty_partitions(spark):

@@ -49,6 +49,7 @@ def test_append_keeps_repeats_and_replace_keeps_nothing(table, batch):
     assert values_of(earlier, "key", "value") == [("a", 1), ("a", 1)]
 
 
+@pytest.mark.usefixtures("either_join")
 def test_delete_insert_replaces_by_key_and_keeps_the_repeats_of_the_batch(table, batch):
     table.append(batch(("a", 1), ("b", 1), ("b", 0), (None, 1)))
     table.delete_insert(batch(("b", 2), ("b", 3), ("c", 1), (None, 2)), ["key"])
@@ -100,7 +101,7 @@ def test_an_empty_batch_changes_nothing(table, batch, tmp_path):
     table.append(batch(("a", 1)))
     before = sorted(tmp_path.rglob("*"))
     table.append(batch())
-    table.append_unseen(batch(("a", 2)), ["key"])
+    table.append(table.unseen(batch(("a", 2)), ["key"]))
     table.delete_insert(batch(), ["key"])
     assert sorted(tmp_path.rglob("*")) == before
 

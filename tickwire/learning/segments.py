@@ -23,6 +23,8 @@ STARTING_CENTRES: list[Point] = [(-1.0, 0.0), (0.5, -0.9), (0.5, 0.9)]
 # The search ends when no centre moves further than this many standard deviations.
 TOLERANCE = 0.002
 
+_MAX_PASSES = 1000
+
 
 def risk_features(bars: DataFrame) -> DataFrame:
     """The standardised log volatility and log turnover of each symbol with two known changes."""
@@ -67,7 +69,7 @@ def segment_symbols(features: DataFrame) -> DataFrame:
 def _search(features: DataFrame) -> tuple[list[Point], dict[int, Point]]:
     """The centres that give the final clusters, and the mean of each cluster that has members."""
     centres = STARTING_CENTRES
-    while True:
+    for _ in range(_MAX_PASSES):
         means, outliers = _measure(features, centres)
         if not means:
             return centres, dict(enumerate(centres))
@@ -76,6 +78,7 @@ def _search(features: DataFrame) -> tuple[list[Point], dict[int, Point]]:
         if moved <= TOLERANCE and not can_refill:
             return centres, means
         centres = [*means.values(), *outliers][: len(STARTING_CENTRES)]
+    raise RuntimeError(f"the segments did not settle in {_MAX_PASSES} passes")
 
 
 def _measure(features: DataFrame, centres: list[Point]) -> tuple[dict[int, Point], list[Point]]:

@@ -46,40 +46,38 @@ class KeySet:
     batch is read more than once and should be cached or stored. A null matches nothing.
     """
 
-    def __init__(
-        self, batch: DataFrame, key: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-    ) -> None:
+    def __init__(self, batch: DataFrame, key: Sequence[str]) -> None:
+        self.batch = batch
         self.key = list(key)
-        self.keys = batch.select(*key)
-        size, self.lowest, self.highest = self.keys.agg(
+        size, self.lowest, self.highest = batch.agg(
             F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *key)) + _BYTES_PER_ENTRY)),
-            F.struct(*map(F.min, key)),
-            F.struct(*map(F.max, key)),
+            F.struct(*(F.min(name).alias(name) for name in key)),
+            F.struct(*(F.max(name).alias(name) for name in key)),
         ).first()
-        self.is_small = size <= max_broadcast_bytes
+        self.is_small = size <= MAX_BROADCAST_BYTES
 
     def find_in(self, table: DataFrame) -> DataFrame:
-        """The rows with one of the keys. The keys' range is pushed into the table's scan."""
+        """The table's rows with one of the keys. The keys' range is pushed into its scan."""
         for name, low, high in zip(self.key, self.lowest, self.highest, strict=True):
             table = table.where(F.col(name).between(literal(low), literal(high)))
         return self._join(table, "left_semi")
 
     def remove_from(self, table: DataFrame) -> DataFrame:
-        """The rows with none of the keys."""
+        """The table's rows with none of the keys."""
         return self._join(table, "left_anti")
 
+    def missing_from(self, table: DataFrame) -> DataFrame:
+        """The rows of the batch whose key the table does not hold."""
+        found = self.find_in(table.select(*self.key)).distinct()
+        return self.batch.join(found, self.key, "left_anti").select(*self.batch.columns)
+
     def _join(self, table: DataFrame, how: str) -> DataFrame:
+        keys = self.batch.select(*self.key)
         if self.is_small:
-            return table.join(F.broadcast(self.keys), self.key, how).select(*table.columns)
+            return table.join(F.broadcast(keys), self.key, how).select(*table.columns)
         every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
         return (
             table.withColumn("_salt", F.spark_partition_id() % _SALTS)
-            .join(self.keys.distinct().withColumn("_salt", every_salt), [*self.key, "_salt"], how)
+            .join(keys.distinct().withColumn("_salt", every_salt), [*self.key, "_salt"], how)
             .select(*table.columns)
         )
-
-
-def unseen(batch: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a cached or stored ``batch`` whose key does not occur in ``history``."""
-    seen = KeySet(batch, key).find_in(history.select(*key)).distinct()
-    return batch.join(seen, list(key), "left_anti").select(*batch.columns)

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from tickwire.ingest.documents import as_documents, with_defaults
 from tickwire.ingest.kinds import Kind
 from tickwire.ingest.payloads import ingest_summary, records_of, rejected_payloads
-from tickwire.operators.keys import first_per_key, unseen
+from tickwire.operators.keys import first_per_key
 from tickwire.operators.ranking import numbered
 from tickwire.session import together
 from tickwire.sources.scratch import cached
-from tickwire.sources.table import Table
 from tickwire.sources.warehouse import Warehouse
 
 # Which of several sightings of a record is stored: the first to be fetched, or the first to land.
@@ -35,30 +34,21 @@ def collect(
         cached(kind.parse(payloads)) as parsed,
         cached(first_per_key(records_of(parsed), kind.record_key, order)) as sightings,
     ):
-        documents = as_documents(unstored(sightings, store, kind.record_key), kind.record_key)
+        documents = as_documents(store.unseen(sightings, kind.record_key), kind.record_key)
         added = numbered(documents, "seq_no", start=(store.highest("seq_no") or 0) + 1)
+        summary = ingest_summary(kind.name, parsed, added)
         together(
             warehouse.spark,
             lambda: set_aside_payloads(warehouse, kind, parsed),
-            lambda: log.append_unseen(ingest_summary(kind.name, parsed, added), ["payload_id"]),
+            lambda: log.append(log.unseen(summary, ["payload_id"])),
         )
     return store.append(added)
 
 
-def unstored(records: DataFrame, store: Table, key: Sequence[str]) -> DataFrame:
-    """The cached records whose key no stored document has.
-
-    Where the key holds a time, documents from before the earliest record are not even read.
-    """
-    time = next((column for column in key if column in store.dated_by), None)
-    stored = store.since(time, records.agg(F.min(time)).first()[0]) if time else store.read()
-    return unseen(records, stored, key)
-
-
 def set_aside_payloads(warehouse: Warehouse, kind: Kind, parsed: DataFrame) -> DataFrame:
     """Quarantine the rejected payloads that are not there yet, and return them as stored."""
     quarantine = warehouse.quarantine(kind.payloads)
-    return quarantine.append_unseen(rejected_payloads(parsed), ["payload_id"])
+    return quarantine.append(quarantine.unseen(rejected_payloads(parsed), ["payload_id"]))
 
 
 def append_documents(

@@ -28,7 +28,7 @@ def load_documents(
 ) -> DataFrame:
     """Add an envelope for each document id that is not loaded yet, and return these as stored."""
     with cached(to_envelopes(latest_documents(documents), run_time)) as envelopes:
-        return target.append_unseen(envelopes, ["id"], mark)
+        return target.append(target.unseen(envelopes, ["id"]), mark)
 
 
 def upsert_documents(documents: DataFrame, target: Table, run_time: datetime) -> DataFrame:

@@ -19,9 +19,10 @@ from pyspark.sql.types import StructType
 
 from tickwire.functions.times import EPOCH, literal
 from tickwire.operators.frames import no_rows
-from tickwire.operators.keys import KeySet, unseen
+from tickwire.operators.keys import KeySet
 from tickwire.schemas import DATE, columns, combined
 from tickwire.sources import files
+from tickwire.sources.scratch import cached
 
 SMALL_FILE_BYTES = 16 << 20
 
@@ -112,6 +113,14 @@ class Table:
         known = set(self.version(number).paths)
         return self._scan([path for path in self.version().paths if path not in known])
 
+    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Those of some cached rows whose key is not stored yet."""
+        if not self.version().paths:
+            return rows
+        keys = KeySet(rows, key)
+        time = next((column for column in key if column in self.dated_by), None)
+        return keys.missing_from(self.since(time, keys.lowest[time]) if time else self.read())
+
     def append(self, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
         """Add rows without a key check, and return them as stored. No rows make no change."""
         base = self.version()
@@ -120,12 +129,6 @@ class Table:
             self._commit(base, base.paths + written, mark)
         return self._scan(written)
 
-    def append_unseen(
-        self, rows: DataFrame, key: Sequence[str], mark: Mark | None = None
-    ) -> DataFrame:
-        """Add those of some cached rows whose key is not stored yet, and return them as stored."""
-        return self.append(unseen(rows, self.read(), key) if self.version().paths else rows, mark)
-
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
         """Replace all rows, and return the new ones as stored."""
         base = self.version()
@@ -133,9 +136,7 @@ class Table:
         self._commit(base, written, mark)
         return self._scan(written)
 
-    def delete_insert(
-        self, rows: DataFrame, key: Sequence[str], mark: Mark | None = None
-    ) -> DataFrame:
+    def delete_insert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Remove the stored rows whose key occurs in ``rows``, add all of these, and return them.
 
         Only files that hold such a key are rewritten. A key with a null in it matches nothing.
@@ -143,7 +144,7 @@ class Table:
         base = self.version()
         written = self._write(rows)
         if written or base.number == 0:
-            self._commit(base, self._without_keys(base.paths, written, key) + written, mark)
+            self._commit(base, self._without_keys(base.paths, written, key) + written)
         return self._scan(written)
 
     def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> None:
@@ -162,11 +163,14 @@ class Table:
             return []
         keys = KeySet(self._scan(batch), key)
         stored = self._scan(paths).select(*key, "_metadata.file_path")
-        touched = _files_of(keys.find_in(stored))
-        if not touched:
-            return paths
-        survivors = keys.remove_from(self._scan(touched))
-        return self._without_files(paths, touched) + self._write(survivors)
+        with cached(keys.find_in(stored)) as hits:
+            touched = _files_of(hits)
+            if not touched:
+                return paths
+            # Even a huge batch mostly replaces few rows, so their keys can still be broadcast.
+            replaced = keys if keys.is_small else KeySet(hits, key)
+            survivors = self._write(replaced.remove_from(self._scan(touched)))
+        return self._without_files(paths, touched) + survivors
 
     def _without_files(self, paths: list[str], dropped: list[str]) -> list[str]:
         """The paths less some files; a folder that loses one is listed by its remaining files."""

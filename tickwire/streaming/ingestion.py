@@ -34,7 +34,7 @@ def start_loading(streams: Streams, landing: str, kind: Kind) -> StreamingQuery:
 
     def handle(documents: DataFrame, _: Mark) -> None:
         with cached(to_envelopes(earliest_documents(documents), datetime.now(UTC))) as envelopes:
-            target.append_unseen(envelopes, ["id"])
+            target.append(target.unseen(envelopes, ["id"]))
 
     return streams.start(f"load_{kind.name}", streams.read(kind.documents, landing), handle)
 
