@@ -65,7 +65,7 @@ def test_the_news_mart_shuffles_no_bars(table, warehouse):
 @pytest.mark.parametrize(
     ("transform", "expected"),
     [
-        (series.rolling_24h_stats, ["_day", "open_time"]),
+        (series.rolling_24h_stats, ["_stretch", "open_time"]),
         (series.exponential_averages, ["_stretch", "candle_interval", "open_time"]),
         (series.candle_gaps, ["_stretch", "candle_interval", "open_time"]),
     ],

@@ -10,6 +10,7 @@ from tickwire.schemas import TIME
 
 EPOCH = datetime(1970, 1, 1)
 MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # Epoch milliseconds of the first and last moment of the years 1 to 9999.
 _MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)

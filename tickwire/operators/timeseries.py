@@ -12,14 +12,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickwire.functions.times import epoch_day, plus_days
+from tickwire.functions.times import MICROS_PER_DAY, epoch_day, epoch_micros, plus_days
 from tickwire.operators.frames import where_present
 
 STRETCH_DAYS = 8
 
 
-def _stretch(time: str) -> Column:
-    return F.floor(epoch_day(F.col(time)) / STRETCH_DAYS)
+def _stretch(day: Column) -> Column:
+    return F.floor(day / STRETCH_DAYS)
 
 
 def _running(window: WindowSpec) -> WindowSpec:
@@ -38,7 +38,7 @@ def gaps(rows: DataFrame, key: Sequence[str], time: str, step: Column) -> DataFr
     stretches = (
         rows.select(*key, time)
         .distinct()
-        .withColumn("_stretch", _stretch(time))
+        .withColumn("_stretch", _stretch(epoch_day(F.col(time))))
         .withColumn("earlier", earlier)
         .groupBy(*key, "_stretch")
         .agg(
@@ -88,24 +88,30 @@ def trailing_day(
     of the day before, and both are running aggregates. That takes constant work per row, where a
     sliding frame would aggregate the whole span again at every row.
     """
-    is_own = F.col("_shift") == 0
-    shifted = rows.withColumn("_shift", F.explode(F.lit([0, 1]))).withColumn(
-        "_clock", plus_days(F.col(time), F.col("_shift"))
-    )
-    day = Window.partitionBy(*key, "_day")
-    so_far = _running(day.orderBy("_clock"))
-    still_ahead = _running(day.orderBy(F.desc("_clock"), "_shift"))
+    day = epoch_day(F.col(time))
+    # The last day of a stretch also leads the next one.
+    stretches = F.sequence(_stretch(day), _stretch(day + 1))
+    within_day = Window.partitionBy(*key, "_stretch", "_day")
+    newest_first = Window.partitionBy(*key, "_stretch").orderBy(F.desc("_micros"))
+    down_to_span_start = newest_first.rangeBetween(Window.unboundedPreceding, MICROS_PER_DAY - 1)
+
+    def running(order: Column) -> Column:
+        frame = _running(within_day.orderBy(order))
+        return F.struct(*(m.aggregate(m.value).over(frame).alias(n) for n, m in measures.items()))
 
-    def over_span(measure: Measure) -> Column:
-        own_day = measure.aggregate(F.when(is_own, measure.value)).over(so_far)
-        day_before = measure.aggregate(F.when(~is_own, measure.value)).over(still_ahead)
-        return measure.combine(own_day, day_before)
+    def over_span(name: str) -> Column:
+        day_before = F.when(F.col("_oldest._day") < F.col("_day"), F.col(f"_oldest._rest.{name}"))
+        return measures[name].combine(F.col(f"_so_far.{name}"), day_before).alias(name)
 
     return (
-        shifted.withColumn("_day", epoch_day(F.col("_clock")))
-        .select(*key, time, "_shift", *(over_span(m).alias(name) for name, m in measures.items()))
-        .where(is_own)
-        .drop("_shift")
+        rows.withColumns({"_day": day, "_micros": epoch_micros(F.col(time))})
+        .withColumn("_stretch", F.explode(stretches))
+        .repartition(*key, "_stretch")
+        .withColumn("_rest", running(F.desc("_micros")))
+        .withColumn("_oldest", F.last(F.struct("_day", "_rest")).over(down_to_span_start))
+        .where(F.col("_stretch") == _stretch(F.col("_day")))
+        .withColumn("_so_far", running(F.asc("_micros")))
+        .select(*key, time, *map(over_span, measures))
     )
 
 
@@ -135,7 +141,7 @@ def exponential_averages(
 
     # Stating the filter that the join implies keeps its two sides alike, so they share shuffles.
     runs = (
-        rows.select(*key, time, value, _stretch(time).alias("_stretch"))
+        rows.select(*key, time, value, _stretch(epoch_day(F.col(time))).alias("_stretch"))
         .transform(where_present, *stretch_key)
         .withColumns({"_run": F.floor(index / run_length), "_step": index % run_length})
         .withColumns({name: from_zero(decay) for name, decay in decays.items()})
