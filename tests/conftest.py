@@ -20,7 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(folder / "catalog"),

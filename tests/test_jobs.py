@@ -6,16 +6,17 @@ from datetime import timedelta
 import pytest
 
 from tests.support import rows
-from tests.support.compare import assert_same_rows, rows_of, values_of
+from tests.support.compare import assert_same_rows, rows_of, sql_rows, values_of
 from tests.support.failures import stopping_before_commit
 from tests.support.rows import NOW, article_json, at, candle_json, envelope, frame
 from tickwire.ingest.kinds import ARTICLES, CANDLES
 from tickwire.plans.collect import append_documents, collect
 from tickwire.plans.cycle import run_cycle
 from tickwire.plans.load import load, upsert_documents
+from tickwire.plans.models import update_daily_bars, update_enriched_news
 from tickwire.plans.monitoring import monitor_layers
 from tickwire.plans.refresh import RefreshOptions, refresh
-from tickwire.sources.snapshot import read_table
+from tickwire.sources.snapshot import EARLIER_RUN_TIME, adopt, read_table
 from tickwire.sources.warehouse import LAYER_OF, Warehouse
 
 LATER = NOW + timedelta(hours=6)
@@ -152,6 +153,21 @@ def test_increments_miss_what_only_a_full_refresh_takes_in(warehouse):
     assert volumes() == {8: 20, 9: 10, 10: 20, 11: 10}
 
 
+@pytest.mark.parametrize(
+    ("name", "update"), [("daily_bars", update_daily_bars), ("enriched_news", update_enriched_news)]
+)
+def test_an_increment_that_is_stopped_and_then_repeated_is_applied_once(
+    warehouse, awkward, name, update
+):
+    adopt(warehouse, awkward, "candles", "articles")
+    update(warehouse, EARLIER_RUN_TIME, loaded_before=EARLIER_RUN_TIME)
+    with stopping_before_commit(name), pytest.raises(OSError, match=name):
+        update(warehouse, NOW)
+    for _ in range(2):
+        update(warehouse, NOW)
+    assert_same_rows(warehouse.read(name), sql_rows(awkward, f"{name}_incremental"))
+
+
 def test_an_upserted_edit_replaces_the_article_in_the_enriched_news(spark, warehouse):
     for title, run_time in [("Prices crash", NOW), ("Prices rally", LATER)]:
         documents = frame(spark, "article_docs", [rows.article(title, seq_no=1, doc_id="a")])

@@ -1,7 +1,9 @@
 """Session set-up, and running independent Spark actions at the same time."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,6 +27,8 @@ MAX_CONCURRENT_ACTIONS = 8
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_switching = RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,6 +38,18 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a setting on for a short block, and leave the session as it was afterwards."""
+    with _switching:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

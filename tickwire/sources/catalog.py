@@ -6,17 +6,21 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 
 from tickwire.schemas import INPUTS
-from tickwire.session import side_by_side
+from tickwire.session import side_by_side, switched_on
 from tickwire.sources.table import Table
 from tickwire.sources.warehouse import DATA_LAYERS, DATA_TABLES, LAYER_OF, Warehouse
 
 _FILE_SYSTEM_AND_PATH = re.compile(r"([^:]+:(?://[^/]*)?)/(.*)")
 
+# Otherwise Spark looks for a stream's log under each glob, and prints a stack trace for each.
+_SKIP_STREAM_LOGS = "spark.sql.streaming.fileStreamSink.ignoreMetadata"
+
 
 def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
     """Answer a statement from the layers as they are now."""
-    register_layers(warehouse)
-    return warehouse.spark.sql(statement)
+    with switched_on(warehouse.spark, _SKIP_STREAM_LOGS):
+        register_layers(warehouse)
+        return warehouse.spark.sql(statement)
 
 
 def register_layers(warehouse: Warehouse) -> None:

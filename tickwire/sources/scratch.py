@@ -3,15 +3,15 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwire.session import switched_on
+
 # Without this setting a cached frame keeps every shuffle partition however little it holds, and a
 # small batch would be written as thousands of files. Spark reads it only when a frame is persisted.
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-_persisting = Lock()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -49,14 +49,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the actions of a block; lost parts are recomputed."""
-    settings = rows.sparkSession.conf
-    with _persisting:
-        before = settings.get(_COALESCE_CACHED)
-        settings.set(_COALESCE_CACHED, "true")
-        try:
-            rows.persist()
-        finally:
-            settings.set(_COALESCE_CACHED, before)
+    with switched_on(rows.sparkSession, _COALESCE_CACHED):
+        rows.persist()
     try:
         yield rows
     finally:
