@@ -2,13 +2,16 @@
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.support.awkward import awkward_tables
+from tests.support.compare import rows_of
 from tests.support.rows import write_snapshot
+from tickwire.registry import QUERIES
 from tickwire.session import build_session
 from tickwire.sources.warehouse import Warehouse
 
@@ -20,7 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
@@ -58,6 +61,27 @@ def snapshot(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def results(
+    request: pytest.FixtureRequest, spark: SparkSession, snapshot: str
+) -> dict[str, Future]:
+    """The selected tests' queries, run side by side since each alone leaves most cores idle."""
+    tests = (item for item in request.session.items if "result" in item.fixturenames)
+    selected = {test.callspec.params["query"] for test in tests}
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            name: pool.submit(lambda run: rows_of(run(spark, snapshot)), QUERIES[name])
+            for name in reversed(QUERIES)
+            if name in selected
+        }
+
+
+@pytest.fixture
+def result(results: dict[str, Future], query: str) -> list[dict]:
+    """The rows that the test's query returns for the snapshot."""
+    return results[query].result()
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """A warehouse without tables."""

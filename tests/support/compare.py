@@ -5,12 +5,18 @@ from collections.abc import Iterable
 from decimal import Decimal
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from tickwire import definitions
 from tickwire.schemas import INPUTS
 
 
+def of_query(*names: str) -> pytest.MarkDecorator:
+    """Name the queries whose rows a test gets, one after the other, as ``result``."""
+    return pytest.mark.parametrize("query", names)
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in frame.collect()]
 

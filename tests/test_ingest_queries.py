@@ -3,16 +3,12 @@
 import json
 from collections import Counter
 
-import pytest
-
 from tests.support import by_hand
 from tests.support.by_hand import content_of, read_envelope, without
-from tests.support.compare import assert_same_rows, rows_of, sql_rows
+from tests.support.compare import assert_same_rows, of_query, rows_of, sql_rows
 from tests.support.rows import NOW, snapshot_rows, write_snapshot
 from tickwire.ingest import queries
 from tickwire.ingest.kinds import ARTICLES, CANDLES, KINDS
-from tickwire.plans.queries import landing_to_marts
-from tickwire.streaming import queries as streams
 
 POLL_ORDER = ("fetched_at", "payload_id", "position")
 
@@ -23,8 +19,9 @@ def assert_new_ids(documents, snapshot, store):
     assert len(ids - taken) == len(documents)
 
 
-def test_parse_feed_entries(spark, snapshot):
-    assert_same_rows(queries.parse_feed_entries(spark, snapshot), by_hand.feed_entries(snapshot))
+@of_query("parse_feed_entries")
+def test_parse_feed_entries(snapshot, result):
+    assert_same_rows(result, by_hand.feed_entries(snapshot))
 
 
 def test_salvage_broken_feeds(spark, snapshot, caplog):
@@ -42,25 +39,28 @@ def test_parse_any_feed_finds_all_that_the_strict_parsers_do_and_more(spark, sam
     assert {entry["dialect"] for entry in lenient} == {"rss", "atom"}
 
 
-def test_collect_candles(spark, snapshot):
-    added = queries.collect_candles(spark, snapshot)
-    assert_same_rows(added.drop("doc_id"), sql_rows(snapshot, "new_candle_documents"))
-    assert_new_ids(rows_of(added), snapshot, "candle_docs")
+@of_query("collect_candles")
+def test_collect_candles(snapshot, result):
+    expected = sql_rows(snapshot, "new_candle_documents")
+    assert_same_rows([without(row, "doc_id") for row in result], expected)
+    assert_new_ids(result, snapshot, "candle_docs")
 
 
-def test_collect_articles(spark, snapshot):
-    added = queries.collect_articles(spark, snapshot)
+@of_query("collect_articles")
+def test_collect_articles(snapshot, result):
     expected = [without(row, "payload_id") for row in by_hand.new_articles(snapshot, *POLL_ORDER)]
-    assert_same_rows(added.drop("doc_id"), expected)
-    assert_new_ids(rows_of(added), snapshot, "article_docs")
+    assert_same_rows([without(row, "doc_id") for row in result], expected)
+    assert_new_ids(result, snapshot, "article_docs")
 
 
-def test_stream_collect_articles(spark, snapshot):
+@of_query("stream_collect_articles")
+def test_stream_collect_articles(snapshot, result):
     expected = by_hand.new_articles(snapshot, "payload_id", "position")
-    assert_same_rows(streams.stream_collect_articles(spark, snapshot), expected)
+    assert_same_rows(result, expected)
 
 
-def test_ingest_summary(spark, snapshot):
+@of_query("ingest_summary")
+def test_ingest_summary(snapshot, result):
     records = {"candles": sql_rows(snapshot, "decode_candles")}
     records["articles"] = by_hand.feed_entries(snapshot)
     expected = []
@@ -87,12 +87,12 @@ def test_ingest_summary(spark, snapshot):
                     "skipped": fetched[number] - added[number],
                 }
             )
-    assert_same_rows(queries.ingest_summary(spark, snapshot), expected)
+    assert_same_rows(result, expected)
 
 
-def test_append_documents(spark, snapshot):
-    stored = rows_of(queries.append_documents(spark, snapshot))
-    ids = {document["seq_no"]: document["doc_id"] for document in stored}
+@of_query("append_documents")
+def test_append_documents(snapshot, result):
+    ids = {document["seq_no"]: document["doc_id"] for document in result}
     expected = [
         document
         | {
@@ -102,48 +102,46 @@ def test_append_documents(spark, snapshot):
         }
         for document in snapshot_rows(snapshot, "article_docs")
     ]
-    assert_same_rows(stored, expected)
-    assert_new_ids([row for row in stored if row["id_assigned"]], snapshot, "article_docs")
+    assert_same_rows(result, expected)
+    assert_new_ids([row for row in result if row["id_assigned"]], snapshot, "article_docs")
 
 
-@pytest.mark.parametrize(
-    ("load", "kind"),
-    [(queries.load_raw_candles, CANDLES), (queries.load_raw_articles, ARTICLES)],
-    ids=["candles", "articles"],
-)
-def test_loaded_envelopes_hold_their_documents_exactly(spark, snapshot, load, kind):
-    loaded = load(spark, snapshot)
+@of_query("load_raw_candles", "load_raw_articles")
+def test_loaded_envelopes_hold_their_documents_exactly(snapshot, query, result):
+    kind, shown = {
+        "load_raw_candles": (CANDLES, ("symbol", "close_time", "volume")),
+        "load_raw_articles": (ARTICLES, ("title", "categories", "created_at")),
+    }[query]
     documents = by_hand.unloaded_documents(snapshot, kind.documents, kind.raw, max)
-    shown = loaded.columns[3:]
     assert_same_rows(
-        loaded.drop("data"),
+        [without(row, "data") for row in result],
         ({"id": d["doc_id"], "process_at": NOW} | {n: d[n] for n in shown} for d in documents),
     )
-    contents = {row["id"]: read_envelope(row["data"]) for row in rows_of(loaded)}
+    contents = {row["id"]: read_envelope(row["data"]) for row in result}
     assert contents == {document["doc_id"]: content_of(document) for document in documents}
 
 
-def test_stream_load_raw(spark, snapshot):
-    loaded = rows_of(streams.stream_load_raw(spark, snapshot))
+@of_query("stream_load_raw")
+def test_stream_load_raw(snapshot, result):
     expected = {
         (kind.raw, document["doc_id"], document["seq_no"]): content_of(document)
         for kind in KINDS
         for document in by_hand.unloaded_documents(snapshot, kind.documents, kind.raw, min)
     }
-    assert len(loaded) == len(expected)
-    for row in loaded:
+    assert len(result) == len(expected)
+    for row in result:
         assert read_envelope(row["data"]) == expected[row["table_name"], row["id"], row["seq_no"]]
         assert row["process_at"] is not None
 
 
-def test_upsert_raw_articles(spark, snapshot):
+@of_query("upsert_raw_articles")
+def test_upsert_raw_articles(snapshot, result):
     before = {row["id"]: row for row in snapshot_rows(snapshot, "raw_articles")}
     with_id = (row for row in snapshot_rows(snapshot, "article_docs") if row["doc_id"])
     batch = {row["doc_id"]: row for row in by_hand.one_per(with_id, "doc_id", max, ["seq_no"])}
-    after = rows_of(queries.upsert_raw_articles(spark, snapshot))
 
-    assert sorted(row["id"] for row in after) == sorted(before | batch)
-    for row in after:
+    assert sorted(row["id"] for row in result) == sorted(before | batch)
+    for row in result:
         assert row["title"] == title_of(row["data"])
         if row["id"] in batch:
             assert row["outcome"] == ("updated" if row["id"] in before else "inserted")
@@ -161,13 +159,15 @@ def title_of(data):
     return title if isinstance(title, str) else None
 
 
-def test_staging_rejects(spark, snapshot):
-    rejects = queries.staging_rejects(spark, snapshot)
-    assert_same_rows(rejects.drop("reason"), sql_rows(snapshot, "envelope_faults"))
-    assert all(row["reason"] for row in rows_of(rejects))
+@of_query("staging_rejects")
+def test_staging_rejects(snapshot, result):
+    expected = sql_rows(snapshot, "envelope_faults")
+    assert_same_rows([without(row, "reason") for row in result], expected)
+    assert all(row["reason"] for row in result)
 
 
-def test_landing_to_marts_equals_a_refresh_of_raw_tables_loaded_by_hand(spark, snapshot, tmp_path):
+@of_query("landing_to_marts")
+def test_landing_to_marts_equals_a_refresh_of_raw_tables_loaded_by_hand(snapshot, result, tmp_path):
     collected = {
         CANDLES: sql_rows(snapshot, "new_candle_documents"),
         ARTICLES: by_hand.new_articles(snapshot, *POLL_ORDER),
@@ -182,4 +182,4 @@ def test_landing_to_marts_equals_a_refresh_of_raw_tables_loaded_by_hand(spark, s
             for d in documents
         ]
     expected = sql_rows(write_snapshot(tmp_path, **tables), "refresh_with_quarantine")
-    assert_same_rows(landing_to_marts(spark, snapshot), expected)
+    assert_same_rows(result, expected)

@@ -7,10 +7,11 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from tests.support.compare import assert_same_rows, rows_of, sql_rows, values_of
+from tests.support.by_hand import without
+from tests.support.compare import assert_same_rows, of_query, rows_of, sql_rows, values_of
 from tests.support.rows import article, frame, snapshot_rows, write_snapshot
 from tickwire.learning import queries
-from tickwire.learning.robust_fit import fit_robust_line
+from tickwire.learning.robust_fit import RobustLine, fit_robust_line
 from tickwire.learning.segments import segment_symbols
 from tickwire.schemas import DOUBLE, columns
 
@@ -18,7 +19,8 @@ LABELS = ("positive", "negative", "neutral")
 CUTOFF = datetime(2025, 5, 24)
 
 
-def test_each_article_is_scored_once_and_trained_on_only_if_labelled_early(spark, snapshot):
+@of_query("headline_sentiment_model")
+def test_each_article_is_scored_once_and_trained_on_only_if_labelled_early(snapshot, result):
     labels = {row["news_id"]: row["label"] for row in snapshot_rows(snapshot, "headline_labels")}
 
     def nulls_lose(row):
@@ -33,9 +35,8 @@ def test_each_article_is_scored_once_and_trained_on_only_if_labelled_early(spark
         }
         for news_id, row in latest.items()
     ]
-    scored = queries.headline_sentiment_model(spark, snapshot)
-    assert_same_rows(scored.drop("predicted_sentiment", "confidence"), expected)
-    assert all(r.predicted_sentiment in LABELS and 0 <= r.confidence <= 1 for r in scored.collect())
+    assert_same_rows([without(r, "predicted_sentiment", "confidence") for r in result], expected)
+    assert all(r["predicted_sentiment"] in LABELS and 0 <= r["confidence"] <= 1 for r in result)
 
 
 def test_the_headline_model_beats_the_keywords_on_labels_it_never_saw(spark, sample, tmp_path):
@@ -86,9 +87,10 @@ def assert_is_best_line(line, x, y):
     assert mean_huber_loss(x, y, line.slope, line.intercept) == pytest.approx(best, 1e-9, 1e-12)
 
 
-def test_the_robust_line_reaches_the_least_loss(spark, snapshot):
+@of_query("robust_sentiment_fit")
+def test_the_robust_line_reaches_the_least_loss(snapshot, result):
     mart = [row for row in sql_rows(snapshot, "news_impact") if row["price_change_pct"] is not None]
-    line = queries.robust_sentiment_fit(spark, snapshot).first()
+    (line,) = (RobustLine(**row) for row in result)
     assert line.point_count == len(mart)
     if mart:
         points = [(row["sentiment_score"], row["price_change_pct"]) for row in mart]
@@ -126,7 +128,8 @@ def assert_is_stable_grouping(rows):
             assert math.dist(point, centre) <= nearest + 0.01
 
 
-def test_segments_are_a_stable_grouping_of_standardised_features(spark, snapshot):
+@of_query("symbol_risk_segments")
+def test_segments_are_a_stable_grouping_of_standardised_features(snapshot, result):
     histories = {}
     for bar in sql_rows(snapshot, "daily_bars"):
         histories.setdefault(bar["symbol"], []).append(bar)
@@ -137,13 +140,12 @@ def test_segments_are_a_stable_grouping_of_standardised_features(spark, snapshot
         if len(changes) > 1:
             features[symbol] = np.log1p([float(statistics.stdev(changes)), turnover])
 
-    rows = rows_of(queries.symbol_risk_segments(spark, snapshot))
-    assert sorted(row["symbol"] for row in rows) == sorted(features)
+    assert sorted(row["symbol"] for row in result) == sorted(features)
     table = np.array(list(features.values()))
-    for row in rows:
+    for row in result:
         expected = (features[row["symbol"]] - table.mean(axis=0)) / table.std(axis=0)
         assert (row["volatility_z"], row["turnover_z"]) == pytest.approx(expected)
-    assert_is_stable_grouping(rows)
+    assert_is_stable_grouping(result)
 
 
 @pytest.mark.parametrize(

@@ -4,7 +4,7 @@ import math
 from collections import Counter, defaultdict
 from itertools import islice, permutations
 
-from tests.support.compare import rows_of, values_of
+from tests.support.compare import of_query, values_of
 from tests.support.rows import NOW, article, at, candle, envelope, frame, snapshot_rows
 from tickwire.quality import queries
 from tickwire.quality.anomalies import Profile, RowCounts, run_monitors
@@ -109,7 +109,8 @@ def test_freshness_limits_are_not_yet_stale(spark):
     assert values_of(graded, "age_hours", "status") == list(zip(ages, statuses, strict=True))
 
 
-def test_estimated_quantiles_are_within_a_thousandth_of_their_place(spark, snapshot):
+@of_query("approx_candle_quantiles")
+def test_estimated_quantiles_are_within_a_thousandth_of_their_place(snapshot, result):
     values = defaultdict(list)
     for row in snapshot_rows(snapshot, "candles"):
         if row["open_price"] and row["close_price"] is not None:
@@ -118,9 +119,8 @@ def test_estimated_quantiles_are_within_a_thousandth_of_their_place(spark, snaps
         if row["quote_asset_volume"] is not None:
             values[row["candle_interval"], "quote_volume"].append(float(row["quote_asset_volume"]))
 
-    estimates = rows_of(queries.approx_candle_quantiles(spark, snapshot))
-    assert len(estimates) == 5 * len(values)
-    for row in estimates:
+    assert len(result) == 5 * len(values)
+    for row in result:
         exact = sorted(values[row["candle_interval"], row["measure"]])
         count, share = len(exact), row["percent"] / 100
         low = exact[max(math.floor((share - 0.001) * count), 1) - 1]
@@ -129,7 +129,8 @@ def test_estimated_quantiles_are_within_a_thousandth_of_their_place(spark, snaps
         assert low - 1e-12 * abs(low) <= row["estimate"] <= high + 1e-12 * abs(high)
 
 
-def test_estimated_distinct_counts_are_within_five_percent(spark, snapshot):
+@of_query("approx_distinct_profile")
+def test_estimated_distinct_counts_are_within_five_percent(snapshot, result):
     values = defaultdict(list)
     for table, names in queries.KEY_COLUMNS.items():
         for row in snapshot_rows(snapshot, table):
@@ -137,9 +138,8 @@ def test_estimated_distinct_counts_are_within_five_percent(spark, snapshot):
                 for period in (f"{row['process_at']:%Y-%m}", "all"):
                     values[table, name, period] += [] if row[name] is None else [row[name]]
 
-    estimates = rows_of(queries.approx_distinct_profile(spark, snapshot))
-    assert len(estimates) == len(values)
-    for row in estimates:
+    assert len(result) == len(values)
+    for row in result:
         exact = values[row["table_name"], row["column_name"], row["period"]]
         assert row["value_count"] == len(exact)
         assert abs(row["distinct_estimate"] - len(set(exact))) <= 0.05 * len(set(exact))

@@ -1,32 +1,12 @@
 """Every query that has a statement in plain SQL returns exactly that statement's rows."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-import pytest
-
-from tests.support.compare import assert_same_rows, rows_of, sql_rows
+from tests.support.compare import assert_same_rows, of_query, sql_rows
 from tickwire import definitions
 from tickwire.registry import QUERIES
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, snapshot):
-    """The selected queries, run side by side because each alone would leave most cores idle."""
-    selected = {
-        item.callspec.params["name"]
-        for item in request.session.items
-        if item.module is request.module
-    }
-    with ThreadPoolExecutor(6) as pool:
-        return {
-            name: pool.submit(lambda query: rows_of(query(spark, snapshot)), QUERIES[name])
-            for name in reversed(QUERIES)
-            if name in selected
-        }
-
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if definitions.exists(name)])
-def test_query_matches_its_sql(results, snapshot, name):
-    actual, expected = results[name].result(), sql_rows(snapshot, name)
-    assert_same_rows(actual, expected)
-    assert [list(row) for row in actual[:1]] == [list(row) for row in expected[:1]]
+@of_query(*filter(definitions.exists, QUERIES))
+def test_query_matches_its_sql(snapshot, query, result):
+    expected = sql_rows(snapshot, query)
+    assert_same_rows(result, expected)
+    assert [list(row) for row in result[:1]] == [list(row) for row in expected[:1]]
