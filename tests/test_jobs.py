@@ -16,6 +16,7 @@ from tickwire.plans.load import load, upsert_documents
 from tickwire.plans.models import update_daily_bars, update_enriched_news
 from tickwire.plans.monitoring import monitor_layers
 from tickwire.plans.refresh import RefreshOptions, refresh
+from tickwire.plans.stage import stage
 from tickwire.sources.snapshot import EARLIER_RUN_TIME, adopt, read_table
 from tickwire.sources.warehouse import LAYER_OF, Warehouse
 
@@ -71,6 +72,17 @@ def test_a_load_takes_only_new_ids_and_writes_nothing_without_any(spark, warehou
     assert warehouse.table("raw_articles").version() == version
 
 
+def test_no_rejected_envelope_is_lost_when_staging_is_stopped(warehouse):
+    for loads in (1, 2):
+        envelopes = (envelope(candle_json(open=price), at(days=loads)) for price in (1, "n/a"))
+        add_raw(warehouse, "raw_candles", *envelopes)
+        with stopping_before_commit("rejected_raw_candles"), pytest.raises(OSError):
+            stage(warehouse, CANDLES, NOW)
+        stage(warehouse, CANDLES, NOW)
+        assert warehouse.read("rejected_raw_candles").count() == loads
+        assert warehouse.read("candles").count() == loads
+
+
 def test_a_clean_refresh_passes_and_records_all_its_checks(warehouse):
     add_raw(warehouse, "raw_candles", envelope(candle_json()), envelope(candle_json(open="n/a")))
     add_raw(warehouse, "raw_articles", envelope(article_json()))

@@ -43,7 +43,7 @@ class KeySet:
 
     The keys are measured first. If they are small enough they are broadcast, and the table is not
     shuffled at all. Otherwise the join is salted, so that a hot key burdens no single task. The
-    batch is read more than once and should be cached or stored. A null matches nothing.
+    keys are read more than once, so cache a batch that is costly to make. A null matches nothing.
     """
 
     def __init__(self, batch: DataFrame, key: Sequence[str]) -> None:

@@ -85,8 +85,9 @@ def trailing_day(
     """At each row, measure it and the rows of its series less than 24 hours before it.
 
     Times must be distinct within a series. The span is the start of the row's own day plus the end
-    of the day before, and both are running aggregates. That takes constant work per row, where a
-    sliding frame would aggregate the whole span again at every row.
+    of the day before. Both are running aggregates: one forwards to the row itself, one backwards to
+    the span's oldest row. That takes constant work per row, where a sliding frame would aggregate
+    the whole span again at every row.
     """
     day = epoch_day(F.col(time))
     # The last day of a stretch also leads the next one.

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from tickwire.ingest.documents import latest_documents, to_envelopes
 from tickwire.ingest.kinds import Kind
-from tickwire.sources.scratch import cached
 from tickwire.sources.table import Mark, Table
 from tickwire.sources.warehouse import Warehouse
 
@@ -26,9 +25,12 @@ def load(warehouse: Warehouse, kind: Kind, run_time: datetime) -> DataFrame:
 def load_documents(
     documents: DataFrame, target: Table, run_time: datetime, mark: Mark | None = None
 ) -> DataFrame:
-    """Add an envelope for each document id that is not loaded yet, and return these as stored."""
-    with cached(to_envelopes(latest_documents(documents), run_time)) as envelopes:
-        return target.append(target.unseen(envelopes, ["id"]), mark)
+    """Add an envelope for each document id that is not loaded yet, and return these as stored.
+
+    The documents may be a whole history, so they are not cached; the look-up reads only their ids.
+    """
+    envelopes = to_envelopes(latest_documents(documents), run_time)
+    return target.append(target.unseen(envelopes, ["id"]), mark)
 
 
 def upsert_documents(documents: DataFrame, target: Table, run_time: datetime) -> DataFrame:

@@ -75,8 +75,8 @@ def monitor_layers(
 ) -> list[Outcome]:
     """Run the monitors of some layers. Even a monitor that cannot run only reports an outcome.
 
-    A past load day gets no more rows. So unless ``full`` is set, a monitor of load days measures
-    only from the last day in its history on, and takes the days before from that history.
+    A refresh adds no rows to a past load day. So unless ``full`` is set, a monitor of load days
+    measures only from the last day in its history on, and takes the days before from that history.
     """
     monitors = {(m.table, m.column, m.name): m for m in MONITORS if LAYER_OF[m.table] in layers}
     if not monitors:

@@ -1,22 +1,24 @@
-"""Staging: from raw envelopes to the typed history. What cannot be typed is quarantined."""
+"""Staging: from raw envelopes to the typed history.
+
+What cannot be typed is quarantined. The quarantine is always written first, because writing the
+staged table moves its high-water mark past the rejected envelopes.
+"""
 
 from datetime import datetime
 
 from tickwire.ingest.kinds import Kind
 from tickwire.ingest.staging import accepted_rows, rejected_envelopes, unpack
 from tickwire.operators.frames import spread
-from tickwire.session import together
 from tickwire.sources.scratch import cached
 from tickwire.sources.warehouse import Warehouse
 
 
 def stage(warehouse: Warehouse, kind: Kind, run_time: datetime) -> None:
-    """Stage the envelopes that were loaded after the newest staged row.
-
-    The quarantine is written first, because writing the staged table moves its high-water mark
-    past the rejected envelopes.
-    """
+    """Stage the envelopes that were loaded after the newest staged row; at first, all of them."""
     target = warehouse.table(kind.name)
+    if not target.version().paths:
+        restage(warehouse, kind, run_time)
+        return
     # However many files the raw table has, an increment lies in only a few of them.
     envelopes = warehouse.table(kind.raw).newer_than(target).hint("rebalance")
     with cached(unpack(envelopes, target.schema, run_time)) as unpacked:
@@ -34,8 +36,5 @@ def restage(warehouse: Warehouse, kind: Kind, run_time: datetime) -> None:
     """
     target = warehouse.table(kind.name)
     unpacked = unpack(spread(warehouse.read(kind.raw)), target.schema, run_time)
-    together(
-        warehouse.spark,
-        lambda: warehouse.quarantine(kind.raw).replace(rejected_envelopes(unpacked, kind.raw)),
-        lambda: target.replace(accepted_rows(unpacked)),
-    )
+    warehouse.quarantine(kind.raw).replace(rejected_envelopes(unpacked, kind.raw))
+    target.replace(accepted_rows(unpacked))

@@ -114,7 +114,7 @@ class Table:
         return self._scan([path for path in self.version().paths if path not in known])
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Those of some cached rows whose key is not stored yet."""
+        """Those of the rows whose key is not stored yet. Their keys are read more than once."""
         if not self.version().paths:
             return rows
         keys = KeySet(rows, key)
