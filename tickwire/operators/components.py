@@ -1,12 +1,15 @@
 """Connected components by alternating large and small stars.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond", 2014. The number of passes
-grows with the logarithm of a component's size, not with the length of its chains.
+grows with the logarithm of a component's size, not with the length of its chains. A star's edges
+are dealt over the cluster, so one component may hold most of the nodes.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwire.operators.groups import with_group_figures
 from tickwire.sources.scratch import checkpointed
 
 
@@ -16,37 +19,51 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns, in either order.
     """
     ends = links.columns
-    edges = (
+    edges = checkpointed(
         links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
         .where(F.col("node") != F.col("other"))
         .distinct()
     )
     while not _are_stars(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
+        edges = checkpointed(_small_star(checkpointed(_large_star(edges))))
     centres = edges.select("other", "other").distinct()
     return edges.union(centres).toDF("node", "component")
 
 
+def merge_links(least: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """Components inside one task: the least place that chains of links connect each place with.
+
+    ``least`` is the answer so far, at first ``arange(places)``; ``links`` has two rows of places.
+    A task that sends on only this answer sends one edge a node however many links it found.
+    """
+    least = least.copy()
+    while not np.array_equal(*least[links]):
+        ends = least[links]
+        np.minimum.at(least, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(least, least[least]):
+            least = least[least]
+    return least
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("other", "node"))
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
+def _with_least_neighbour(edges: DataFrame) -> DataFrame:
+    least = F.least("node", F.min("other")).alias("least")
+    return with_group_figures(edges, ["node"], "other", least)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least of its neighbourhood."""
-    upward = edges.select("other", "node").toDF("node", "greater")
-    relinked = upward.join(_least_neighbours(_both_ways(edges)), "node")
-    return relinked.select("greater", "least").toDF("node", "other").distinct()
+    upward = _with_least_neighbour(_both_ways(edges)).where(F.col("other") > F.col("node"))
+    return upward.select("other", "least").toDF("node", "other")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    relinked = edges.join(_least_neighbours(edges), "node")
-    return relinked.select(moved, "least").toDF("node", "other").distinct()
+    return _with_least_neighbour(edges).select(moved, "least").toDF("node", "other").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -6,20 +6,16 @@ threshold; the pairs themselves never become rows and are never shuffled.
 """
 
 import math
-import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tickwire.operators.components import connected_components
+from tickwire.operators.components import connected_components, merge_links
 from tickwire.sources.scratch import checkpointed
-
-# Tasks receive this module's code with their closure, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tickwire.sources.shipping import ship_library
 
 SERIES_PER_BLOCK = 1024
 
@@ -62,7 +58,7 @@ def correlated_groups(
         tile = _correlate_tile(blocks, vectors, min_common)
         links = tile.members_at(tile.r > threshold)
         linked, link_count = np.unique(links, return_counts=True)
-        least = _least_connected(len(tile.names), links)[linked]
+        least = merge_links(np.arange(len(tile.names)), links)[linked]
         return pd.DataFrame(
             {"series": tile.names[linked], "local": tile.names[least], "link_count": link_count}
         )
@@ -82,6 +78,7 @@ def correlated_groups(
 
 def _tiles(observations: DataFrame, min_common: int, block_size: int) -> GroupedData:
     """Hash the series into blocks, and group each pair of blocks into a tile."""
+    ship_library(observations.sparkSession)
     vectors = checkpointed(
         observations.groupBy("series")
         .agg(F.collect_list(F.struct("step", "value")).alias("points"))
@@ -165,14 +162,3 @@ def _two_pass(series: np.ndarray, others: np.ndarray) -> np.ndarray:
     x, y = np.nan_to_num(pairs - np.nanmean(pairs, axis=2, keepdims=True))
     with np.errstate(invalid="ignore"):
         return (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
-
-
-def _least_connected(count: int, links: np.ndarray) -> np.ndarray:
-    """For each of ``count`` places, the least place that a chain of links connects it with."""
-    least = np.arange(count)
-    while not np.array_equal(*least[links]):
-        ends = least[links]
-        np.minimum.at(least, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(least, least[least]):
-            least = least[least]
-    return least

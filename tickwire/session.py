@@ -38,6 +38,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session deals a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
     """Turn a setting on for a short block, and leave the session as it was afterwards."""

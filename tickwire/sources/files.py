@@ -31,11 +31,16 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small text file that appears whole or not at all. It must not exist yet."""
+    create_bytes(spark, location, text.encode())
+
+
+def create_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. It must not exist yet."""
     file_system, path = _resolve(spark, location)
     draft = path.suffix(f".{uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(path) or not file_system.rename(draft, path):
@@ -43,6 +48,12 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(location)
 
 
+def create_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and those above it, unless they exist."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 class NewFolder:
     """A folder under a name that nobody else has, which its maker may therefore discard."""
 
