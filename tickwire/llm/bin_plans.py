@@ -14,7 +14,7 @@ import numpy as np
 
 
 class Bins(NamedTuple):
-    """``count`` equal bins, each holding so many items of each length: ``((length, items), …)``."""
+    """``count`` equal bins. Their ``content`` pairs each length with its number of items."""
 
     content: tuple[tuple[int, int], ...]
     count: int

@@ -81,7 +81,8 @@ def near_duplicate_vectors(
     nodes = checkpointed(
         copies.summary(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"), *alike)
     )
-    found, recall = _audited_links(nodes.select("node", "space", "vector", "copies"), threshold, settings)
+    searched = nodes.select("node", "space", "vector", "copies")
+    found, recall = _audited_links(searched, threshold, settings)
 
     counted = nodes.drop("space", "vector").join(_link_counts(found), "node", "left")
     linked = copies.attach(with_component_ids(counted, found.select("node", "least")))
@@ -241,7 +242,8 @@ def _exact_link_counts(nodes: DataFrame, threshold: float, sample_size: int) ->
         for batch in batches:
             for start in range(0, len(batch), _VECTORS_AT_ONCE):
                 block = batch.slice(start, _VECTORS_AT_ONCE)
-                is_linked = vectors @ _unit_vectors(block["vector"], vectors.shape[1]).T >= threshold
+                others = _unit_vectors(block["vector"], vectors.shape[1])
+                is_linked = vectors @ others.T >= threshold
                 is_linked &= (spaces == place(block, "space")) & (itself != place(block, "node"))
                 rows, columns = np.nonzero(is_linked)
                 np.add.at(counts, rows, block["copies"].to_numpy()[columns])
@@ -257,7 +259,7 @@ def _link_counts(found: DataFrame) -> DataFrame:
 
 
 def _recall(found: DataFrame, expected: DataFrame) -> float:
-    """The lesser of the share of all links found and its mean by node, where large groups weigh less."""
+    """The share of links found, overall or else by node, so that crowds cannot hide lost pairs."""
     links = F.least(F.zeroifnull("links"), "expected")
     shares = F.sum(links) / F.sum("expected"), F.avg(links / F.col("expected"))
     audited = expected.join(_link_counts(found), "node", "left")

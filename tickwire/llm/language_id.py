@@ -2,13 +2,12 @@
 
 Both steps are tournaments of linear support vector machines, one for each pair of rivals. A machine
 between two close languages sees only those two, so all its weight goes to what tells them apart.
-Each machine is trained in a task of its own, on hashed n-grams of one to three bytes.
+Each machine is trained in a task of its own, on hashed n-grams of one to three letters.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -47,12 +46,15 @@ FAMILIES = {
 
 _FEATURE_BITS = 13
 _LONGEST_GRAM = 3
-_BATCH_BYTES = 1 << 18
+_BATCH_BYTES = 1 << 17
 _PASSAGE_CHARACTERS = 60
 _MISTAKE_COST = 10.0
 _MAX_EPOCHS = 50
 _LOGIT_PER_MARGIN = 4.0
 
+# Knuth's constant for multiplicative hashing.
+_SCATTER = np.uint32(2654435761)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -183,29 +185,21 @@ def _tournament(margins: np.ndarray, rivals: int) -> tuple[np.ndarray, np.ndarra
 
 def _features(texts: Texts) -> np.ndarray:
     """The root of each hashed n-gram's share of a text; all 0 for a text without letters."""
-    is_letter = texts.classes(_is_letter)
-    letters = np.frombuffer(texts.data.tobytes().lower(), np.uint8) * is_letter
+    points, offsets = texts.code_points()
+    present = np.flatnonzero(np.bincount(points))
+    folded = np.zeros(points.max(initial=0) + 1, np.uint32)
+    folded[present] = [ord(c.lower()[0]) * c.isalpha() for c in map(chr, present.tolist())]
     # Blanks around each text keep its n-grams from reaching into its neighbours.
     gap = _LONGEST_GRAM - 1
-    letters = np.insert(letters, np.repeat(texts.offsets, gap), 0)
-    first_cell = np.repeat(np.arange(len(texts)) << _FEATURE_BITS, np.diff(texts.offsets) + gap)
+    letters = np.insert(folded.take(points), np.repeat(offsets, gap), 0)
+    first_cell = np.repeat(np.arange(len(texts)) << _FEATURE_BITS, np.diff(offsets) + gap)
     grams = np.zeros(len(first_cell), np.uint32)
     cells = np.empty((_LONGEST_GRAM, len(grams)), np.int64)
-    for back, multiplier in enumerate(_multipliers()):
-        grams = grams << 8 | letters[gap - back : len(letters) - back]
-        np.add(first_cell, grams * multiplier >> 32 - _FEATURE_BITS, out=cells[back])
+    for back in range(_LONGEST_GRAM):
+        grams = (grams + letters[gap - back : len(letters) - back]) * _SCATTER
+        np.add(first_cell, grams >> (32 - _FEATURE_BITS), out=cells[back])
     counts = np.bincount(cells.ravel(), minlength=len(texts) << _FEATURE_BITS)
     counts = counts.astype(np.float32).reshape(len(texts), -1)
     # N-grams of nothing but blanks all hash to the first cell.
     counts[:, 0] = 0
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
-
-
-@cache
-def _multipliers() -> np.ndarray:
-    """An odd number for each n-gram length: the powers of Knuth's multiplicative hash constant."""
-    return np.uint32(2654435761) ** np.arange(1, _LONGEST_GRAM + 1, dtype=np.uint32)
-
-
-def _is_letter(character: str) -> bool:
-    return character.isalpha()

@@ -39,6 +39,7 @@ BACKOFF = 0.4
 BLOCK_BYTES = 6 << 20
 WORDS_PER_BUCKET = 1 << 20
 
+_WORDS = "offsets binary, vocabulary binary, codes binary, words bigint"
 _NGRAMS = "bucket bigint, block bigint, keys binary, counts binary"
 _COUNTS = "bucket bigint, keys binary, counts binary"
 _JOINED = "block bigint, bucket bigint, counts binary"
@@ -121,7 +122,7 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
 
     ship_library(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_ids array<{id_type}>, offsets binary, vocabulary binary, codes binary, words long"
+    schema = f"doc_ids array<{id_type}>, {_WORDS}"
     encoded = docs.select("doc_id", whole_text("text").alias("text")).mapInArrow(encode, schema)
     return checkpointed(encoded.withColumn("block", F.monotonically_increasing_id()))
 
@@ -239,7 +240,7 @@ class _Block(NamedTuple):
     def word_scores(
         self, counts: Iterable[np.ndarray], words: int, backoff: float, leave_out: bool
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's log score and whether it is unknown, from the joined counts of each length."""
+        """Each word's log score and whether it is unknown, given the counts of each length."""
         document = arrays.owners(self.offsets)
         context = words - np.diff(self.offsets)[document] * leave_out
         scores, is_unknown = 1 / np.maximum(context, 1), np.ones(len(document), bool)

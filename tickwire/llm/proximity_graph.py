@@ -47,7 +47,7 @@ def robust_prune(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray)
     """Each node's neighbours, taken nearest first from its candidates.
 
     A candidate is passed over if a neighbour already taken is ``ALPHA`` times nearer to it than the
-    node is, since a search gets there through that neighbour. The edges thus point in all directions.
+    node is, since a search gets there through that neighbour. Edges thus point in all directions.
     """
     rows, points = np.arange(len(nodes)), vectors[candidates]
     distances = 1 - np.einsum("ncd,nd->nc", points, vectors[nodes])
@@ -115,7 +115,8 @@ class RangeSearch:
         found[nearest[cosines >= min_cosine], np.nonzero(cosines >= min_cosine)[0]] = True
         seen = np.packbits(found, axis=1)
         while True:
-            reached = np.bitwise_or.reduceat(np.packbits(found, axis=1)[self._adjacent], self._starts)
+            adjacent = np.packbits(found, axis=1)[self._adjacent]
+            reached = np.bitwise_or.reduceat(adjacent, self._starts)
             nodes, asking = np.nonzero(np.unpackbits(reached & ~seen, axis=1).view(bool))
             if not len(nodes):
                 return found.T
@@ -126,13 +127,14 @@ class RangeSearch:
 def pair_cosines(
     left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray
 ) -> np.ndarray:
-    """The cosine of ``left[rows[i]]`` and ``right[columns[i]]``, in the precision of the vectors."""
+    """The cosine of ``left[rows[i]]`` and ``right[columns[i]]``, in the vectors' precision."""
     if len(rows) >= _DENSE * len(left) * len(right):
         return (left @ right.T)[rows, columns]
     cosines = np.empty(len(rows), left.dtype)
     for start in range(0, len(rows), _PAIRS_AT_ONCE):
         some = slice(start, start + _PAIRS_AT_ONCE)
-        cosines[some] = np.einsum("nd,nd->n", left.take(rows[some], 0), right.take(columns[some], 0))
+        pairs = left.take(rows[some], axis=0), right.take(columns[some], axis=0)
+        cosines[some] = np.einsum("nd,nd->n", *pairs)
     return cosines
 
 

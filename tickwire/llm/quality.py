@@ -58,9 +58,9 @@ def fit_quality(
 ) -> RuleEnsemble:
     """Learn from documents whose ``doc_id`` has a ``label`` of 1 (good) or 0 in ``labels``.
 
-    At most ``max_examples`` are drawn, and only their statistics are gathered for the fit. A greater
-    ``lasso`` leaves fewer rules. Rows with a null id or label are ignored, and copies of a text
-    count once. With no labels every score is 0.5.
+    At most ``max_examples`` are drawn, and only their statistics are gathered for the fit. A
+    greater ``lasso`` leaves fewer rules. Rows with a null id or label are ignored, and copies of a
+    text count once. With no labels every score is 0.5.
     """
     examples = labelled_texts(docs, bounded_sample(binary_labels(labels), "doc_id", max_examples))
     measured = examples.select("label", text_statistics("text").alias("statistics"))

@@ -40,7 +40,7 @@ def packed_sequences(
 def token_round_trip(
     spark: SparkSession, snapshot: str, tokenizer_path: str | None = None
 ) -> DataFrame:
-    """Each document's number of tokens, and digests of their ids and of the text that they spell."""
+    """Each document's number of tokens, and digests of their ids and of the text they spell."""
     tokenizer = bpe.Tokenizer.from_file(tokenizer_path)
     docs = Corpus(spark, snapshot).read("documents")
     return docs.select("doc_id", bpe.encode("text", tokenizer).alias("ids")).select(
@@ -97,5 +97,5 @@ def near_duplicate_documents(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def _classified(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -40,12 +40,17 @@ class Texts:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def code_points(self) -> tuple[np.ndarray, np.ndarray]:
+        """The characters of all texts as numbers, and each text's offsets among them."""
+        continuations = self.count(self.data & 0xC0 == 0x80)
+        return _decoded(self.data), self.offsets - offsets_of(continuations)
+
     def classes(self, classify: Callable[[str], int]) -> np.ndarray:
         """For each byte, the class of its character. Each distinct character is asked once."""
         table = bytes(classify(chr(code)) for code in range(128)).ljust(256, b"\0")
         classes = np.frombuffer(bytearray(self.data).translate(table), np.uint8)
         wide = np.flatnonzero(self.data >= 128)
-        points = np.frombuffer(self.data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
+        points = _decoded(self.data[wide])
         distinct = np.unique(points)
         known = np.zeros(int(points.max(initial=0)) + 1, np.uint8)
         known[distinct] = [classify(chr(point)) for point in distinct.tolist()]
@@ -104,11 +109,15 @@ def per_text(
 
 
 def evaluated_once(compute: Callable[..., pa.Array], result: str) -> Callable[..., Column]:
-    """An Arrow function that the optimizer does not copy into each filter or column that uses it."""
+    """An Arrow function that the optimizer does not copy into each expression that uses it."""
     ship_library(SparkSession.active())
     return F.arrow_udf(compute, result).asNondeterministic()
 
 
+def _decoded(data: np.ndarray) -> np.ndarray:
+    return np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+
+
 @cache
 def _is_in_word(character: str) -> bool:
     return unicodedata.category(character)[0] in "LMN"

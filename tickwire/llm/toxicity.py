@@ -42,9 +42,9 @@ IDENTITY_TERMS = tuple(
     """.split()
 )
 
-_STEM_LETTERS = 5
+_STEM_LENGTHS = (3, 5)
 _SWAPS_PER_MENTION = 4
-_LASSO, _RIDGE = 1.0, 0.1
+_LASSO, _RIDGE = 0.5, 0.1
 
 # The G statistic that chance exceeds for one term in a thousand.
 _MIN_EVIDENCE = 10.83
@@ -80,9 +80,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from documents whose ``doc_id`` has a ``label`` of 1 (toxic) or 0 in ``labels``.
 
-    At most ``max_examples_per_label`` of each are drawn. Spark finds the ``max_terms`` terms that
-    most clearly go with toxicity, and only their numbers are gathered for the fit. Rows with a null
-    id or label are ignored, and copies of a text count once. With no labels every score is 0.5.
+    At most ``max_examples_per_label`` of each are drawn, and both labels weigh the same in all.
+    Spark finds the ``max_terms`` terms that most clearly go with toxicity, and only their numbers
+    are gathered for the fit. Rows with a null id or label are ignored, and copies of a text count
+    once. With no labels every score is 0.5.
     """
     toxic, clean = (
         bounded_sample(binary_labels(labels).where(rule), "doc_id", max_examples_per_label)
@@ -94,8 +95,7 @@ def fit_toxicity(
 
     table = examples.select("label", _term_numbers("text", terms).alias("terms")).toArrow()
     is_toxic = table["label"].to_numpy()
-    # Halfway to equal classes: toxic texts are rare, but a missed one costs more than a false alarm.
-    rarity = np.sqrt(max(len(is_toxic) - is_toxic.sum(), 1) / max(is_toxic.sum(), 1))
+    rarity = max(len(is_toxic) - is_toxic.sum(), 1) / max(is_toxic.sum(), 1)
     weights, intercept = fit_logistic(
         _holders(table["terms"], len(terms)),
         is_toxic,
@@ -205,17 +205,20 @@ def _known_terms(texts: Texts, known: pa.Array) -> tuple[np.ndarray, np.ndarray]
 
 
 def _words_and_stems(words: Words) -> pa.Array:
-    """The distinct words followed by their stems, which are null for short words."""
-    is_long = pc.greater(pc.utf8_length(words.distinct), _STEM_LETTERS)
-    stems = pc.utf8_replace_slice(words.distinct, _STEM_LETTERS, 2**31 - 1, "-")
-    return pa.concat_arrays([words.distinct, pc.if_else(is_long, stems, None)])
+    """The distinct words, followed by their stems of each length; null for too short a word."""
+    lengths = pc.utf8_length(words.distinct)
+    terms = [words.distinct]
+    for length in _STEM_LENGTHS:
+        stems = pc.utf8_replace_slice(words.distinct, length, 2**31 - 1, "-")
+        terms.append(pc.if_else(pc.greater(lengths, length), stems, None))
+    return pa.concat_arrays(terms)
 
 
 def _held_terms(words: Words, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct term numbers and their offsets, given those of the words and stems."""
     text = arrays.owners(words.offsets)
     held = []
-    for of_distinct in numbers.fill_null(-1).to_numpy().reshape(2, len(words.distinct)):
+    for of_distinct in np.split(numbers.fill_null(-1).to_numpy(), 1 + len(_STEM_LENGTHS)):
         number = of_distinct[words.codes]
         places = np.flatnonzero(number >= 0)
         held.append(text[places] << 32 | number[places])
