@@ -40,8 +40,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the pieces of every row a place in a training sequence. Null counts as empty."""
-    return pack_documents(docs, Tokenizer.from_file(), with_ids=False)
+    """Give the token ids of every row their places in training sequences. Null counts as empty."""
+    return pack_documents(docs, Tokenizer.from_file())
 
 
 STAGES = [
