@@ -28,7 +28,12 @@ def test_decimals_keep_every_digit_and_round_half_away_from_zero(spark):
         "-0.000000005": Decimal("-0.00000001"),
         "0.0000000049999999999999999999999999999999999": 0,
         "999999999999.999999995": None,
-        "1e-999999999": None,
+        "1e00002": 100,
+        "1e-999999999": 0,
+        "0e999999999": 0,
+        "1e999999999": None,
+        "99999999999999999e-1": None,
+        "e-999999999": None,
         "1,5": None,
         "1.2.3": None,
         "NaN": None,
@@ -38,8 +43,8 @@ def test_decimals_keep_every_digit_and_round_half_away_from_zero(spark):
 
 
 def test_whole_numbers_in_any_spelling(spark):
-    cases = {"12": 12, "12.0": 12, "1.2e1": 12, "-0": 0}
-    cases |= dict.fromkeys(["12.5", "2147483648", "x"])
+    cases = {"12": 12, "12.0": 12, "1.2e1": 12, "-0": 0, "1e00002": 100, "0.0e-99999": 0}
+    cases |= dict.fromkeys(["12.5", "2147483648", "x", "1e-25", "12.00000000000000000001", "0.6"])
     assert_maps(spark, lambda value: numbers.parse_whole(value, INT), cases)
 
 
@@ -67,6 +72,10 @@ def test_iso_times_drop_their_offset(spark):
         "2025-03-09 02:30:00.123456+03:00": datetime(2025, 3, 9, 2, 30, 0, 123456),
         "2025-03-09T02:30Z": datetime(2025, 3, 9, 2, 30),
         "2025-03-09": datetime(2025, 3, 9),
+        "2025-06-30T10:00:00,5": datetime(2025, 6, 30, 10, 0, 0, 500_000),
+        "20250630T100000": datetime(2025, 6, 30, 10),
+        "20250630T100000.25-0530": datetime(2025, 6, 30, 10, 0, 0, 250_000),
+        "2025-06-30T10:00:00+99:99": None,
         "2025-02-30T00:00:00": None,
         "0000-01-01T00:00:00": None,
         "2025": None,
@@ -80,6 +89,9 @@ def test_feed_times_are_converted_to_utc(spark):
         "Mon, 06 Jan 2025 01:00:00 +0300": datetime(2025, 1, 5, 22),
         "9 mar 2025 02:30 GMT": datetime(2025, 3, 9, 2, 30),
         "Wed, 31 Dec 2025 23:00:00 -0530": datetime(2026, 1, 1, 4, 30),
+        "Mon, 06 Jan 2025 01:00:00 +0000 (UTC)": datetime(2025, 1, 6, 1),
+        "06 Jan 25 01:00 GMT": datetime(2025, 1, 6, 1),
+        "06 Jan 50 01:00 GMT": datetime(1950, 1, 6, 1),
         "2025-06-30T18:42:08Z": datetime(2025, 6, 30, 18, 42, 8),
         "2025-06-30T01:00:00+02:00": datetime(2025, 6, 29, 23),
         "2025-06-30T01:00:00": None,
@@ -204,3 +216,27 @@ def test_sanitizing_leaves_nothing_that_can_run(spark):
         None: None,
     }
     assert_maps(spark, html.sanitize, cases)
+
+
+def test_a_text_cannot_pass_for_json_by_closing_its_wrapper(spark):
+    def opening_price(value):
+        return json_values.parse_strictly(value, columns(open=TEXT))["open"]
+
+    assert_maps(spark, opening_price, {'{"open":1}': "1", '{"open":1},null],"x":[1': None})
+
+
+def test_top_level_fields_tell_types_apart_and_keep_the_last_of_a_key(spark):
+    cases = {
+        r'{"a": "1", "b": 1, "a": "s\"{", "": ""}': ["b number 1", 'a string s"{', " string "],
+        '{"a": {"x": 1, "x": 2}, "b": [], "c": false, "d": null}': [
+            *("a object", "b array", "c boolean false", "d null")
+        ],
+        "{}": [],
+    }
+    cases |= dict.fromkeys(["[]", '[{"a": 1}]', '"{}"', "null", '{"a": 1} 2', '{"a": "', "{a: 1}"])
+
+    def described(field):
+        scalar = F.when(~field["json_type"].isin("object", "array"), field["value"])
+        return F.concat_ws(" ", field["name"], field["json_type"], scalar)
+
+    assert_maps(spark, lambda raw: F.transform(json_values.top_level_fields(raw), described), cases)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, VariantType
 
 from tickwire.functions.evaluation import let
 from tickwire.schemas import TEXT, columns
@@ -13,6 +13,10 @@ _NEXT_NUMBER = (
     r'\G((?:"(?:[^"\\]+|\\.)*+"|[^"\d-]+)*+)'
     r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,\]}])"
 )
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+
+# A value's type by its first character, once every string has been made to begin with "s".
+_TYPES = {"s": "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean"}
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -29,9 +33,15 @@ def parse_strictly(text: Column, data_type: DataType) -> Column:
     """Parse a JSON text; null unless all of it is one well-formed value of the given shape.
 
     ``from_json`` keeps what it has read before an error and ignores whatever follows the first
-    value. Placing the text before a sentinel inside an object brings both to light.
+    value. Placing the text before a sentinel inside an object brings both to light. A text that
+    brings a sentinel of its own is caught by counting its values.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+
+    def wrap(value: Column) -> Column:
+        is_one_value = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+        return F.when(is_one_value, F.concat(F.lit('{"items":['), value, F.lit(",null]}")))
+
+    wrapped = let(text, wrap)
     return let(
         F.from_json(wrapped, columns(items=ArrayType(data_type), malformed=TEXT), _STRICT),
         lambda parsed: F.when(
@@ -53,3 +63,32 @@ def top_level_text(text: Column, key: str) -> Column:
         parse_strictly(text, columns(**{key: VariantType()}))[key],
         lambda value: F.when(F.schema_of_variant(value) == "STRING", value.cast("string")),
     )
+
+
+def top_level_fields(text: Column) -> Column:
+    """The ``name``, ``json_type`` and ``value`` as text of each key; null if it is no JSON object.
+
+    Of a repeated key the last value counts.
+    """
+
+    def described(entry: Column) -> Column:
+        value = entry["value"]
+        json_type = F.when(value.isNull(), "null")
+        for first, name in _TYPES.items():
+            json_type = json_type.when(value.startswith(first), name)
+        return F.struct(
+            F.substr(entry["key"], F.lit(2)).alias("name"),
+            json_type.otherwise("number").alias("json_type"),
+            F.substr(value, value.startswith("s").cast("int") + 1).alias("value"),
+        )
+
+    def last_of_each_name(fields: Column) -> Column:
+        def is_last(field: Column, place: Column) -> Column:
+            later = F.slice(fields["name"], place + 2, F.array_size(fields))
+            return ~F.array_contains(later, field["name"])
+
+        has_repeats = F.array_size(F.array_distinct(fields["name"])) < F.array_size(fields)
+        return F.when(has_repeats, F.filter(fields, is_last)).otherwise(fields)
+
+    tagged = parse_strictly(F.regexp_replace(text, _STRING, '"s$1'), MapType(TEXT, TEXT))
+    return let(F.transform(F.map_entries(tagged), described), last_of_each_name)

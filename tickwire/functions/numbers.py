@@ -6,19 +6,27 @@ from pyspark.sql.types import DataType, DecimalType
 
 from tickwire.schemas import AMOUNT, LONG
 
-# The exponent is bounded because casting "1e-999999999" would build a billion-digit number.
-_NUMBER = r"^\s*+[+-]?+[\d.]++(?:[eE][+-]?+\d{1,4}+)?+\s*+\z"
+# An exponent of 10,000 or more is never cast, since "1e-999999999" would build a billion-digit
+# number. Such a number is too large for any column, or else it is zero or rounds to that.
+_NUMBER = r"^\s*+[+-]?+[\d.]++(?:[eE][+-]?+0*\d{1,4})?+\s*+\z"
+_VANISHING = (
+    r"^\s*+[+-]?+(?=\.?\d)(?:\d*+\.?+\d*+[eE]-0*+\d{5,}+|0*+\.?+0*+[eE]\+?+\d++)\s*+\z"
+)
 
 
 def parse_decimal(text: Column, data_type: DecimalType = AMOUNT) -> Column:
     """Read a number, rounding half away from zero; null if it is no number or does not fit."""
-    return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
+    return F.coalesce(
+        F.when(text.rlike(_NUMBER), text.try_cast(data_type)),
+        F.when(text.rlike(_VANISHING), F.lit(0).cast(data_type)),
+    )
 
 
 def parse_whole(text: Column, data_type: DataType = LONG) -> Column:
     """Read a whole number in any spelling, such as ``12``, ``12.0`` or ``1.2e1``; else null."""
-    value = parse_decimal(text, DecimalType(38, 19))
-    return F.coalesce(text.try_cast(data_type), F.when(value % 1 == 0, value.try_cast(data_type)))
+    rounded = parse_decimal(text, DecimalType(38, 0))
+    lost_nothing = _significant_digits(text) == _significant_digits(rounded.cast("string"))
+    return F.coalesce(text.try_cast(data_type), F.when(lost_nothing, rounded.try_cast(data_type)))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -41,3 +49,7 @@ def rounded_percent(part: Column, whole: Column) -> Column:
     scaled = part * 100_000
     thousandths = F.try_divide(scaled - F.try_mod(scaled, whole), whole)
     return F.round(thousandths / 1000, 2)
+
+
+def _significant_digits(number: Column) -> Column:
+    return F.btrim(F.replace(F.regexp_extract(number, r"[\d.]++", 0), F.lit(".")), F.lit("0"))

@@ -16,15 +16,19 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 _MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 _ISO_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_ISO_CLOCK = r"\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?"
-_ISO_OFFSET = r"Z|[+-]\d{2}(?::?\d{2})?"
+_ISO_CLOCK = r"\d{2}:\d{2}(?::\d{2}(?:[.,]\d+)?)?"
+_ISO_OFFSET = r"Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?"
 _ISO_TIME = rf"^({_ISO_DATE}(?:[T ]{_ISO_CLOCK})?)(?:{_ISO_OFFSET})?\z"
 _ISO_TIME_WITH_OFFSET = rf"^({_ISO_DATE}[T ]{_ISO_CLOCK})({_ISO_OFFSET})\z"
 
-# Groups: day, month name, year, clock time and, unless it is GMT, the offset.
+# The basic format, which has no hyphens or colons, and the places where they belong.
+_BASIC_ISO_TIME = rf"^((?!0000)\d{{8}}[T ]\d{{6}}(?:[.,]\d+)?)(?:{_ISO_OFFSET})?\z"
+_SEPARATORS = {5: "-", 8: "-", 14: ":", 17: ":"}
+
+# Groups: day, month name, year, clock time and, unless it is GMT, the offset. A comment may follow.
 _RFC_2822_TIME = (
-    r"(?i)^(?:[a-z]{3},?\s*)?(\d{1,2})\s+([a-z]{3})\s+(\d{4})"
-    r"\s+(\d{2}:\d{2}(?::\d{2})?)\s+(?:GMT|([+-]\d{4}))\z"
+    r"(?i)^(?:[a-z]{3},?\s*)?(\d{1,2})\s+([a-z]{3})\s+(\d{4}|\d{2})"
+    r"\s+(\d{2}:\d{2}(?::\d{2})?)\s+(?:GMT|([+-]\d{4}))(?:\s*\(.*\))?\z"
 )
 
 
@@ -72,7 +76,10 @@ def day_of_week(time: Column) -> Column:
 
 def parse_iso_time(text: Column) -> Column:
     """Read ISO 8601 with ``T`` or a space, dropping any offset unapplied; null if unreadable."""
-    return F.regexp_extract(text, _ISO_TIME, 1).try_cast(TIME)
+    basic = F.regexp_extract(text, _BASIC_ISO_TIME, 1)
+    for place, separator in _SEPARATORS.items():
+        basic = F.overlay(basic, F.lit(separator), place, 0)
+    return F.coalesce(_local_time(F.regexp_extract(text, _ISO_TIME, 1)), _local_time(basic))
 
 
 def parse_feed_time(text: Column) -> Column:
@@ -80,6 +87,7 @@ def parse_feed_time(text: Column) -> Column:
     day, month, year, clock, offset = (
         F.regexp_extract(text, _RFC_2822_TIME, group) for group in range(1, 6)
     )
+    year = F.lpad(year, 4, F.when(year < "50", "20").otherwise("19"))
     month_number = F.month(F.try_to_date(month, "MMM"))
     mail_time = F.concat_ws(" ", F.concat_ws("-", year, month_number, day), clock)
     iso_time, iso_offset = (
@@ -95,4 +103,8 @@ def _to_utc(local_time: Column, offset: Column) -> Column:
     """Apply an offset such as ``+0530``, ``-05:00`` or ``Z``; an empty one means UTC."""
     local_epoch = F.concat(F.lit(EPOCH.isoformat()), F.when(offset == "", "Z").otherwise(offset))
     shift = F.unix_micros(local_epoch.try_cast("timestamp_ltz"))
-    return F.timestamp_add("MICROSECOND", shift, local_time.try_cast(TIME))
+    return F.timestamp_add("MICROSECOND", shift, _local_time(local_time))
+
+
+def _local_time(text: Column) -> Column:
+    return F.replace(text, F.lit(","), F.lit(".")).try_cast(TIME)

@@ -30,3 +30,10 @@ def parse_document(text: Column, root: str, content: StructType) -> Column:
             F.get(parsed[root], 0),
         ),
     )
+
+
+def is_malformed(text: Column) -> Column:
+    """True if an XML parser cannot read the text to the end of its root element."""
+    options = {"columnNameOfCorruptRecord": "_malformed"}
+    schema = columns(title=ArrayType(TEXT), _malformed=TEXT)
+    return F.from_xml(F.ltrim(text, F.lit("\ufeff")), schema, options)["_malformed"].isNotNull()
