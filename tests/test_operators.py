@@ -204,3 +204,18 @@ def test_correlated_groups_follow_chains_across_tiles(spark, series, block_size)
     ]
     assert len({row["group"] for row in expected}) > 1
     assert_same_rows(correlated_groups(observations(spark, series), 30, 0.8, block_size), expected)
+
+
+def test_series_of_different_eras_share_no_tile(spark):
+    def found(shift):
+        values = (
+            {"series": f"{era}{twin}", "step": shift * era + step, "value": step**2 % (era + 7)}
+            for era in range(6)
+            for twin in "ab"
+            for step in range(40)
+        )
+        pairs = correlated_pairs(frame(spark, OBSERVATIONS, values), 30, 0.99, block_size=2)
+        return values_of(pairs, "first", "second"), pairs.rdd.getNumPartitions()
+
+    twins = [(f"{era}a", f"{era}b") for era in range(6)]
+    assert [found(0), found(10), found(11)] == [(twins, 21), (twins, 11), (twins, 6)]

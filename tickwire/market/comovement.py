@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tickwire.market.trends import change_in_hundredths
 from tickwire.operators.correlation import correlated_groups, correlated_pairs
 from tickwire.operators.frames import where_present
+from tickwire.operators.groups import with_group_figures
+from tickwire.sources.scratch import checkpointed
 
 MIN_COMMON_DAYS = 30
 PAIR_THRESHOLD = 0.5
@@ -25,8 +27,9 @@ def comoving_symbol_groups(
 ) -> DataFrame:
     """Put every symbol in a group with those that chains of close correlations connect it to."""
     linked = correlated_groups(_daily_moves(bars), min_common_days, threshold)
-    sizes = linked.groupBy("group").agg(F.count("*").alias("group_size"))
-    members = linked.join(sizes, "group").withColumnRenamed("series", "symbol")
+    size = F.count("*").alias("group_size")
+    sized = with_group_figures(checkpointed(linked), ["group"], "series", size)
+    members = sized.withColumnRenamed("series", "symbol")
     return (
         bars.select("symbol")
         .distinct()

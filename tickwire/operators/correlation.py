@@ -1,19 +1,22 @@
 """Correlating every pair of many series, each pair over the steps that both have.
 
-No pair can be ruled out in advance, so the matrix of all pairs is cut into square tiles of bounded
-size. A task works out one tile with a few matrix products and emits only what passes the
-threshold; the pairs themselves never become rows and are never shuffled.
+Only series that hardly overlap in time can be ruled out in advance. The matrix of the other pairs
+is cut into square tiles of bounded size. A task works out one tile with a few matrix products and
+emits only what passes the threshold; the pairs themselves never become rows and are never shuffled.
 """
 
-import math
+from bisect import bisect_right
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tickwire.functions.evaluation import constant_array
 from tickwire.operators.components import connected_components, merge_links
+from tickwire.operators.ranking import numbered
 from tickwire.sources.scratch import checkpointed
 from tickwire.sources.shipping import ship_library
 
@@ -77,22 +80,45 @@ def correlated_groups(
 
 
 def _tiles(observations: DataFrame, min_common: int, block_size: int) -> GroupedData:
-    """Hash the series into blocks, and group each pair of blocks into a tile."""
+    """Cut the series into blocks by when they begin, and give each pair of blocks a task.
+
+    A series goes only to the blocks with which it can share enough steps. The later blocks that a
+    block reaches follow it without a gap, so the tiles are numbered from one span per block.
+    """
     ship_library(observations.sparkSession)
-    vectors = checkpointed(
+    vectors = (
         observations.groupBy("series")
-        .agg(F.collect_list(F.struct("step", "value")).alias("points"))
+        .agg(
+            F.collect_list(F.struct("step", "value")).alias("points"),
+            F.min("step").alias("first"),
+            F.max("step").alias("last"),
+        )
         .where(F.array_size("points") >= min_common)
-        .select("series", "points.step", "points.value")
+        .select("series", "points.step", "points.value", "first", "last")
     )
-    blocks = max(1, math.ceil(vectors.count() / block_size))
-    tile = {"row_block": F.least("block", "other"), "column_block": F.greatest("block", "other")}
+    vectors = numbered(vectors.orderBy("first", "last", "series"), "block", start=0)
+    vectors = vectors.withColumn("block", F.floor(F.col("block") / block_size).cast("int"))
+    spans = sorted(vectors.groupBy("block").agg(F.min("first"), F.max("last")).collect())
+    firsts, lasts = [span[1] for span in spans], [span[2] for span in spans]
+    reached = (bisect_right(firsts, last - min_common + 1) - block for block, _, last in spans)
+    starts = list(accumulate(reached, initial=0))
+
+    def of_block(values: list[int], block: Column | str) -> Column:
+        return F.get(constant_array(values, "bigint"), block)
+
+    def can_share(block: Column) -> Column:
+        first, last = of_block(firsts, block), of_block(lasts, block)
+        return F.least("last", last) - F.greatest("first", first) + 1 >= min_common
+
+    others = F.filter(constant_array([span.block for span in spans], "int"), can_share)
+    blocks = {"row_block": F.least("block", "other"), "column_block": F.greatest("block", "other")}
+    tile = of_block(starts, "row_block") + F.col("column_block") - F.col("row_block")
     return (
-        vectors.withColumn("block", F.pmod(F.xxhash64("series"), F.lit(blocks)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns(tile)
-        .repartition(blocks * (blocks + 1) // 2, *tile)
-        .groupBy(*tile)
+        vectors.withColumn("other", F.explode(others))
+        .withColumns(blocks)
+        .withColumn("tile", tile.cast("int"))
+        .repartitionById(max(starts[-1], 1), "tile")
+        .groupBy(*blocks, "tile")
     )
 
 
@@ -115,7 +141,7 @@ class _Tile:
 def _correlate_tile(blocks: tuple, vectors: pd.DataFrame, min_common: int) -> _Tile:
     """Correlate one tile. ``r`` is NaN where it is undefined, or repeats another cell's pair."""
     vectors = vectors.sort_values("series")
-    rows, columns = (np.flatnonzero(vectors["block"] == block) for block in blocks)
+    rows, columns = (np.flatnonzero(vectors["block"] == block) for block in blocks[:2])
     values = _aligned(vectors)
     common, r = _pairwise(values[rows], values[columns], min_common)
     if blocks[0] == blocks[1]:
