@@ -74,6 +74,11 @@ def average_crossovers(spark: SparkSession, snapshot: str) -> DataFrame:
     return trends.average_crossovers(bars_of(spark, snapshot))
 
 
+def crossover_backtest(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Whether trading each symbol's entry and exit points would have beaten holding it."""
+    return trends.crossover_backtest(bars_of(spark, snapshot))
+
+
 def volatility_box(spark: SparkSession, snapshot: str) -> DataFrame:
     """Box-plot figures of each symbol's rolling volatility, to compare their risk."""
     return trends.volatility_box(bars_of(spark, snapshot))

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from tickwire import schemas
 from tickwire.functions.labels import HIGH_RISK, MEDIUM_RISK, risk_band, trend_label
+from tickwire.functions.numbers import ratio
 from tickwire.functions.statistics import whole_number_deviation
 from tickwire.operators.boxplot import box_stats
 from tickwire.operators.ranking import numbered, top_per_key
 
 SHORT_BARS = 7
 LONG_BARS = 30
+OPENING_BALANCE = 100
 
 
 def symbol_history() -> WindowSpec:
@@ -87,6 +89,38 @@ def average_crossovers(bars: DataFrame) -> DataFrame:
     )
 
 
+def crossover_backtest(bars: DataFrame) -> DataFrame:
+    """What each symbol's account comes to if it is held only from upward to downward crossings.
+
+    Trades are made at the crossing bar's close, without fees or short selling. A bar does not move
+    the account unless its close and the one before are positive. Growth is summed as logarithms.
+    """
+    so_far = symbol_history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = symbol_history().rowsBetween(Window.unboundedPreceding, -1)
+    close, short_mean, long_mean = F.col("daily_close"), F.col("short_mean"), F.col("long_mean")
+    previous = F.lag(close).over(symbol_history())
+    growth = F.when((close > 0) & (previous > 0), F.log(ratio(close, previous))).otherwise(0.0)
+    crossed = F.col("is_above") != F.last("is_above", ignorenulls=True).over(earlier)
+    gain = F.when(F.col("is_held"), F.col("growth")).otherwise(0.0)
+    return (
+        _moving_figures(bars)
+        .withColumn("is_above", F.when(short_mean != long_mean, short_mean > long_mean))
+        .withColumns({"growth": growth, "is_entry": F.when(crossed, F.col("is_above"))})
+        .withColumn("is_held", F.last("is_entry", ignorenulls=True).over(earlier))
+        .withColumn("account", F.sum(gain).over(so_far))
+        .withColumn("peak", F.max("account").over(so_far))
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("bar_count"),
+            F.count_if("is_held").alias("held_count"),
+            F.count_if("is_entry").alias("entry_count"),
+            (OPENING_BALANCE * F.exp(F.sum(gain))).alias("final_value"),
+            (OPENING_BALANCE * F.exp(F.sum("growth"))).alias("buy_and_hold_value"),
+            F.exp(F.min(F.col("account") - F.col("peak"))).alias("lowest_share_of_peak"),
+        )
+    )
+
+
 def volatility_box(bars: DataFrame) -> DataFrame:
     """Per symbol, the box-plot figures of its rounded volatility over time."""
     volatility = _rounded_points(F.col("volatility")).alias("volatility")
