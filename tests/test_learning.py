@@ -61,9 +61,10 @@ def test_the_headline_model_beats_the_keywords_on_labels_it_never_saw(spark, sam
 
 def test_without_training_rows_every_headline_is_neutral(spark, tmp_path):
     snapshot = write_snapshot(tmp_path, articles=[article("Tokens rally"), article(None)])
-    scored = queries.headline_sentiment_model(spark, snapshot, model_location=f"{tmp_path}/model")
-    assert values_of(scored, "predicted_sentiment") == ["neutral", "neutral"]
-    assert (tmp_path / "model" / "metadata").is_dir()
+    for _ in range(2):
+        scored = queries.headline_sentiment_model(spark, snapshot, model_location=f"{tmp_path}/m")
+        assert values_of(scored, "predicted_sentiment") == ["neutral", "neutral"]
+    assert len(list(tmp_path.glob("m/*/metadata"))) == 2
 
 
 def mean_huber_loss(x, y, slope, intercept):

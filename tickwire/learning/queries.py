@@ -1,6 +1,6 @@
 """Models learned from a snapshot."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +19,12 @@ def headline_sentiment_model(
     cutoff: datetime = datetime(2025, 5, 24),
     model_location: str | None = None,
 ) -> DataFrame:
-    """Learn sentiment from the labels before ``cutoff``, save the model, and score all articles."""
-    location = model_location or scratch_location(spark, "headline-model")
+    """Learn sentiment from the labels before ``cutoff``, save the model, and score all articles.
+
+    Each run saves its model in a new folder of ``model_location``, named by the time.
+    """
+    models = model_location or scratch_location(spark, "headline-models")
+    location = f"{models}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
     articles = read_table(spark, snapshot, "articles")
     labels = read_table(spark, snapshot, "headline_labels")
     titles = checkpointed(headlines.labelled_headlines(articles, labels, cutoff))
