@@ -112,6 +112,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {"news_id": f"news-{number}", "label": random.choice(labels)} for number in range(150)
         ],
         "check_results": _check_results(random),
+        "mixed_feed_payloads": _payloads(random, rows.feed_payload, _feed_body),
     }
 
 

@@ -9,7 +9,10 @@ from tests.support import rows
 from tests.support.compare import assert_same_rows, values_of
 from tickwire.cli import main
 from tickwire.plans.publish import read_published
+from tickwire.schemas import TEXT, columns
+from tickwire.sources.catalog import run_sql
 from tickwire.sources.database import embedded_database
+from tickwire.sources.table import Table
 from tickwire.sources.warehouse import Warehouse
 
 
@@ -48,6 +51,30 @@ def test_sql_on_a_new_warehouse_finds_empty_tables(run, warehouse, capsys):
     assert "|  7|" in capsys.readouterr().out
 
 
+def test_sql_names_are_seen_by_their_own_statement_alone(spark, built, warehouse):
+    statement = "SELECT 'dm.news_impact' AS name, count(candles.symbol) AS n FROM stg.candles"
+    first, second = run_sql(built, statement), run_sql(warehouse, statement)
+    assert [tuple(first.first()), second.first().n] == [("dm.news_impact", 1), 0]
+    assert not spark.catalog.databaseExists("stg") and not spark.catalog.tableExists("candles")
+
+
+def test_an_audit_fails_once_a_source_is_stale_and_changes_nothing(spark, run, built, tmp_path):
+    before = sorted(Path(built.root).rglob("*"))
+    assert run("audit", built.root, tmp_path, "--run-time", "2025-07-02T00:00:00") == 0
+    assert run("audit", built.root, tmp_path, "--run-time", "2025-07-02T00:00:01") == 1
+    report = Table(spark, f"{tmp_path}/candles_freshness", columns(series=TEXT, status=TEXT))
+    assert values_of(report.read(), "series", "status") == [(None, "error"), ("AAA", "error")]
+    assert sorted(Path(built.root).rglob("*")) == before
+
+
+def test_collection_takes_any_feed_and_any_limit_on_request(run, warehouse, tmp_path):
+    entries = "".join(f"<entry><id>{number}</id></entry>" for number in range(60))
+    feeds = rows.land(tmp_path / "in", "feed_payloads", [rows.feed_payload(1, entries)])
+    options = ("--any-feed", "--entry-limit", "none")
+    assert run("collect", warehouse.root, "--articles", feeds, *options) == 0
+    assert warehouse.read("article_docs").count() == 60
+
+
 def test_the_analysis_replaces_its_figures_and_leaves_the_warehouse_alone(
     run, built, tmp_path, capsys
 ):
@@ -91,6 +118,7 @@ def test_the_exit_code_tells_whether_a_check_failed(run, warehouse, awkward, cap
     assert run("check", warehouse.root) == 1
     assert run("refresh", warehouse.root, "--no-monitors") == 1
     assert run("cycle", warehouse.root, "--full", "--no-monitors") == 0
+    assert run("check", warehouse.root) == 0
     capsys.readouterr()
     assert run("quality-report", warehouse.root) == 0
     assert "accepted_values" in capsys.readouterr().out

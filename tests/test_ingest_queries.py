@@ -33,10 +33,10 @@ def test_salvage_broken_feeds(spark, snapshot, caplog):
 def test_parse_any_feed_finds_all_that_the_strict_parsers_do_and_more(spark, sample):
     strict = by_hand.feed_entries(sample) + by_hand.salvaged_entries(sample)
     lenient = rows_of(queries.parse_any_feed(spark, sample))
-    places = {(entry["payload_id"], entry["position"]) for entry in strict}
-    shared = [without(e, "dialect") for e in lenient if (e["payload_id"], e["position"]) in places]
-    assert_same_rows(shared, strict)
-    assert {entry["dialect"] for entry in lenient} == {"rss", "atom"}
+    by_place = {(e["table_name"], e["payload_id"], e["position"]): e for e in lenient}
+    shared = [by_place["feed_payloads", e["payload_id"], e["position"]] for e in strict]
+    assert_same_rows([without(entry, "table_name", "dialect") for entry in shared], strict)
+    assert {entry["dialect"] for entry in lenient} == {"rss", "rdf", "atom"}
 
 
 @of_query("collect_candles")

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from itertools import starmap
 
 import pytest
 
@@ -11,11 +12,12 @@ from tests.support.failures import stopping_before_commit
 from tests.support.rows import NOW, article_json, at, candle_json, envelope, frame
 from tickwire.ingest.kinds import ARTICLES, CANDLES
 from tickwire.plans.collect import append_documents, collect
-from tickwire.plans.cycle import run_cycle
-from tickwire.plans.load import load, upsert_documents
-from tickwire.plans.models import update_daily_bars, update_enriched_news
-from tickwire.plans.monitoring import monitor_layers
+from tickwire.plans.cycle import run_cycle, run_news
+from tickwire.plans.load import load, load_export, upsert_documents
+from tickwire.plans.models import repair_daily_bars, update_daily_bars, update_enriched_news
+from tickwire.plans.monitoring import any_failed, check_layers, monitor_layers
 from tickwire.plans.refresh import RefreshOptions, refresh
+from tickwire.plans.screening import usable_layers
 from tickwire.plans.stage import stage
 from tickwire.sources.snapshot import EARLIER_RUN_TIME, adopt, read_table
 from tickwire.sources.warehouse import LAYER_OF, Warehouse
@@ -52,10 +54,73 @@ def test_overlapping_polls_store_each_candle_once_and_never_revise_it(spark, war
 
 def test_the_key_decides_whether_another_symbol_at_the_same_time_is_new(spark, warehouse):
     collect(warehouse, CANDLES, poll(spark, 1, [0]))
-    other_symbol = poll(spark, 2, [0]).replace("aaa", "bbb")
+    second, third = (poll(spark, number, [0]).replace("aaa", "bbb") for number in (2, 3))
     by_time_alone = replace(CANDLES, record_key=("candle_interval", "open_time"))
-    assert collect(warehouse, by_time_alone, other_symbol).count() == 0
-    assert values_of(collect(warehouse, CANDLES, other_symbol), "symbol") == ["BBB"]
+    assert collect(warehouse, by_time_alone, second).count() == 0
+    assert values_of(collect(warehouse, CANDLES, third), "symbol") == ["BBB"]
+
+
+def test_only_unhandled_payloads_are_parsed_and_a_stop_loses_none(spark, warehouse):
+    parsed = []
+
+    def noting_parse(payloads):
+        parsed.append(values_of(payloads, "payload_id"))
+        return CANDLES.parse(payloads)
+
+    kind, landed = replace(CANDLES, parse=noting_parse), poll(spark, 5, [0])
+    collect(warehouse, kind, landed)
+    with_late_landing = landed.union(poll(spark, 2, [0, 1]))
+    for table in ("candle_docs", "candle_payloads_handled"):
+        with stopping_before_commit(table), pytest.raises(OSError, match=table):
+            collect(warehouse, kind, with_late_landing)
+    for _ in range(2):
+        collect(warehouse, kind, with_late_landing)
+    assert parsed == [[5], [2], [2], [2], []]
+    assert values_of(warehouse.read("candle_docs"), "seq_no", "payload_id") == [(1, 5), (2, 2)]
+    log = warehouse.read("candle_payloads_log")
+    assert values_of(log, "payload_id", "added", "skipped") == [(2, 1, 1), (5, 1, 0)]
+
+
+def test_atom_and_broken_feeds_reach_the_enriched_news_once(warehouse, tmp_path, caplog):
+    # The broken feed and the error page are made up for the test.
+    atom = "<feed><entry><id>a</id><title>Tokens rally</title></entry></feed>"
+    items = ("<guid>a</guid>", "<guid>b</guid><title>Crash & burn</title>", "<guid>c</guid>")
+    bodies = {"one": [atom, "<html>Back shortly</html>"], "two": [rows.rss(*items)]}
+    landings = [
+        rows.land(tmp_path / name, "feed_payloads", starmap(rows.feed_payload, enumerate(texts)))
+        for name, texts in bodies.items()
+    ]
+    with stopping_before_commit("articles"), pytest.raises(OSError):
+        run_news(warehouse, landings, NOW, entry_limit=2)
+    assert run_news(warehouse, landings, NOW, entry_limit=2).isEmpty()
+    news = values_of(warehouse.read("enriched_news"), "guid", "sentiment")
+    assert news == [("a", "positive"), ("b", "negative")]
+    log = warehouse.read("feed_payloads_log").drop("kind")
+    assert values_of(log, *log.columns) == [
+        ("one", 0, "accepted", 1, 1, 0, 0, False),
+        ("one", 1, "bad_body", 0, 0, 0, 0, False),
+        ("two", 0, "accepted", 2, 1, 1, 1, True),
+    ]
+    assert values_of(warehouse.read("rejected_feed_payloads"), "landing") == ["one"]
+    assert "1 payloads are malformed" in caplog.text and "1 records were cut" in caplog.text
+
+
+def test_a_json_export_is_loaded_whole_and_once(warehouse, tmp_path):
+    # The documents without a usable id are made up for the test.
+    unusable = ['{"_id": ""}', '{"_id": 1.0}', '{"_id": {"x": 1}}', '{"x": {"_id": 1}}', "[]", "{"]
+    whole = '{"_id": "a", "extra": {"deep": [null, 0.10000000000000000001]}, "title": 7}'
+    numbered = '{"_id": 123456789012345678901234567890}'
+    export = tmp_path / "export"
+    export.mkdir()
+    (export / "1.json").write_text("\n".join([*unusable, "", '{"_id": "old"}', '{"_id": "a"}']))
+    (export / "2.json").write_text("\n".join(['{"_id": "a", "draft": true}', whole, numbered, "{"]))
+    add_raw(warehouse, "raw_articles", envelope("{}", id="old"))
+    with stopping_before_commit("raw_articles"), pytest.raises(OSError):
+        load_export(warehouse, ARTICLES, str(export), NOW)
+    added = load_export(warehouse, ARTICLES, str(export), NOW)
+    assert values_of(added, "id", "data") == [("1234567890" * 3, numbered), ("a", whole)]
+    assert load_export(warehouse, ARTICLES, str(export), LATER).isEmpty()
+    assert values_of(warehouse.read("rejected_article_docs"), "data") == sorted(unusable)
 
 
 def test_a_load_takes_only_new_ids_and_writes_nothing_without_any(spark, warehouse):
@@ -119,6 +184,44 @@ def test_an_anomaly_warns_without_stopping_the_refresh(warehouse):
     ]
 
 
+def test_a_flood_warns_once_despite_an_outage_and_a_future_dated_article(warehouse, caplog):
+    def warned_after(run_time, days):
+        stories = (envelope(article_json(at(days=day)), run_time) for day in days)
+        add_raw(warehouse, "raw_articles", *stories)
+        stage(warehouse, ARTICLES, run_time)
+        update_enriched_news(warehouse, run_time)
+        outcomes = monitor_layers(warehouse, ["ods"], run_time)
+        return [(o.check_name, o.status, o.failures) for o in outcomes if o.status != "pass"]
+
+    assert warned_after(NOW, [*range(0, 10, 2), 11]) == []
+    assert warned_after(LATER, [*[12] * 50, 13, 14, 15, 19]) == [("volume_anomalies", "warn", 1)]
+    assert "enriched_news volume_anomalies: 1 new anomalies from 2025-01-13" in caplog.text
+    assert warned_after(LATER + timedelta(hours=6), [16]) == []
+    assert values_of(warehouse.read("alerts"), "observed", "raised_at") == [(50, LATER)]
+
+
+def test_rows_that_were_set_aside_stay_out_of_every_later_job(warehouse):
+    def counts(name="daily_bars", column="candles_count"):
+        return values_of(warehouse.read(name), column)
+
+    candles = [candle_json(), candle_json(interval="3m"), candle_json(at(days=9))]
+    add_raw(warehouse, "raw_candles", *map(envelope, candles))
+    add_raw(warehouse, "raw_articles", envelope(article_json(title=None)))
+    refresh(warehouse, NOW, RefreshOptions(quarantine=True, monitor=False))
+    repair_daily_bars(warehouse, rows.START, NOW)
+    assert counts() == [1, 1]
+    assert not any_failed(check_layers(usable_layers(warehouse)))
+
+    add_raw(warehouse, "raw_candles", envelope(candle_json(close=50), LATER))
+    assert {table.status for table in refresh(warehouse, LATER, UNMONITORED)} == {"passed"}
+    assert counts() == [1, 1] and counts("enriched_news", "news_id") == []
+    repair_daily_bars(warehouse, LATER, LATER)
+    assert counts() == [1, 2] and counts("market_overview", "ma_7d") == [(50 + 110) / 2]
+
+    add_raw(warehouse, "raw_candles", envelope(candle_json(interval="30m"), at(days=300)))
+    assert refresh(warehouse, LATER, UNMONITORED)[0].status == "failed"
+
+
 def test_monitors_that_resume_from_their_history_equal_a_full_measurement(
     spark, warehouse, awkward
 ):

@@ -112,6 +112,38 @@ def test_atom_is_read_like_rss(spark):
     }
 
 
+def test_only_the_strict_parser_has_a_limit_and_it_counts_what_it_cuts(spark):
+    long_feed = feeds(spark, rows.rss(*(f"<guid>{number}</guid>" for number in range(60))))
+    assert values_of(parse_any_feed(long_feed), "position") == list(range(60))
+    assert values_of(parse_feed_entries(long_feed), "position") == list(range(50))
+    cuts = [parse_feed_payloads(long_feed, limit).first().cut for limit in (50, 70, None)]
+    assert cuts == [10, 0, 0]
+
+
+def test_prefixed_atom_is_read_without_what_is_nested_in_its_entries(spark):
+    source = '<a:source><a:id>feed</a:id><a:title>Feed</a:title><a:category term="x"/></a:source>'
+    body = f"""<a:feed xmlns:a="http://www.w3.org/2005/Atom">
+        <a:entry>{source}<media:title>Picture</media:title><a:id>1</a:id><a:title>One</a:title>
+        <a:published>soon</a:published><a:updated>2025-01-06T01:00:00Z</a:updated></a:entry>
+        <a:entry><a:content><title>Page</title><link href="style.css"/></a:content>{source}
+        <a:link href="https://a.example/2"/></a:entry></a:feed>"""
+    entries = parse_any_feed(feeds(spark, body))
+    assert values_of(entries, "guid", "title", "pub_date", "categories", "dialect") == [
+        ("1", "One", datetime(2025, 1, 6, 1), [], "atom"),
+        ("https://a.example/2", "", rows.at(days=1), [], "atom"),
+    ]
+
+
+def test_an_rdf_item_is_known_by_what_it_is_about(spark):
+    body = """<rdf:RDF><channel><items><rdf:li resource="urn:1"/></items></channel>
+        <item rdf:about='urn:1'><link>https://a.example/1</link><dc:date>2025-01-06</dc:date>
+        <dc:subject>coins</dc:subject></item></rdf:RDF>"""
+    entries = parse_any_feed(feeds(spark, body))
+    assert values_of(entries, "guid", "pub_date", "categories", "dialect") == [
+        ("urn:1", datetime(2025, 1, 6), ["coins"], "rdf")
+    ]
+
+
 def test_broken_markup_costs_only_what_it_damages(spark):
     body = (
         "<rdf:RDF><!-- <item><title>commented out</title></item> -->"

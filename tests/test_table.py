@@ -79,10 +79,39 @@ def test_adopted_data_is_neither_copied_nor_changed(table, batch, tmp_path):
     assert {path: path.read_bytes() for path in source.iterdir()} == original
 
 
-def test_partitioned_data_is_not_adopted_since_it_would_lose_a_column(table, batch, tmp_path):
-    batch(("a", 1)).write.partitionBy("key").parquet(str(tmp_path / "source"))
-    with pytest.raises(ValueError, match="is partitioned"):
-        table.create(starting_from=str(tmp_path / "source"))
+@pytest.mark.parametrize(("column", "is_copied"), [("day", False), ("key", True)])
+def test_partitioned_data_is_copied_only_if_its_files_lack_a_column(
+    table, batch, tmp_path, column, is_copied
+):
+    dated = batch(("a", 1), ("b", 2)).withColumn("day", F.to_date("time"))
+    dated.write.partitionBy(column).parquet(str(tmp_path / "source"))
+    table.create(starting_from=str(tmp_path / "source"))
+    assert (tmp_path / "a table é" / "data").exists() == is_copied
+    table.delete_insert(batch(("a", 3)), ["key"])
+    assert content(table) == [("a", 3), ("b", 2)]
+    assert len(table.unlisted_files()) >= is_copied
+    assert not any("/source/" in path for path in table.unlisted_files())
+
+
+def test_the_high_water_mark_is_read_from_the_commit_and_follows_deletes(table, batch, monkeypatch):
+    table.append(batch(("a", 5), ("b", 1)))
+    table.append(batch(("c", 3)))
+    with monkeypatch.context() as patch:
+        patch.delattr(Table, "_scan")
+        assert table.highest("time") == at(days=5)
+    table.delete_insert(batch(("a", 2)), ["key"])
+    assert table.highest("time") == at(days=3)
+    table.replace(batch())
+    assert table.highest("time") is None
+
+
+def test_a_one_day_increment_of_a_hundred_opens_only_its_own_files(table, batch):
+    for first in range(0, 100, 10):
+        table.append(batch(*((f"day {day}", day) for day in range(first, first + 10))))
+    added = table.append(batch(("new", 100), ("late", 7)))
+    assert table.version().number == 11
+    assert table.since("time", at(days=100)).inputFiles() == added.inputFiles()
+    assert values_of(table.since("time", at(days=55)), "value") == list(range(55, 101))
 
 
 def test_compacting_merges_the_small_files_and_leaves_the_others(table, batch):

@@ -11,15 +11,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwire.functions.times import naive_utc
-from tickwire.ingest.kinds import ARTICLES, CANDLES, KINDS, Kind
+from tickwire.ingest.feeds import ENTRIES_PER_POLL
+from tickwire.ingest.kinds import ARTICLES, CANDLES, KINDS, Kind, articles_from
 from tickwire.plans import monitoring
 from tickwire.plans.analysis import write_analysis
+from tickwire.plans.audit import any_error, audit
 from tickwire.plans.collect import collect
-from tickwire.plans.cycle import run_cycle
-from tickwire.plans.load import load, load_documents, upsert_documents
+from tickwire.plans.cycle import run_cycle, run_news
+from tickwire.plans.load import load, load_documents, load_export, upsert_documents
 from tickwire.plans.models import repair_daily_bars
 from tickwire.plans.publish import publish
 from tickwire.plans.refresh import REFRESHED_LAYERS, RefreshOptions, TableStatus, refresh
+from tickwire.plans.screening import usable_layers, usable_rows
 from tickwire.registry import QUERIES
 from tickwire.schemas import INPUTS
 from tickwire.session import build_session
@@ -63,7 +66,7 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
 def _collect(spark: SparkSession, args: Namespace) -> None:
     """Store the new candles and articles of landed payloads."""
     warehouse = Warehouse(spark, args.warehouse)
-    for kind, landing in _locations(args).items():
+    for kind, landing in _landings(args).items():
         added = collect(warehouse, kind, read_input(spark, kind.payloads, landing))
         print(f"{kind.documents}: {added.count()} added")
 
@@ -72,7 +75,9 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     """Load new documents into the raw layer, from exports or else from the warehouse's stores."""
     warehouse, exports = Warehouse(spark, args.warehouse), _locations(args)
     for kind in exports or KINDS:
-        if exports:
+        if exports and args.json:
+            written = load_export(warehouse, kind, exports[kind], args.run_time)
+        elif exports:
             write = upsert_documents if args.upsert else load_documents
             documents = read_input(spark, kind.documents, exports[kind])
             written = write(documents, warehouse.table(kind.raw), args.run_time)
@@ -89,11 +94,18 @@ def _refresh(spark: SparkSession, args: Namespace) -> bool:
 def _cycle(spark: SparkSession, args: Namespace) -> bool:
     """Collect, load and refresh in one go, setting failing rows aside."""
     warehouse = Warehouse(spark, args.warehouse)
-    return _report(run_cycle(warehouse, _locations(args), args.run_time, _options(args)))
+    return _report(run_cycle(warehouse, _landings(args), args.run_time, _options(args)))
+
+
+def _news(spark: SparkSession, args: Namespace) -> None:
+    """Collect feeds of any dialect or state, and carry their stories to the enriched news."""
+    warehouse = Warehouse(spark, args.warehouse)
+    added = run_news(warehouse, args.landing, args.run_time, args.entry_limit)
+    print(f"{ARTICLES.documents}: {added.count()} added")
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
-    """Recompute the bars of all candles loaded since a time, including the late ones."""
+    """Recompute the bars of all candles loaded since a time, late ones included, and the marts."""
     bars = repair_daily_bars(Warehouse(spark, args.warehouse), args.loaded_since, args.run_time)
     print(f"daily_bars: {bars.count()} recomputed")
 
@@ -105,15 +117,36 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
         warehouse.table(name).compact()
 
 
+def _unlisted(spark: SparkSession, args: Namespace) -> None:
+    """Name the replaced data files, which may be removed while no job is running."""
+    warehouse = Warehouse(spark, args.warehouse)
+    _print_rows([path] for name in args.tables for path in warehouse.table(name).unlisted_files())
+
+
 def _check(spark: SparkSession, args: Namespace) -> bool:
     """Run the checks and add their outcomes to the history."""
     warehouse = Warehouse(spark, args.warehouse)
-    outcomes = monitoring.check_layers(warehouse.read_layers(), args.layers)
+    outcomes = monitoring.check_layers(usable_layers(warehouse), args.layers)
     monitoring.record_outcomes(warehouse, outcomes, args.run_time)
     _print_rows(outcomes)
     return monitoring.any_failed(outcomes)
 
 
+def _monitor(spark: SparkSession, args: Namespace) -> None:
+    """Run the monitors, and raise an alert for each anomaly that has none yet."""
+    warehouse = Warehouse(spark, args.warehouse)
+    outcomes = monitoring.monitor_layers(warehouse, DATA_LAYERS, args.run_time)
+    monitoring.record_outcomes(warehouse, outcomes, args.run_time)
+    _print_rows(outcomes)
+
+
+def _audit(spark: SparkSession, args: Namespace) -> bool:
+    """Look for stale sources, failing rows, ids stuck between layers and late candles."""
+    results = audit(Warehouse(spark, args.warehouse), args.run_time, args.report)
+    _print_rows(results)
+    return any_error(results)
+
+
 def _quality_report(spark: SparkSession, args: Namespace) -> None:
     """Write and show the report on the latest quality runs."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -122,25 +155,26 @@ def _quality_report(spark: SparkSession, args: Namespace) -> None:
 
 def _analyse(spark: SparkSession, args: Namespace) -> None:
     """Write the table behind every chart and summary."""
-    figures = write_analysis(Warehouse(spark, args.warehouse).read_layers(), args.output)
+    figures = write_analysis(usable_layers(Warehouse(spark, args.warehouse)), args.output)
     _print_rows((name, rows.count()) for name, rows in sorted(figures.items()))
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Answer a statement over tables such as stg.candles and dm.market_overview."""
-    _deliver(run_sql(Warehouse(spark, args.warehouse), args.statement), args)
+    _deliver(run_sql(Warehouse(spark, args.warehouse), args.statement, usable_rows), args)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Replace the bars and marts in a relational database."""
     options = json.loads(args.options.read_text()) if args.options else {}
-    publish(Warehouse(spark, args.warehouse).read_layers(), Database(spark, args.url, options))
+    publish(usable_layers(Warehouse(spark, args.warehouse)), Database(spark, args.url, options))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a stream over a landing folder."""
     streams = Streams(Warehouse(spark, args.warehouse), args.every, args.max_files)
-    STREAMS[args.stream](streams, *args.landing).awaitTermination()
+    options = {"kind": _articles(args)} if args.stream == "collect-articles" else {}
+    STREAMS[args.stream](streams, *args.landing, **options).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -152,6 +186,15 @@ def _locations(args: Namespace) -> dict[Kind, str]:
     return {kind: location for kind in KINDS if (location := getattr(args, kind.name))}
 
 
+def _landings(args: Namespace) -> dict[Kind, str]:
+    chosen = {CANDLES: CANDLES, ARTICLES: _articles(args)}
+    return {chosen[kind]: location for kind, location in _locations(args).items()}
+
+
+def _articles(args: Namespace) -> Kind:
+    return articles_from(args.any_feed, args.entry_limit)
+
+
 def _options(args: Namespace) -> RefreshOptions:
     return RefreshOptions(args.layers, args.full, args.quarantine, not args.no_monitors)
 
@@ -177,13 +220,22 @@ def _utc_time(text: str) -> datetime:
     return naive_utc(datetime.fromisoformat(text))
 
 
+def _entry_limit(text: str) -> int | None:
+    return None if text == "none" else int(text)
+
+
 def _parser() -> ArgumentParser:
     warehouse, timed, located, built, shown = (ArgumentParser(add_help=False) for _ in range(5))
+    polled, tables = ArgumentParser(add_help=False), ArgumentParser(add_help=False)
     warehouse.add_argument("warehouse", help="the warehouse's folder")
     now = datetime.now(UTC).isoformat()
     timed.add_argument("--run-time", type=_utc_time, default=now, help="ISO 8601; default: now")
     for kind in KINDS:
-        located.add_argument(f"--{kind.name}", metavar="PATH", help="Parquet files to take in")
+        located.add_argument(f"--{kind.name}", metavar="PATH", help="the files to take in")
+    polled.add_argument("--any-feed", action="store_true", help="take Atom, RDF and broken feeds")
+    limit = {"type": _entry_limit, "metavar": "N", "help": "entries to take from a feed, or 'none'"}
+    polled.add_argument("--entry-limit", default=ENTRIES_PER_POLL, **limit)
+    tables.add_argument("--tables", nargs="+", choices=LAYER_OF, default=LAYER_OF, metavar="NAME")
     built.add_argument("--layers", nargs="+", choices=REFRESHED_LAYERS, default=REFRESHED_LAYERS)
     built.add_argument("--full", action="store_true", help="rebuild from the raw layer alone")
     built.add_argument("--no-monitors", action="store_true", help="do not look for anomalies")
@@ -202,25 +254,35 @@ def _parser() -> ArgumentParser:
     command.add_argument("snapshot", help="a folder that holds one NAME.parquet per table")
     command.add_argument("--tables", nargs="+", choices=ADOPTABLE, default=ADOPTABLE)
 
-    add("collect", _collect, warehouse, located)
+    add("collect", _collect, warehouse, located, polled)
 
-    command = add("load", _load, warehouse, timed, located)
-    command.add_argument("--upsert", action="store_true", help="let exports replace loaded ids")
+    modes = add("load", _load, warehouse, timed, located).add_mutually_exclusive_group()
+    modes.add_argument("--upsert", action="store_true", help="let exports replace loaded ids")
+    modes.add_argument("--json", action="store_true", help="exports are JSON lines, kept whole")
 
     command = add("refresh", _refresh, warehouse, timed, built)
     command.add_argument("--quarantine", action="store_true", help="set failing rows aside")
 
-    add("cycle", _cycle, warehouse, timed, located, built).set_defaults(quarantine=True)
+    add("cycle", _cycle, warehouse, timed, located, polled, built).set_defaults(quarantine=True)
+
+    command = add("news", _news, warehouse, timed)
+    command.add_argument("landing", nargs="+", help="folders of feeds, told apart by their names")
+    command.add_argument("--entry-limit", **limit)
 
     command = add("repair", _repair, warehouse, timed)
     command.add_argument("loaded_since", type=_utc_time, help="ISO 8601")
 
-    command = add("compact", _compact, warehouse)
-    command.add_argument("--tables", nargs="+", choices=LAYER_OF, default=LAYER_OF, metavar="NAME")
+    add("compact", _compact, warehouse, tables)
+    add("unlisted", _unlisted, warehouse, tables)
 
     command = add("check", _check, warehouse, timed)
     command.add_argument("--layers", nargs="+", choices=DATA_LAYERS, default=DATA_LAYERS)
 
+    add("monitor", _monitor, warehouse, timed)
+
+    command = add("audit", _audit, warehouse, timed)
+    command.add_argument("report", help="the folder that gets the rows behind each finding")
+
     command = add("quality-report", _quality_report, warehouse, timed, shown)
     command.add_argument("--days", type=int, default=1, help="how many days to look back")
 
@@ -234,7 +296,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("url", help="the database's JDBC address")
     command.add_argument("--options", type=Path, help="a JSON file of JDBC options, such as user")
 
-    command = add("stream", _stream, warehouse)
+    command = add("stream", _stream, warehouse, polled)
     command.add_argument("stream", choices=STREAMS)
     command.add_argument("landing", nargs="+", help="for news-impact: candles, then articles")
     command.add_argument("--every", help="keep running, with a batch every '1 minute' or so")

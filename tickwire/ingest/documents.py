@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwire.functions.json_values import top_level_fields
 from tickwire.functions.text import is_filled
 from tickwire.functions.times import EPOCH, literal
 from tickwire.operators.keys import first_per_key, last_per_key
@@ -58,6 +59,25 @@ def earliest_documents(documents: DataFrame) -> DataFrame:
     return first_per_key(documents.where(is_filled(F.col("doc_id"))), ["doc_id"], ["seq_no"])
 
 
+def identify_texts(documents: DataFrame) -> DataFrame:
+    """Give each JSON text in ``data`` its ``id``, or else the ``reason`` why it has none.
+
+    The id is the value of the object's key ``_id``, which must be an integer or a non-empty text.
+    """
+    given = F.get(F.filter("fields", lambda field: field["name"] == ENVELOPE_KEYS["doc_id"]), 0)
+    is_text = (given["json_type"] == "string") & (given["value"] != "")
+    is_integer = (given["json_type"] == "number") & given["value"].rlike(r"^-?\d+$")
+    reason = F.when(F.col("fields").isNull(), "the text is no JSON object").when(
+        F.col("id").isNull(), "_id is neither an integer nor a non-empty text"
+    )
+    return (
+        documents.withColumn("fields", top_level_fields(F.col("data")))
+        .withColumn("id", F.when(is_text | is_integer, given["value"]))
+        .withColumn("reason", reason)
+        .drop("fields")
+    )
+
+
 def to_envelopes(documents: DataFrame, load_time: datetime) -> DataFrame:
     """Wrap each document, as JSON that keeps nulls, digits and fractions of seconds."""
     content = [

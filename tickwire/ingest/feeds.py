@@ -21,13 +21,13 @@ ITEM = columns(
 _RSS = columns(channel=ArrayType(columns(item=ArrayType(ITEM))))
 
 
-def parse_feed_payloads(payloads: DataFrame, limit: int = ENTRIES_PER_POLL) -> DataFrame:
-    """Give each feed a verdict and its first ``limit`` entries."""
+def parse_feed_payloads(payloads: DataFrame, limit: int | None = ENTRIES_PER_POLL) -> DataFrame:
+    """Give each feed a verdict and its first ``limit`` entries; all of them if that is None."""
     channel = F.get(parse_document(F.col("body"), "rss", _RSS)["channel"], 0)
     parsed = distinct_payloads(payloads).withColumn("channel", channel)
-    entries = F.transform(F.slice("channel.item", 1, limit), article_entry)
+    listed = parsed.withColumn("entries", F.transform("channel.item", _rss_entry))
     fault = F.when(F.col("channel").isNull(), "the body is not well-formed RSS with a channel")
-    return with_verdict(parsed, entries, fault).drop("channel")
+    return with_verdict(listed, F.col("entries"), fault, limit).drop("channel", "entries")
 
 
 def parse_feed_entries(payloads: DataFrame, limit: int = ENTRIES_PER_POLL) -> DataFrame:
@@ -49,12 +49,12 @@ def salvage_entries(rejected: DataFrame, limit: int = ENTRIES_PER_POLL) -> DataF
     )
     return (
         where_parsed(items, F.col("item").isNotNull())
-        .withColumn("entry", article_entry(F.col("item")))
+        .withColumn("entry", _rss_entry(F.col("item")))
         .select("payload_id", "position", "fetched_at", "entry.*")
     )
 
 
-def article_entry(item: Column) -> Column:
+def article_entry(item: Column, published: Column) -> Column:
     """Normalise an item of a payload row, filling in what the feed left out.
 
     The link stands in for an absent guid, and the time of the poll for an unusable date.
@@ -69,6 +69,10 @@ def article_entry(item: Column) -> Column:
         first("title").alias("title"),
         first("link").alias("link"),
         first("description").alias("description"),
-        F.coalesce(parse_feed_time(first("pubDate")), "fetched_at").alias("pub_date"),
+        F.coalesce(published, "fetched_at").alias("pub_date"),
         filled_terms(item["category"]).alias("categories"),
     )
+
+
+def _rss_entry(item: Column) -> Column:
+    return article_entry(item, parse_feed_time(F.get(item["pubDate"], 0)))

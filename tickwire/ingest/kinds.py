@@ -1,12 +1,14 @@
 """The two kinds of data, which take the same road through different tables."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tickwire.ingest.candles import parse_candle_payloads
 from tickwire.ingest.feeds import parse_feed_payloads
+from tickwire.ingest.lenient_feeds import parse_any_payloads
 
 
 @dataclass(frozen=True)
@@ -14,7 +16,7 @@ class Kind:
     """A kind's tables, its parser, and what makes two of its records the same.
 
     ``name`` is also the name of the staged table. Staging replaces rows by ``staged_key``, or
-    only appends if there is none.
+    only appends if there is none. ``series_key`` is the JSON key that names a record's source.
     """
 
     name: str
@@ -24,6 +26,7 @@ class Kind:
     parse: Callable[[DataFrame], DataFrame]
     record_key: tuple[str, ...]
     staged_key: tuple[str, ...]
+    series_key: str
 
 
 CANDLES = Kind(
@@ -34,6 +37,7 @@ CANDLES = Kind(
     parse=parse_candle_payloads,
     record_key=("symbol", "candle_interval", "open_time"),
     staged_key=("candle_id",),
+    series_key="symbol",
 )
 ARTICLES = Kind(
     name="articles",
@@ -43,5 +47,12 @@ ARTICLES = Kind(
     parse=parse_feed_payloads,
     record_key=("guid",),
     staged_key=(),
+    series_key="source",
 )
 KINDS = (CANDLES, ARTICLES)
+
+
+def articles_from(any_feed: bool, entry_limit: int | None) -> Kind:
+    """Articles taken from any feed or from well-formed RSS alone, at most so many a payload."""
+    parse = parse_any_payloads if any_feed else parse_feed_payloads
+    return replace(ARTICLES, parse=partial(parse, limit=entry_limit))

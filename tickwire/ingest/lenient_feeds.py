@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tickwire.functions.evaluation import let
 from tickwire.functions.html import sanitize, unescape
 from tickwire.functions.text import filled_terms
-from tickwire.ingest.feeds import ENTRIES_PER_POLL, article_entry
-from tickwire.ingest.payloads import distinct_payloads, was_delivered
+from tickwire.functions.times import parse_feed_time, parse_iso_time
+from tickwire.functions.xml_values import is_malformed
+from tickwire.ingest.feeds import article_entry
+from tickwire.ingest.payloads import distinct_payloads, payload_key, was_delivered, with_verdict
 from tickwire.operators.frames import where_parsed
 
 # The zone names of RFC 822, and UTC, with their offsets.
@@ -30,28 +32,57 @@ ZONE_OFFSETS = {
     "PDT": "-0700",
 }
 
-_SECTION = r"(?s)<!\[CDATA\[.*?(?:\]\]>|\z)|<!--.*?-->|.[^<]*+(?:<(?!!)[^<]*+)*+"
-_ENTRY = r"(?is)<(item|entry)[\s>].*?(?=</\1\s*>|<\1[\s>]|\z)"
+# The elements that may hold an entry's text and its date, the preferred one first.
+DESCRIPTIONS = ("description", "summary", "content:encoded", "content")
+DATES = ("pubDate", "published", "issued", "dc:date", "updated")
+
+# Elements whose own id, title, link and categories are not the entry's.
+CONTAINERS = ("source", "author", "contributor", "image", "media:group", "media:content")
+
+_PREFIX = r"(?:[\w.-]++:)?"
+_SECTION = r"(?s)<!\[CDATA\[.*?(?:\]\]>|\z)|<!--.*?(?:-->|\z)|.[^<]*+(?:<(?!!)[^<]*+)*+"
+_ROOT = rf"(?i)<{_PREFIX}(?:rss|feed|RDF)[\s>/]"
+_ENTRY = rf"(?is)<({_PREFIX}(?:item|entry))[\s>].*?(?=</\1\s*>|<\1[\s>]|\z)"
 _ALTERNATE_LINK = r"""link(?![^<>]*\srel\s*=\s*["'](?!alternate))"""
 
 
-def parse_any_feed(payloads: DataFrame, limit: int = ENTRIES_PER_POLL) -> DataFrame:
+def parse_any_feed(payloads: DataFrame) -> DataFrame:
     """One row per entry of every delivered feed, with the columns of a strictly parsed entry.
 
-    ``dialect`` is ``rss`` or ``atom``. An entry of which nothing could be read is left out.
+    ``dialect`` is ``rss``, ``rdf`` or ``atom``. An entry of which nothing is readable is left out.
     """
-    pieces = F.regexp_extract_all(_plain_markup(F.col("body")), F.lit(_ENTRY), 0)
-    numbered_pieces = F.posexplode(F.slice(pieces, 1, limit)).alias("position", "piece")
+    key, piece = payload_key(payloads), F.col("piece")
     entries = (
         distinct_payloads(payloads.where(was_delivered()))
-        .select("payload_id", "fetched_at", "source", numbered_pieces)
-        .withColumn("entry", let(_item(F.col("piece")), article_entry))
+        .select(*key, "fetched_at", "source", F.posexplode(_pieces()).alias("position", "piece"))
+        .withColumn("entry", _entry(piece))
     )
-    is_readable = F.concat("entry.guid", "entry.title", "entry.link", "entry.description") != ""
-    dialect = F.when(F.col("piece").rlike("(?i)^<entry"), "atom").otherwise("rss")
-    return where_parsed(entries, is_readable).select(
-        "payload_id", "position", "fetched_at", "entry.*", dialect.alias("dialect")
+    dialect = (
+        F.when(piece.rlike(f"(?i)^<{_PREFIX}entry"), "atom")
+        .when(piece.rlike(r"^<[^<>]*\srdf:about"), "rdf")
+        .otherwise("rss")
     )
+    return where_parsed(entries, _is_readable(F.col("entry"))).select(
+        *key, "position", "fetched_at", "entry.*", dialect.alias("dialect")
+    )
+
+
+def parse_any_payloads(payloads: DataFrame, limit: int | None = None) -> DataFrame:
+    """Give each feed a verdict and its entries, or only the first ``limit`` of them.
+
+    A malformed feed is marked as such but accepted; only a body that is no feed is rejected.
+    """
+    entries = F.filter(F.transform(_pieces(), _entry), _is_readable)
+    parsed = distinct_payloads(payloads).withColumn("entries", entries)
+    is_feed = F.col("body").rlike(_ROOT) | (F.array_size("entries") > 0)
+    fault = F.when(~is_feed.eqNullSafe(True), "the body is no RSS, RDF or Atom feed")
+    malformed = is_malformed(F.col("body"))
+    return with_verdict(parsed, F.col("entries"), fault, limit, malformed).drop("entries")
+
+
+def _pieces() -> Column:
+    """The markup of each entry of the body."""
+    return F.regexp_extract_all(_plain_markup(F.col("body")), F.lit(_ENTRY), 0)
 
 
 def _plain_markup(body: Column) -> Column:
@@ -60,31 +91,64 @@ def _plain_markup(body: Column) -> Column:
     def plain(section: Column) -> Column:
         text = F.regexp_replace(section, r"^<!\[CDATA\[|\]\]>\z", "")
         escaped = F.regexp_replace(F.regexp_replace(text, "&", "&amp;"), "<", "&lt;")
-        is_cdata, is_comment = section.startswith("<![CDATA["), section.rlike(r"(?s)^<!--.*-->\z")
+        is_cdata, is_comment = section.startswith("<![CDATA["), section.startswith("<!--")
         return F.when(is_cdata, escaped).when(~is_comment, section)
 
     return F.array_join(F.transform(F.regexp_extract_all(body, F.lit(_SECTION), 0), plain), "")
 
 
+def _entry(piece: Column) -> Column:
+    """An entry is dated by the first of its dates that can be read."""
+
+    def normalised(item: Column) -> Column:
+        return article_entry(item, F.get(F.array_compact(F.transform(item["pubDate"], _time)), 0))
+
+    return let(let(_without(_unprefixed(piece), *CONTAINERS), _item), normalised)
+
+
+def _is_readable(entry: Column) -> Column:
+    return F.concat(entry["guid"], entry["title"], entry["link"], entry["description"]) != ""
+
+
+def _unprefixed(piece: Column) -> Column:
+    """Take the namespace prefix of the entry itself, if it has one, off all its tags."""
+    prefix = F.regexp_extract(piece, f"^<({_PREFIX})", 1)
+    for opening in (F.lit("<"), F.lit("</")):
+        piece = F.replace(piece, F.concat(opening, prefix), opening)
+    return piece
+
+
 def _item(piece: Column) -> Column:
-    """Gather an entry's elements under their RSS names, the preferred spelling first."""
-    links = F.concat(_texts(piece, "link"), _attributes(piece, _ALTERNATE_LINK, "href"))
-    descriptions = _texts(piece, "description", "summary", "content:encoded", "content")
-    dates = _texts(piece, "pubDate", "published", "issued", "dc:date", "updated")
-    terms = F.concat(_texts(piece, "category|dc:subject"), _attributes(piece, "category", "term"))
-    return F.struct(
-        _texts(piece, "guid|id").alias("guid"),
-        F.transform(_texts(piece, "title"), sanitize).alias("title"),
-        filled_terms(links).alias("link"),
-        F.array(sanitize(F.get(descriptions, 0))).alias("description"),
-        F.transform(dates, _with_numeric_zone).alias("pubDate"),
-        terms.alias("category"),
-    )
+    """Gather an entry's elements under their RSS names. Tags inside its text are not among them."""
+
+    def gather(head: Column) -> Column:
+        ids = F.concat(_texts(head, "guid|id"), _attributes(head, "item", "rdf:about"))
+        links = F.concat(_texts(head, "link"), _attributes(head, _ALTERNATE_LINK, "href"))
+        terms = F.concat(_texts(head, "category|dc:subject"), _attributes(head, "category", "term"))
+        description = F.get(filled_terms(_texts(piece, *DESCRIPTIONS)), 0)
+        return F.struct(
+            ids.alias("guid"),
+            F.transform(_texts(head, "title"), sanitize).alias("title"),
+            filled_terms(links).alias("link"),
+            F.array(sanitize(description)).alias("description"),
+            _texts(head, *DATES).alias("pubDate"),
+            terms.alias("category"),
+        )
+
+    return let(_without(piece, *DESCRIPTIONS), gather)
+
+
+def _element(name: str) -> str:
+    return rf"(?is)<({name})(?:\s[^<>]*+)?(?<!/)>(.*?)</\1\s*>"
+
+
+def _without(piece: Column, *names: str) -> Column:
+    return F.regexp_replace(piece, _element("|".join(names)), "")
 
 
 def _texts(piece: Column, *names: str) -> Column:
-    patterns = (rf"(?is)<({name})(?:\s[^<>]*+)?(?<!/)>(.*?)</\1\s*>" for name in names)
-    return _resolved(F.concat(*(F.regexp_extract_all(piece, F.lit(p), 2) for p in patterns)))
+    found = (F.regexp_extract_all(piece, F.lit(_element(name)), 2) for name in names)
+    return _resolved(F.concat(*found))
 
 
 def _attributes(piece: Column, element: str, attribute: str) -> Column:
@@ -96,6 +160,11 @@ def _resolved(texts: Column) -> Column:
     return F.transform(texts, lambda text: F.btrim(unescape(text), F.lit(" \t\r\n")))
 
 
+def _time(text: Column) -> Column:
+    """Beyond what a strict feed may say: named zones, and ISO 8601 without a zone, taken as UTC."""
+    return F.coalesce(let(_with_numeric_zone(text), parse_feed_time), parse_iso_time(text))
+
+
 def _with_numeric_zone(text: Column) -> Column:
     offsets = F.create_map(*(F.lit(part) for pair in ZONE_OFFSETS.items() for part in pair))
     offset = F.try_element_at(offsets, F.substring_index(text, " ", -1))

@@ -1,7 +1,10 @@
 """What candle responses and news feeds share: a verdict on each payload, and its records.
 
 A *parsed* frame has one row per distinct payload. Beside the payload's own columns it holds
-``status``, the ``reason`` for a rejection, and the list of ``records`` that the body held.
+``status``, the ``reason`` for a rejection, the list of ``records`` that the body held, how many
+more a limit ``cut``, and whether it ``is_malformed`` but could be read nonetheless.
+
+If several landing folders number their payloads separately, ``landing`` tells them apart.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +15,14 @@ from tickwire.operators.frames import where_parsed
 HTTP_OK = 200
 
 
+def payload_key(payloads: DataFrame) -> list[str]:
+    """The columns that identify a payload."""
+    return [name for name in ("landing", "payload_id") if name in payloads.columns]
+
+
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
     """Count a payload that landed more than once only once."""
-    return payloads.dropDuplicates(["payload_id"])
+    return payloads.dropDuplicates(payload_key(payloads))
 
 
 def was_delivered() -> Column:
@@ -22,7 +30,13 @@ def was_delivered() -> Column:
     return F.col("http_status").eqNullSafe(HTTP_OK)
 
 
-def with_verdict(payloads: DataFrame, records: Column, fault: Column) -> DataFrame:
+def with_verdict(
+    payloads: DataFrame,
+    records: Column,
+    fault: Column,
+    limit: int | None = None,
+    is_malformed: Column | bool = False,
+) -> DataFrame:
     """Make a parsed frame from each body's records and its fault, which is null if it has none.
 
     The body is kept only where the payload is rejected, since only the quarantine needs it.
@@ -30,12 +44,16 @@ def with_verdict(payloads: DataFrame, records: Column, fault: Column) -> DataFra
     http_fault = F.coalesce(F.concat(F.lit("HTTP status "), "http_status"), F.lit("no response"))
     accepted = F.col("reason").isNull()
     status = F.when(accepted, "accepted").when(was_delivered(), "bad_body").otherwise("http_error")
+    kept = records if limit is None else F.slice(records, 1, limit)
+    cut = F.lit(0) if limit is None else F.array_size(records) - limit
     return payloads.withColumn(
         "reason", F.when(was_delivered(), fault).otherwise(http_fault)
     ).withColumns(
         {
             "status": status,
-            "records": F.when(accepted, records),
+            "records": F.when(accepted, kept),
+            "cut": F.greatest(F.when(accepted, cut), F.lit(0)).cast("long"),
+            "is_malformed": accepted & F.lit(is_malformed),
             "body": F.when(~accepted, F.col("body")),
         }
     )
@@ -45,8 +63,9 @@ def records_of(parsed: DataFrame) -> DataFrame:
     """One row per record of the accepted payloads, with its position in the payload from 0."""
     # Exploding the bare column would add an inferred filter that parses every body again.
     records = F.posexplode(F.coalesce("records", F.array())).alias("position", "record")
-    return parsed.select("payload_id", "fetched_at", records).select(
-        "payload_id", "position", "fetched_at", "record.*"
+    key = payload_key(parsed)
+    return parsed.select(*key, "fetched_at", records).select(
+        *key, "position", "fetched_at", "record.*"
     )
 
 
@@ -56,13 +75,15 @@ def rejected_payloads(parsed: DataFrame) -> DataFrame:
 
 
 def ingest_summary(kind: str, parsed: DataFrame, added: DataFrame) -> DataFrame:
-    """Account for each payload: its status, and the records it fetched, added and skipped."""
-    counts = added.groupBy("payload_id").agg(F.count("*").alias("added"))
+    """Account for each payload: its status, and the records it fetched, added, skipped and cut."""
+    key = payload_key(parsed)
+    counts = added.groupBy(*key).agg(F.count("*").alias("added"))
     fetched = F.coalesce(F.array_size("records"), F.lit(0)).cast("long")
+    skipped = (F.col("fetched") - F.col("added")).alias("skipped")
+    figures = ("status", "fetched", "added", skipped, "cut", "is_malformed")
     return (
-        parsed.select("payload_id", "status", fetched.alias("fetched"))
-        .join(counts, "payload_id", "left")
+        parsed.withColumn("fetched", fetched)
+        .join(counts, key, "left")
         .fillna({"added": 0})
-        .select(F.lit(kind).alias("kind"), "payload_id", "status", "fetched", "added")
-        .withColumn("skipped", F.col("fetched") - F.col("added"))
+        .select(F.lit(kind).alias("kind"), *key, *figures)
     )

@@ -21,7 +21,13 @@ from tickwire.plans.stage import stage
 from tickwire.session import side_by_side
 from tickwire.sources import json_files
 from tickwire.sources.scratch import checkpointed, scratch_location
-from tickwire.sources.snapshot import SNAPSHOT_TIME, read_table, working_copy
+from tickwire.sources.snapshot import (
+    SNAPSHOT_TIME,
+    feed_landings,
+    read_landings,
+    read_table,
+    working_copy,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -58,7 +64,8 @@ def salvage_broken_feeds(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def parse_any_feed(spark: SparkSession, snapshot: str) -> DataFrame:
     """The entries of every delivered feed, whatever its dialect or state, with safe HTML."""
-    return lenient_feeds.parse_any_feed(read_table(spark, snapshot, ARTICLES.payloads))
+    landed = read_landings(spark, ARTICLES.payloads, feed_landings(snapshot))
+    return lenient_feeds.parse_any_feed(landed).withColumnRenamed("landing", "table_name")
 
 
 def collect_candles(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -83,7 +90,7 @@ def ingest_summary(spark: SparkSession, snapshot: str) -> DataFrame:
         stored = read_table(spark, snapshot, kind.documents).select(*key).distinct()
         return payloads.ingest_summary(kind.name, parsed, sightings.join(stored, key, "left_anti"))
 
-    return union_all(side_by_side(spark, summarise, KINDS))
+    return union_all(side_by_side(spark, summarise, KINDS)).drop("cut", "is_malformed")
 
 
 def scan_documents(

@@ -62,6 +62,12 @@ _RULES = {
 }
 
 
+def declared_keys(staged: StructType) -> list[str]:
+    """The JSON keys that an envelope is expected to have: its id, and all that staging unpacks."""
+    _, _, _, *content = staged.names
+    return ["_id", *(JSON_KEYS.get(name, name) for name in content)]
+
+
 def unpack(envelopes: DataFrame, staged: StructType, run_time: datetime) -> DataFrame:
     """Type each envelope by a staged table's schema, parsing its JSON once.
 

@@ -15,7 +15,7 @@ class SaltedGroups:
     that row once for each of them, so a rare key is not copied and a hot one reaches every task.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], spread_by: str) -> None:
+    def __init__(self, rows: DataFrame, key: Sequence[str], spread_by: Column | str) -> None:
         salts = F.lit(shuffle_partitions(rows.sparkSession))
         self._rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
         self._key = list(key)

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwire.functions.times import literal
+from tickwire.operators.groups import SaltedGroups
 
 MAX_BROADCAST_BYTES = 128 << 20
 
 # What a row costs in a broadcast hash table beyond its values.
 _BYTES_PER_ENTRY = 100
-_SALTS = 8
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -68,16 +68,15 @@ class KeySet:
 
     def missing_from(self, table: DataFrame) -> DataFrame:
         """The rows of the batch whose key the table does not hold."""
-        found = self.find_in(table.select(*self.key)).distinct()
+        stored = table.select(*self.key)
+        found = self.find_in(stored if self.is_small else stored.distinct()).distinct()
         return self.batch.join(found, self.key, "left_anti").select(*self.batch.columns)
 
     def _join(self, table: DataFrame, how: str) -> DataFrame:
         keys = self.batch.select(*self.key)
         if self.is_small:
             return table.join(F.broadcast(keys), self.key, how).select(*table.columns)
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
-        return (
-            table.withColumn("_salt", F.spark_partition_id() % _SALTS)
-            .join(keys.distinct().withColumn("_salt", every_salt), [*self.key, "_salt"], how)
-            .select(*table.columns)
-        )
+        groups = SaltedGroups(table, self.key, F.struct(*table.columns))
+        wanted = keys.distinct().withColumn("_wanted", F.lit(True))
+        marked = groups.attach(groups.summary().join(wanted, self.key))
+        return marked.where(F.isnotnull("_wanted") == (how == "left_semi")).select(*table.columns)

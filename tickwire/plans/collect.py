@@ -1,5 +1,6 @@
 """Collection: from landed payloads to the document stores."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -9,15 +10,19 @@ from pyspark.sql import functions as F
 from tickwire.ingest.documents import as_documents, with_defaults
 from tickwire.ingest.kinds import Kind
 from tickwire.ingest.payloads import ingest_summary, records_of, rejected_payloads
-from tickwire.operators.keys import first_per_key
+from tickwire.operators.keys import KeySet, first_per_key
 from tickwire.operators.ranking import numbered
 from tickwire.session import together
-from tickwire.sources.scratch import cached
+from tickwire.sources.scratch import cached, checkpointed
 from tickwire.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
+PAYLOAD_KEY = ("landing", "payload_id")
+
 # Which of several sightings of a record is stored: the first to be fetched, or the first to land.
-POLL_ORDER = ("fetched_at", "payload_id", "position")
-LANDING_ORDER = ("payload_id", "position")
+POLL_ORDER = ("fetched_at", *PAYLOAD_KEY, "position")
+LANDING_ORDER = (*PAYLOAD_KEY, "position")
 
 
 def collect(
@@ -25,11 +30,16 @@ def collect(
 ) -> DataFrame:
     """Store the records whose key is not stored yet, and return the new documents as stored.
 
-    Rejected payloads go to the quarantine, and every payload's counts to the log. The store is
-    written last, so a run that follows a stop still finds the same records to be new.
+    Rejected payloads go to the quarantine and every payload's counts to the log, both before the
+    store is written. Only after that do the payloads count as handled, so a run that follows a stop
+    takes them again. Of a handled payload nothing but the id is ever read.
     """
     store = warehouse.table(kind.documents)
-    log = warehouse.table(f"{kind.payloads}_log")
+    log, handled = (warehouse.table(f"{kind.payloads}_{part}") for part in ("log", "handled"))
+    payloads = _with_landing(payloads, kind)
+    if handled.version().paths:
+        waiting = handled.unseen(payloads.select(*PAYLOAD_KEY), PAYLOAD_KEY)
+        payloads = KeySet(checkpointed(waiting), PAYLOAD_KEY).find_in(payloads)
     with (
         cached(kind.parse(payloads)) as parsed,
         cached(first_per_key(records_of(parsed), kind.record_key, order)) as sightings,
@@ -40,15 +50,19 @@ def collect(
         together(
             warehouse.spark,
             lambda: set_aside_payloads(warehouse, kind, parsed),
-            lambda: log.append(log.unseen(summary, ["payload_id"])),
+            lambda: log.append(log.unseen(summary, PAYLOAD_KEY)),
+            lambda: _warn_about_losses(kind, parsed),
         )
-    return store.append(added)
+    stored = store.append(added)
+    handled.append(payloads.select(*PAYLOAD_KEY).distinct())
+    return stored
 
 
 def set_aside_payloads(warehouse: Warehouse, kind: Kind, parsed: DataFrame) -> DataFrame:
     """Quarantine the rejected payloads that are not there yet, and return them as stored."""
     quarantine = warehouse.quarantine(kind.payloads)
-    return quarantine.append(quarantine.unseen(rejected_payloads(parsed), ["payload_id"]))
+    rejected = _with_landing(rejected_payloads(parsed), kind)
+    return quarantine.append(quarantine.unseen(rejected, PAYLOAD_KEY))
 
 
 def append_documents(
@@ -58,3 +72,20 @@ def append_documents(
     store = warehouse.table(kind.documents)
     complete = with_defaults(documents, batch_time, batch_number=store.version().number)
     return store.append(complete.withColumn("payload_id", F.lit(None)))
+
+
+def _with_landing(payloads: DataFrame, kind: Kind) -> DataFrame:
+    """Payloads that name no landing folder are from the kind's usual one."""
+    is_named = "landing" in payloads.columns
+    return payloads if is_named else payloads.withColumn("landing", F.lit(kind.payloads))
+
+
+def _warn_about_losses(kind: Kind, parsed: DataFrame) -> None:
+    troubles = {
+        "payloads are unusable and were set aside": F.count("reason"),
+        "payloads are malformed and were read as far as possible": F.count_if("is_malformed"),
+        "records were cut by the limit": F.sum("cut"),
+    }
+    for trouble, count in zip(troubles, parsed.agg(*troubles.values()).first(), strict=True):
+        if count:
+            logger.warning("%s: %d %s", kind.name, count, trouble)

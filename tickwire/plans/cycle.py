@@ -1,14 +1,18 @@
-"""One whole cycle, from landed payloads to the marts."""
+"""Whole runs, from landed payloads to the marts or to the enriched news."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from tickwire.ingest.kinds import Kind
+from pyspark.sql import DataFrame
+
+from tickwire.ingest.kinds import Kind, articles_from
 from tickwire.plans.collect import collect
 from tickwire.plans.load import load
+from tickwire.plans.models import update_enriched_news
 from tickwire.plans.refresh import RefreshOptions, TableStatus, refresh
+from tickwire.plans.stage import stage
 from tickwire.session import side_by_side
-from tickwire.sources.snapshot import read_input
+from tickwire.sources.snapshot import read_input, read_landings
 from tickwire.sources.warehouse import Warehouse
 
 
@@ -30,3 +34,21 @@ def run_cycle(
 
     side_by_side(warehouse.spark, ingest, landing)
     return refresh(warehouse, run_time, options or RefreshOptions(quarantine=True))
+
+
+def run_news(
+    warehouse: Warehouse,
+    landings: Sequence[str],
+    run_time: datetime,
+    entry_limit: int | None = None,
+) -> DataFrame:
+    """Collect feeds of any dialect, broken ones included, and load, stage and enrich the stories.
+
+    Returns the newly stored documents. Like a cycle, a run that stopped is resumed by repeating it.
+    """
+    kind = articles_from(any_feed=True, entry_limit=entry_limit)
+    stored = collect(warehouse, kind, read_landings(warehouse.spark, kind.payloads, landings))
+    load(warehouse, kind, run_time)
+    stage(warehouse, kind, run_time)
+    update_enriched_news(warehouse, run_time)
+    return stored

@@ -1,5 +1,7 @@
 """The layers above staging, derived from a snapshot without storing them in a warehouse."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwire.market.bars import daily_bars
@@ -10,7 +12,9 @@ from tickwire.news.sentiment import daily_sentiment
 from tickwire.session import together
 from tickwire.sources.scratch import checkpointed
 from tickwire.sources.snapshot import read_table
-from tickwire.sources.warehouse import LAYERS
+from tickwire.sources.warehouse import DATA_LAYERS, LAYERS
+
+_IMPACT_INPUTS = ("symbol", "trade_date", "price_change_pct", "daily_volume")
 
 
 def bars_of(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -25,7 +29,7 @@ def news_of(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def impact_of(spark: SparkSession, snapshot: str) -> DataFrame:
     """The news mart. However often it is read, candles and articles are scanned once."""
-    return news_impact(*_daily_figures(spark, snapshot))
+    return news_impact(*_daily_figures(spark, snapshot, _IMPACT_INPUTS))
 
 
 def models_of(spark: SparkSession, snapshot: str) -> dict[str, DataFrame]:
@@ -39,15 +43,19 @@ def models_of(spark: SparkSession, snapshot: str) -> dict[str, DataFrame]:
     }
 
 
-def layers_of(spark: SparkSession, snapshot: str) -> dict[str, DataFrame]:
-    """All eight tables from the raw layer to the marts, by name."""
+def layers_of(
+    spark: SparkSession, snapshot: str, layers: Sequence[str] = DATA_LAYERS
+) -> dict[str, DataFrame]:
+    """The raw and staged tables by name, and the derived ones if any of ``layers`` needs them."""
     given = {name: read_table(spark, snapshot, name) for name in (*LAYERS["raw"], *LAYERS["stg"])}
-    return given | models_of(spark, snapshot)
+    return given if set(layers) <= {"raw", "stg"} else given | models_of(spark, snapshot)
 
 
-def _daily_figures(spark: SparkSession, snapshot: str) -> list[DataFrame]:
+def _daily_figures(
+    spark: SparkSession, snapshot: str, bar_columns: Sequence[str] = ("*",)
+) -> list[DataFrame]:
     return together(
         spark,
         lambda: checkpointed(daily_sentiment(news_of(spark, snapshot))),
-        lambda: checkpointed(bars_of(spark, snapshot)),
+        lambda: checkpointed(bars_of(spark, snapshot).select(*bar_columns)),
     )

@@ -3,9 +3,15 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickwire.ingest.documents import latest_documents, to_envelopes
+from tickwire.functions.times import literal
+from tickwire.ingest.documents import identify_texts, latest_documents, to_envelopes
 from tickwire.ingest.kinds import Kind
+from tickwire.operators.frames import spread, where_present
+from tickwire.operators.keys import first_per_key, last_per_key
+from tickwire.sources.json_files import read_document_texts
+from tickwire.sources.scratch import checkpointed
 from tickwire.sources.table import Mark, Table
 from tickwire.sources.warehouse import Warehouse
 
@@ -33,6 +39,21 @@ def load_documents(
     return target.append(target.unseen(envelopes, ["id"]), mark)
 
 
+def load_export(warehouse: Warehouse, kind: Kind, export: str, run_time: datetime) -> DataFrame:
+    """Load a folder of JSON lines, whatever fields they hold; return the new envelopes as stored.
+
+    A document's text is kept as it is. Loaded ids are skipped, the last document of a repeated id
+    wins, and each distinct text without a usable id goes to the quarantine once.
+    """
+    texts = spread(read_document_texts(warehouse.spark, export))
+    documents = checkpointed(identify_texts(texts)).withColumn("process_at", literal(run_time))
+    rejected = where_present(documents, "reason").withColumn("digest", F.sha2("data", 256))
+    quarantine, target = warehouse.quarantine(kind.documents), warehouse.table(kind.raw)
+    quarantine.append(quarantine.unseen(first_per_key(rejected, ["digest"], ["place"]), ["digest"]))
+    envelopes = last_per_key(where_present(documents, "id"), ["id"], ["place"])
+    return target.append(target.unseen(envelopes.withColumn("seq_no", F.lit(None)), ["id"]))
+
+
 def upsert_documents(documents: DataFrame, target: Table, run_time: datetime) -> DataFrame:
     """Add or replace the envelope of each document id, and return these as stored.
 

@@ -1,5 +1,6 @@
 """Building the aggregate layer and the marts, in full or by increments."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,8 +8,13 @@ from pyspark.sql import functions as F
 
 from tickwire.functions.times import literal
 from tickwire.market.bars import BAR_KEY, countable, daily_bars, lookback_start
+from tickwire.market.trends import market_overview
 from tickwire.news.enrichment import enrich_news
+from tickwire.news.impact import news_impact
+from tickwire.news.sentiment import daily_sentiment
 from tickwire.operators.keys import KeySet
+from tickwire.plans.screening import usable_rows
+from tickwire.session import side_by_side
 from tickwire.sources.scratch import cached
 from tickwire.sources.warehouse import Warehouse, stamped
 
@@ -18,6 +24,29 @@ def rebuild(warehouse: Warehouse, name: str, rows: DataFrame, run_time: datetime
     return warehouse.table(name).replace(stamped(rows, run_time)).drop("processed_dttm")
 
 
+def rebuild_aggregates(
+    warehouse: Warehouse, candles: DataFrame, articles: DataFrame, run_time: datetime
+) -> None:
+    """Replace the bars and the enriched news with those of these staged rows."""
+    tables = {"daily_bars": daily_bars(candles), "enriched_news": enrich_news(articles)}
+    rebuild_all(warehouse, tables, run_time)
+
+
+def rebuild_marts(warehouse: Warehouse, run_time: datetime) -> None:
+    """Replace both marts with what the stored aggregates give."""
+    bars, news = warehouse.read("daily_bars"), warehouse.read("enriched_news")
+    tables = {
+        "market_overview": market_overview(bars),
+        "news_impact": news_impact(daily_sentiment(news), bars),
+    }
+    rebuild_all(warehouse, tables, run_time)
+
+
+def rebuild_all(warehouse: Warehouse, tables: Mapping[str, DataFrame], run_time: datetime) -> None:
+    """Replace several tables side by side."""
+    side_by_side(warehouse.spark, lambda n: rebuild(warehouse, n, tables[n], run_time), tables)
+
+
 def update_daily_bars(
     warehouse: Warehouse, run_time: datetime, loaded_before: datetime | None = None
 ) -> None:
@@ -28,8 +57,7 @@ def update_daily_bars(
     """
     target = warehouse.table("daily_bars")
     start = lookback_start(target.highest("trade_date"))
-    candles = warehouse.table("candles").since("open_time", start)
-    bars = daily_bars(_loaded_before(candles, loaded_before))
+    bars = daily_bars(seen_by(_candles_since(warehouse, "open_time", start), loaded_before))
     target.delete_insert(stamped(bars, run_time), BAR_KEY)
 
 
@@ -38,16 +66,18 @@ def repair_daily_bars(
 ) -> DataFrame:
     """Recompute the bar of every candle loaded since a time, however old; return these bars.
 
-    This brings in the late candles that the look-back misses, without rebuilding other bars.
+    This brings in the late candles that the look-back misses, without rebuilding other bars. The
+    marts are rebuilt afterwards, so that they agree with the bars.
     """
-    candles = warehouse.table("candles")
-    arrivals = countable(candles.since("process_at", loaded_since))
+    arrivals = countable(_candles_since(warehouse, "process_at", loaded_since))
     with cached(arrivals.select(*BAR_KEY).distinct()) as stale:
         keys = KeySet(stale, BAR_KEY)
         _, first_day = keys.lowest
-        candidates = countable(candles.since("open_time", lookback_start(first_day, days=0)))
-        bars = stamped(daily_bars(keys.find_in(candidates)), run_time)
-        return warehouse.table("daily_bars").delete_insert(bars, BAR_KEY)
+        candidates = _candles_since(warehouse, "open_time", lookback_start(first_day, days=0))
+        bars = stamped(daily_bars(keys.find_in(countable(candidates))), run_time)
+        repaired = warehouse.table("daily_bars").delete_insert(bars, BAR_KEY)
+    rebuild_marts(warehouse, run_time)
+    return repaired
 
 
 def update_enriched_news(
@@ -55,9 +85,15 @@ def update_enriched_news(
 ) -> None:
     """Enrich the newly loaded articles, which replace all earlier rows with their ids."""
     target = warehouse.table("enriched_news")
-    articles = _loaded_before(warehouse.table("articles").newer_than(target), loaded_before)
+    arrivals = usable_rows(warehouse, "articles", warehouse.table("articles").newer_than(target))
+    articles = seen_by(arrivals, loaded_before)
     target.delete_insert(stamped(enrich_news(articles), run_time), ["news_id"])
 
 
-def _loaded_before(rows: DataFrame, cutoff: datetime | None) -> DataFrame:
+def seen_by(rows: DataFrame, cutoff: datetime | None) -> DataFrame:
+    """The rows that a run at a past time saw, being loaded before it; all rows if that is None."""
     return rows if cutoff is None else rows.where(F.col("process_at") < literal(cutoff))
+
+
+def _candles_since(warehouse: Warehouse, column: str, start: datetime | None) -> DataFrame:
+    return usable_rows(warehouse, "candles", warehouse.table("candles").since(column, start))

@@ -2,17 +2,18 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwire import schemas
 from tickwire.functions.times import literal
 from tickwire.operators.frames import from_values
+from tickwire.plans.models import seen_by
 from tickwire.quality import history
 from tickwire.quality.anomalies import Monitor, run_monitors
 from tickwire.quality.checks import run_checks
@@ -21,15 +22,15 @@ from tickwire.sources.warehouse import DATA_LAYERS, LAYER_OF, Warehouse
 
 logger = logging.getLogger(__name__)
 
-# A monitor warns about this many of its table's latest days; older anomalies are only kept.
-WARNING_DAYS = 2
-
 # What a failed read, job or write raises.
 JOB_ERRORS = (PySparkException, Py4JJavaError, OSError)
 
 # The table, column and check name under which a monitor reports.
 Identity = tuple[str, str | None, str]
 
+# The day leads, so that merging a run's metrics and alerts passes over the files of other days.
+_METRIC_KEY = ("bucket_date", "metric_id")
+
 
 class Outcome(NamedTuple):
     """How one check or monitor went. ``failures`` is None if it could not run."""
@@ -67,13 +68,33 @@ def record_outcomes(
 def record_metrics(warehouse: Warehouse, scored: DataFrame, run_time: datetime) -> DataFrame:
     """Keep scored metrics in the history, each series and day once, and return them as stored."""
     records = history.as_metric_records(scored, run_time)
-    return warehouse.table("metric_history").delete_insert(records, ["metric_id"])
+    return warehouse.table("metric_history").delete_insert(records, _METRIC_KEY)
+
+
+def raise_alerts(warehouse: Warehouse, metrics: DataFrame, run_time: datetime) -> DataFrame:
+    """Add an alert for each anomaly that has none yet, whatever its day; return this run's alerts.
+
+    Alerts are never changed or withdrawn, and a repeated run returns the same ones.
+    """
+    alerts = warehouse.table("alerts")
+    anomalies = metrics.where("is_anomaly").withColumnsRenamed(
+        {"detected_at": "raised_at", "metric_value": "observed"}
+    )
+    alerts.append(alerts.unseen(anomalies, _METRIC_KEY))
+    return alerts.read().where(F.col("raised_at") == literal(run_time))
 
 
 def monitor_layers(
-    warehouse: Warehouse, layers: Sequence[str], run_time: datetime, full: bool = False
+    warehouse: Warehouse,
+    layers: Sequence[str],
+    run_time: datetime,
+    full: bool = False,
+    loaded_before: datetime | None = None,
 ) -> list[Outcome]:
-    """Run the monitors of some layers. Even a monitor that cannot run only reports an outcome.
+    """Run the monitors of some layers, which warn and log if they raise new alerts.
+
+    Even a monitor that cannot run only reports an outcome. ``loaded_before`` hides the staged rows
+    that were loaded from then on, to replay a run of the past.
 
     A refresh adds no rows to a past load day. So unless ``full`` is set, a monitor of load days
     measures only from the last day in its history on, and takes the days before from that history.
@@ -82,8 +103,9 @@ def monitor_layers(
     if not monitors:
         return []
     try:
-        scored = _score(warehouse, monitors, full)
-        found = _recent_anomalies(record_metrics(warehouse, scored, run_time))
+        scored = _score(warehouse, monitors, full, loaded_before)
+        metrics = record_metrics(warehouse, scored, run_time)
+        found = _announce(raise_alerts(warehouse, metrics, run_time))
     except JOB_ERRORS:
         logger.exception("the monitors of %s could not run", ", ".join(layers))
         return [Outcome(*identity, "warn", "error", None) for identity in monitors]
@@ -95,18 +117,22 @@ def monitor_layers(
 
 def write_quality_report(warehouse: Warehouse, until: datetime, days_back: int = 1) -> DataFrame:
     """Replace the report on the last days of the check history, and return it as stored."""
-    report = history.quality_report(warehouse.read("check_results"), until, days_back)
+    results = warehouse.table("check_results").since("detected_at", until - timedelta(days_back))
+    report = history.quality_report(results, until, days_back)
     return warehouse.table("quality_report").replace(report)
 
 
-def _score(warehouse: Warehouse, monitors: Mapping[Identity, Monitor], full: bool) -> DataFrame:
+def _score(
+    warehouse: Warehouse, monitors: Mapping[Identity, Monitor], full: bool, cutoff: datetime | None
+) -> DataFrame:
     stored = warehouse.read("metric_history")
     newest = stored.groupBy(_identity()).agg(F.max("bucket_date").cast(schemas.TIME))
     last_days = {} if full else {tuple(identity): day for identity, day in newest.collect()}
     watched, is_settled = {}, F.lit(False)
     for identity, monitor in monitors.items():
         start = last_days.get(identity) if monitor.day == "process_at" else None
-        watched[monitor] = warehouse.table(monitor.table).since(monitor.day, start)
+        rows = warehouse.table(monitor.table).since(monitor.day, start)
+        watched[monitor] = seen_by(rows, cutoff) if LAYER_OF[monitor.table] == "stg" else rows
         if start:
             is_earlier = F.col("bucket_date") < literal(start).cast("date")
             is_settled |= (_identity() == F.lit(list(identity))) & is_earlier
@@ -119,15 +145,12 @@ def _identity() -> Column:
     return F.array("table_name", own_column, "check_name")
 
 
-def _recent_anomalies(metrics: DataFrame) -> dict[Identity, int]:
-    """The number of recent anomalies of each monitor that has any."""
-    last_date = F.max("bucket_date").over(Window.partitionBy("monitor"))
-    counts = (
-        metrics.groupBy(_identity().alias("monitor"), "bucket_date")
-        .agg(F.count_if("is_anomaly").alias("anomalies"))
-        .withColumn("age", F.date_diff(last_date, "bucket_date"))
-        .where((F.col("age") < WARNING_DAYS) & (F.col("anomalies") > 0))
-        .groupBy("monitor")
-        .sum("anomalies")
-    )
-    return {tuple(identity): count for identity, count in counts.collect()}
+def _announce(alerts: DataFrame) -> dict[Identity, int]:
+    """Log one warning for each monitor that has alerts, and return how many each has."""
+    figures = F.count("*"), F.min("bucket_date"), F.max("bucket_date")
+    counts = {}
+    for identity, count, first, last in alerts.groupBy(_identity()).agg(*figures).collect():
+        monitor = " ".join(filter(None, identity))
+        logger.warning("%s: %d new anomalies from %s to %s", monitor, count, first, last)
+        counts[tuple(identity)] = count
+    return counts

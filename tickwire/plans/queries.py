@@ -6,20 +6,30 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwire.ingest.kinds import KINDS
+from tickwire.ingest.kinds import ARTICLES, KINDS, Kind
 from tickwire.operators.frames import from_values
-from tickwire.plans.cycle import run_cycle
+from tickwire.operators.keys import KeySet
+from tickwire.plans.audit import audit
+from tickwire.plans.cycle import run_cycle, run_news
 from tickwire.plans.derived import models_of
-from tickwire.plans.models import rebuild
+from tickwire.plans.load import load
+from tickwire.plans.models import rebuild_all, update_daily_bars
 from tickwire.plans.publish import publish, read_published
 from tickwire.plans.refresh import REFRESHED_LAYERS, RefreshOptions, refresh
+from tickwire.plans.stage import stage
 from tickwire.reports.views import impact_with_market
 from tickwire.schemas import LONG, TEXT, columns
 from tickwire.session import side_by_side
 from tickwire.sources.catalog import run_sql
 from tickwire.sources.database import Database, embedded_database
 from tickwire.sources.scratch import checkpointed
-from tickwire.sources.snapshot import SNAPSHOT_TIME, table_path, working_copy
+from tickwire.sources.snapshot import (
+    EARLIER_RUN_TIME,
+    SNAPSHOT_TIME,
+    feed_landings,
+    table_path,
+    working_copy,
+)
 from tickwire.sources.warehouse import LAYERS, Warehouse
 
 # How much data backs each symbol's trend?
@@ -39,6 +49,7 @@ TREND_EVIDENCE_SQL = """
 
 _RAW_AND_STAGED = (*LAYERS["raw"], *LAYERS["stg"])
 _STATUSES = columns(table_name=TEXT, layer=TEXT, status=TEXT, row_count=LONG, failed_checks=LONG)
+_AUDITS = columns(phase=TEXT, kind=TEXT, audit=TEXT, findings=LONG, status=TEXT)
 
 
 def refresh_gated(
@@ -80,13 +91,45 @@ def landing_to_marts(
     return _marts(warehouse)
 
 
+def feeds_to_enriched_news(
+    spark: SparkSession, snapshot: str, run_time: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Carry the stories of all feeds to the enriched news, and return those that were new."""
+    warehouse = working_copy(spark, snapshot, ARTICLES.documents, ARTICLES.raw, ARTICLES.name)
+    stored = run_news(warehouse, feed_landings(snapshot), run_time)
+    new_ids = KeySet(stored.select(F.col("doc_id").alias("news_id")), ["news_id"])
+    return new_ids.find_in(warehouse.read("enriched_news").drop("processed_dttm"))
+
+
+def audit_warehouse(
+    spark: SparkSession,
+    snapshot: str,
+    earlier_run: datetime = EARLIER_RUN_TIME,
+    run_time: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
+    """Audit a warehouse with the bars of an earlier run, before and after loading and staging."""
+    warehouse = working_copy(spark, snapshot, *LAYERS["docs"], *_RAW_AND_STAGED)
+    update_daily_bars(warehouse, earlier_run, loaded_before=earlier_run)
+
+    def audited(phase: str) -> list[tuple]:
+        results = audit(warehouse, run_time, f"{warehouse.root}/audits/{phase}")
+        return [(phase, *result) for result in results]
+
+    def catch_up(kind: Kind) -> None:
+        load(warehouse, kind, run_time)
+        stage(warehouse, kind, run_time)
+
+    before = audited("before")
+    side_by_side(spark, catch_up, KINDS)
+    return from_values(spark, before + audited("after"), _AUDITS)
+
+
 def query_layers(
     spark: SparkSession, snapshot: str, statement: str = TREND_EVIDENCE_SQL
 ) -> DataFrame:
     """Answer a statement over the layers ``raw``, ``stg``, ``ods`` and ``dm``."""
     warehouse = working_copy(spark, snapshot, *_RAW_AND_STAGED)
-    models = models_of(spark, snapshot)
-    side_by_side(spark, lambda name: rebuild(warehouse, name, models[name], SNAPSHOT_TIME), models)
+    rebuild_all(warehouse, models_of(spark, snapshot), SNAPSHOT_TIME)
     return run_sql(warehouse, statement)
 
 

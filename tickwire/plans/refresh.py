@@ -9,15 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tickwire.ingest.kinds import KINDS, Kind
-from tickwire.market.bars import daily_bars
-from tickwire.market.trends import market_overview
-from tickwire.news.enrichment import enrich_news
-from tickwire.news.impact import news_impact
-from tickwire.news.sentiment import daily_sentiment
 from tickwire.plans import models, monitoring
 from tickwire.plans.monitoring import Outcome
+from tickwire.plans.screening import lift_screening, screen, usable_rows
 from tickwire.plans.stage import restage, stage
-from tickwire.quality.quarantine import split_staged
 from tickwire.session import side_by_side, together
 from tickwire.sources.warehouse import LAYERS, Warehouse
 
@@ -82,7 +77,7 @@ class _Refresh:
             if layer in self.options.layers and not monitoring.any_failed(outcomes):
                 build()
                 built.append(layer)
-                tables = self.warehouse.read_layers({"stg", layer}) | self.kept
+                tables = {name: self.read(name) for name in {"candles", *LAYERS[layer]}}
                 outcomes += monitoring.check_layers(tables, [layer])
         statuses, _ = together(
             self.spark,
@@ -94,41 +89,28 @@ class _Refresh:
     def build_staging(self) -> None:
         def build(kind: Kind) -> None:
             (restage if self.options.full else stage)(self.warehouse, kind, self.run_time)
-            self.usable_rows(kind.name)
+            if self.options.quarantine:
+                self.kept[kind.name] = screen(self.warehouse, kind.name)
+            elif self.options.full:
+                lift_screening(self.warehouse, kind.name)
 
         side_by_side(self.spark, build, KINDS)
 
-    def usable_rows(self, name: str) -> DataFrame:
-        """A staged table's rows, less those that the quarantine, if it is on, sets aside."""
-        if not self.options.quarantine:
-            return self.warehouse.read(name)
-        if name not in self.kept:
-            self.kept[name], set_aside = split_staged(self.warehouse.read(name), name)
-            self.warehouse.quarantine(name).replace(set_aside)
-        return self.kept[name]
+    def read(self, name: str) -> DataFrame:
+        return self.kept[name] if name in self.kept else usable_rows(self.warehouse, name)
 
     def build_aggregates(self) -> None:
+        if self.options.quarantine and not self.kept:
+            self.kept = {name: screen(self.warehouse, name) for name in LAYERS["stg"]}
         if self.options.full or self.options.quarantine:
-            self.rebuild(
-                daily_bars=daily_bars(self.usable_rows("candles")),
-                enriched_news=enrich_news(self.usable_rows("articles")),
-            )
+            staged = self.read("candles"), self.read("articles")
+            models.rebuild_aggregates(self.warehouse, *staged, self.run_time)
         else:
             updates = (models.update_daily_bars, models.update_enriched_news)
             side_by_side(self.spark, lambda update: update(self.warehouse, self.run_time), updates)
 
     def build_marts(self) -> None:
-        bars, news = self.warehouse.read("daily_bars"), self.warehouse.read("enriched_news")
-        self.rebuild(
-            market_overview=market_overview(bars),
-            news_impact=news_impact(daily_sentiment(news), bars),
-        )
-
-    def rebuild(self, **tables: DataFrame) -> None:
-        def write(name: str) -> None:
-            models.rebuild(self.warehouse, name, tables[name], self.run_time)
-
-        side_by_side(self.spark, write, tables)
+        models.rebuild_marts(self.warehouse, self.run_time)
 
     def summarise(self, built: Sequence[str], outcomes: Sequence[Outcome]) -> list[TableStatus]:
         def complete(status: TableStatus) -> TableStatus:

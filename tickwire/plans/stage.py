@@ -6,10 +6,14 @@ staged table moves its high-water mark past the rejected envelopes.
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tickwire.ingest.kinds import Kind
 from tickwire.ingest.staging import accepted_rows, rejected_envelopes, unpack
 from tickwire.operators.frames import spread
 from tickwire.sources.scratch import cached
+from tickwire.sources.table import Table
 from tickwire.sources.warehouse import Warehouse
 
 
@@ -24,7 +28,7 @@ def stage(warehouse: Warehouse, kind: Kind, run_time: datetime) -> None:
     with cached(unpack(envelopes, target.schema, run_time)) as unpacked:
         warehouse.quarantine(kind.raw).delete_insert(rejected_envelopes(unpacked, kind.raw), ["id"])
         if kind.staged_key:
-            target.delete_insert(accepted_rows(unpacked), kind.staged_key)
+            target.delete_insert(_by_day(accepted_rows(unpacked), target), kind.staged_key)
         else:
             target.append(accepted_rows(unpacked))
 
@@ -38,3 +42,8 @@ def restage(warehouse: Warehouse, kind: Kind, run_time: datetime) -> None:
     unpacked = unpack(spread(warehouse.read(kind.raw)), target.schema, run_time)
     warehouse.quarantine(kind.raw).replace(rejected_envelopes(unpacked, kind.raw))
     target.replace(accepted_rows(unpacked))
+
+
+def _by_day(rows: DataFrame, target: Table) -> DataFrame:
+    """Lay rows out by day and then by id, so that date filters and id ranges skip whole files."""
+    return rows.orderBy(F.col(target.dated_by[-1]).cast("date"), target.schema.names[0])

@@ -5,7 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwire.functions.json_values import top_level_text
 from tickwire.functions.times import MICROS_PER_HOUR, epoch_micros, literal
+from tickwire.ingest.kinds import Kind
 from tickwire.operators.frames import from_values, union_all
 from tickwire.schemas import TEXT, columns
 
@@ -23,6 +25,8 @@ CANDLE_FAULTS = {
     "closes_before_opening": "close_time < open_time",
 }
 
+_LAYERS = ("in_docs", "in_raw", "in_staged")
+
 
 def freshness(
     envelopes: DataFrame,
@@ -51,13 +55,26 @@ def freshness(
     )
 
 
+def source_freshness(envelopes: DataFrame, kind: Kind, now: datetime) -> DataFrame:
+    """The freshness of a kind's raw table, and of each symbol or feed in it."""
+    return freshness(envelopes, top_level_text(F.col("data"), kind.series_key), now)
+
+
 def layer_backlog(documents: DataFrame, raw: DataFrame, staged: DataFrame, key: str) -> DataFrame:
-    """Count the ids by which layers hold them; ``key`` is the staged table's id column.
+    """Count the ids, and the stranded ones among them, by which layers hold them."""
+    return (
+        id_whereabouts(documents, raw, staged, key)
+        .groupBy(*_LAYERS)
+        .agg(F.count("*").alias("id_count"), F.count_if("is_stranded").alias("stranded_count"))
+    )
+
+
+def id_whereabouts(documents: DataFrame, raw: DataFrame, staged: DataFrame, key: str) -> DataFrame:
+    """Which layers hold each id; ``key`` is the staged table's id column.
 
     An id is stranded if it is loaded but not staged, and was loaded no later than the newest
     staged row: incremental staging will never take it.
     """
-    layers = ("in_docs", "in_raw", "in_staged")
     sightings = union_all(
         [
             documents.select(F.col("doc_id").alias("id"), F.lit(True).alias("in_docs")),
@@ -68,12 +85,10 @@ def layer_backlog(documents: DataFrame, raw: DataFrame, staged: DataFrame, key:
     high_water = staged.agg(F.max("process_at")).scalar()
     return (
         sightings.where(F.col("id") != "")
-        .fillna(False, layers)
+        .fillna(False, _LAYERS)
         .groupBy("id")
-        .agg(*(F.max(name).alias(name) for name in (*layers, "process_at")))
+        .agg(*(F.max(name).alias(name) for name in (*_LAYERS, "process_at")))
         .withColumn("is_stranded", ~F.col("in_staged") & (F.col("process_at") <= high_water))
-        .groupBy(*layers)
-        .agg(F.count("*").alias("id_count"), F.count_if("is_stranded").alias("stranded_count"))
     )
 
 

@@ -22,19 +22,22 @@ class Split(NamedTuple):
     set_aside: DataFrame
 
 
-def split_staged(stored: DataFrame, table: str) -> Split:
-    """Split a staged table, which must be read straight from its files."""
-    checks = row_checks(CHECKS, table)
+def split_staged(stored: DataFrame, table: str, among: Column | bool = True) -> Split:
+    """Split a staged table, which must be read straight from its files.
+
+    Rows that do not meet the condition ``among`` are kept unseen.
+    """
+    checks, among = row_checks(CHECKS, table), F.lit(among)
     failed = F.array_compact(F.array(*(F.when(c.is_violated(), _label(c)) for c in checks)))
-    invalid = stored.where(fails_any(checks)).withColumn("failed_checks", failed)
-    valid = stored.where(~fails_any(checks))
-    if table not in VERSION_ORDER or not stored.inputFiles():
+    invalid = stored.where(among & fails_any(checks)).withColumn("failed_checks", failed)
+    valid = stored.where(~(among & fails_any(checks)))
+    if table not in VERSION_ORDER or not valid.inputFiles():
         return Split(valid, invalid)
-    kept, superseded = _split_repeats(valid, Unique(table, ID_COLUMNS[table]))
+    kept, superseded = _split_repeats(valid, Unique(table, ID_COLUMNS[table]), among)
     return Split(kept, union_all([invalid, superseded]))
 
 
-def _split_repeats(rows: DataFrame, check: Unique) -> Split:
+def _split_repeats(rows: DataFrame, check: Unique, among: Column) -> Split:
     """Keep one row per id. Identical rows are told apart by their place in the files.
 
     The winners come from an aggregate and all joins are on the place, which is unique, so even an
@@ -42,8 +45,9 @@ def _split_repeats(rows: DataFrame, check: Unique) -> Split:
     """
     placed = rows.withColumn("_place", F.struct("_metadata.row_index", "_metadata.file_path"))
     order = (*VERSION_ORDER[check.table], "_place")
-    winners = last_per_key(placed.select(check.column, *order), [check.column], order)
-    losers = checkpointed(placed.select("_place").join(winners, "_place", "left_anti"))
+    rivals = placed.where(among)
+    winners = last_per_key(rivals.select(check.column, *order), [check.column], order)
+    losers = checkpointed(rivals.select("_place").join(winners, "_place", "left_anti"))
     superseded = placed.join(losers, "_place", "left_semi").drop("_place")
     return Split(
         placed.join(losers, "_place", "left_anti").drop("_place"),

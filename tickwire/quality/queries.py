@@ -9,19 +9,18 @@ from pyspark.sql import functions as F
 from tickwire.functions.json_values import top_level_text
 from tickwire.functions.text import upper_case
 from tickwire.ingest.kinds import KINDS, Kind
-from tickwire.operators.frames import labelled_union
-from tickwire.plans import monitoring
+from tickwire.ingest.staging import declared_keys
+from tickwire.operators.frames import labelled_union, spread
+from tickwire.plans import models, monitoring
 from tickwire.plans.derived import bars_of, layers_of, news_of
 from tickwire.quality import audits, checks, sketches
-from tickwire.quality.anomalies import run_monitors
+from tickwire.quality.anomalies import ROW_COUNT, run_monitors
+from tickwire.quality.drift import schema_drift
 from tickwire.quality.suite import CHECKS, ID_COLUMNS, MONITORS
-from tickwire.schemas import CHECK
-from tickwire.sources.snapshot import SNAPSHOT_TIME, read_table, working_copy
+from tickwire.schemas import CHECK, INPUTS
+from tickwire.sources.snapshot import EARLIER_RUN_TIME, SNAPSHOT_TIME, read_table, working_copy
 from tickwire.sources.warehouse import DATA_LAYERS, LAYERS
 
-# The JSON key that tells the series of each raw table apart.
-SERIES_KEYS = {"raw_candles": "symbol", "raw_articles": "source"}
-
 # The columns whose distinct values are monitored.
 KEY_COLUMNS = {
     "candles": ("candle_id", "symbol", "open_time", "close_price"),
@@ -38,7 +37,7 @@ def check_suite(
     run_time: datetime = SNAPSHOT_TIME,
 ) -> DataFrame:
     """Run the checks of all layers or some, add the outcomes to the history, and return them."""
-    outcomes = monitoring.check_layers(layers_of(spark, snapshot), layers)
+    outcomes = monitoring.check_layers(layers_of(spark, snapshot, layers), layers)
     results = monitoring.record_outcomes(working_copy(spark, snapshot), outcomes, run_time)
     return results.select(*CHECK.names, "failures", "status")
 
@@ -85,10 +84,8 @@ def source_freshness(
 ) -> DataFrame:
     """How stale each raw table is, and each symbol or feed within it."""
     grades = {
-        table: audits.freshness(
-            read_table(spark, snapshot, table), top_level_text(F.col("data"), key), now
-        )
-        for table, key in SERIES_KEYS.items()
+        kind.raw: audits.source_freshness(read_table(spark, snapshot, kind.raw), kind, now)
+        for kind in KINDS
     }
     return labelled_union("table_name", grades)
 
@@ -104,6 +101,43 @@ def layer_backlog(spark: SparkSession, snapshot: str) -> DataFrame:
     return labelled_union("kind", {kind.name: backlog(kind) for kind in KINDS})
 
 
+def raw_schema_drift(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Which keys and JSON types the raw tables hold, and since when."""
+
+    def drift(kind: Kind) -> DataFrame:
+        envelopes = spread(read_table(spark, snapshot, kind.raw))
+        return schema_drift(envelopes, declared_keys(INPUTS[kind.name]))
+
+    return labelled_union("table_name", {kind.raw: drift(kind) for kind in KINDS})
+
+
+def anomaly_alerts(
+    spark: SparkSession,
+    snapshot: str,
+    earlier_run: datetime = EARLIER_RUN_TIME,
+    run_time: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
+    """The alerts that an earlier monitoring run and the present one raise, each anomaly once."""
+    warehouse = working_copy(spark, snapshot, *LAYERS["stg"])
+    for time, cutoff in ((earlier_run, earlier_run), (run_time, None)):
+        staged = (models.seen_by(warehouse.read(name), cutoff) for name in LAYERS["stg"])
+        models.rebuild_aggregates(warehouse, *staged, time)
+        monitoring.monitor_layers(warehouse, DATA_LAYERS, time, loaded_before=cutoff)
+    sentiment = F.coalesce(F.get("dimensions", 1), F.lit("all"))
+    return warehouse.read("alerts").select(
+        "check_name",
+        "table_name",
+        "column_name",
+        F.nullif("metric", F.lit(ROW_COUNT)).alias("metric"),
+        F.get("dimensions", 0).alias("source"),
+        F.when(F.array_size("dimensions") > 0, sentiment).alias("sentiment"),
+        "bucket_date",
+        "observed",
+        "history_mean",
+        "raised_at",
+    )
+
+
 def volume_anomalies(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each staged and aggregate table's rows per day, marking unusually many or few."""
     row_count = F.col("metric_value").cast("long").alias("row_count")

@@ -170,10 +170,14 @@ RETURN_COEFFICIENTS = columns(
     change_weight=DOUBLE,
 )
 
-INGEST_LOG = columns(
-    kind=TEXT, payload_id=LONG, status=TEXT, fetched=LONG, added=LONG, skipped=LONG
-)
-PAYLOAD_VERDICT = columns(status=TEXT, reason=TEXT)
+PAYLOAD_IDS = columns(landing=TEXT, payload_id=LONG)
+INGEST_LOG = combined(
+    columns(kind=TEXT),
+    PAYLOAD_IDS,
+    columns(status=TEXT, fetched=LONG, added=LONG, skipped=LONG, cut=LONG, is_malformed=FLAG),
+)
+PAYLOAD_VERDICT = columns(landing=TEXT, status=TEXT, reason=TEXT)
+REJECTED_DOCUMENTS = columns(digest=TEXT, process_at=TIME, file=TEXT, data=TEXT, reason=TEXT)
 REJECTED_ENVELOPES = columns(
     table_name=TEXT, id=TEXT, field_name=TEXT, process_at=TIME, data=TEXT, reason=TEXT
 )
@@ -195,6 +199,11 @@ METRIC_HISTORY = combined(
         is_anomaly=FLAG,
     ),
 )
+ALERTS = combined(
+    columns(metric_id=TEXT, raised_at=TIME),
+    CHECK,
+    columns(metric=TEXT, dimensions=TEXTS, bucket_date=DATE, observed=DOUBLE, history_mean=DOUBLE),
+)
 QUALITY_REPORT = combined(
     CHECK,
     columns(
@@ -213,6 +222,7 @@ QUALITY_REPORT = combined(
 INPUTS = {
     "candle_payloads": CANDLE_PAYLOADS,
     "feed_payloads": FEED_PAYLOADS,
+    "mixed_feed_payloads": FEED_PAYLOADS,
     "candle_docs": CANDLE_DOCS,
     "article_docs": ARTICLE_DOCS,
     "raw_candles": ENVELOPES,

@@ -1,55 +1,40 @@
-"""Offering the warehouse to SQL as ``layer.table``, such as ``dm.market_overview``."""
+"""Offering tables to SQL as ``layer.table``, such as ``dm.market_overview``.
+
+The names are temporary views of a session of their own. Nothing is put in a metastore, so no
+warehouse can redirect the statements that others run on theirs.
+"""
 
 import re
-from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from tickwire.schemas import INPUTS
-from tickwire.session import side_by_side, switched_on
-from tickwire.sources.table import Table
-from tickwire.sources.warehouse import DATA_LAYERS, DATA_TABLES, LAYER_OF, Warehouse
-
-_FILE_SYSTEM_AND_PATH = re.compile(r"([^:]+:(?://[^/]*)?)/(.*)")
-
-# Otherwise Spark looks for a stream's log under each glob, and prints a stack trace for each.
-_SKIP_STREAM_LOGS = "spark.sql.streaming.fileStreamSink.ignoreMetadata"
-
-
-def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
-    """Answer a statement from the layers as they are now."""
-    with switched_on(warehouse.spark, _SKIP_STREAM_LOGS):
-        register_layers(warehouse)
-        return warehouse.spark.sql(statement)
-
-
-def register_layers(warehouse: Warehouse) -> None:
-    """Create missing layers and tables, and point a catalog view at each table's present rows."""
-    spark = warehouse.spark
-    for layer in DATA_LAYERS:
-        # The folder stays empty, so that dropping the database cannot take any data with it.
-        folder = {"folder": f"{warehouse.root}/catalog/{layer}"}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION :folder", folder)
-
-    def register(name: str) -> None:
-        table = warehouse.table(name)
+from tickwire.sources.warehouse import DATA_TABLES, LAYER_OF, Warehouse
+
+_INHERITED = ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions")
+
+# A temporary view cannot have a layer in its name. This finds the layers, passing over literals.
+_LITERAL_OR_LAYER = re.compile(
+    r"""('(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|--.*)|(?<![\w.])(?:"""
+    + "|".join(rf"`?{LAYER_OF[name]}`?\.(?=`?{name}\b)" for name in DATA_TABLES)
+    + ")",
+    re.IGNORECASE,
+)
+
+
+def run_sql(
+    warehouse: Warehouse,
+    statement: str,
+    read: Callable[[Warehouse, str], DataFrame] = Warehouse.read,
+) -> DataFrame:
+    """Answer a statement from the tables as ``read`` now gives them. Absent ones are created."""
+    session = warehouse.spark.newSession()
+    for setting in _INHERITED:
+        session.conf.set(setting, warehouse.spark.conf.get(setting))
+    scoped = Warehouse(session, warehouse.root)
+    for name in DATA_TABLES:
+        table = scoped.table(name)
         table.create()
-        spark.sql(f"CREATE OR REPLACE VIEW {LAYER_OF[name]}.{name} AS {_definition(name, table)}")
-
-    side_by_side(spark, register, DATA_TABLES)
-
-
-def _definition(name: str, table: Table) -> str:
-    """A query for the table's rows, with one scan per file system on which its paths lie."""
-    schema = INPUTS.get(name, table.schema)
-    by_file_system = defaultdict(list)
-    for path in table.version().paths:
-        file_system, rest = _FILE_SYSTEM_AND_PATH.fullmatch(path).groups()
-        by_file_system[file_system].append(rest)
-    if not by_file_system:
-        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
-        return f"SELECT {', '.join(nulls)} WHERE false"
-    return " UNION ALL ".join(
-        f"SELECT {', '.join(schema.names)} FROM parquet.`{file_system}/{{{','.join(paths)}}}`"
-        for file_system, paths in by_file_system.items()
-    )
+        read(scoped, name).select(*INPUTS.get(name, table.schema).names).createTempView(name)
+    return session.sql(_LITERAL_OR_LAYER.sub(lambda match: match[1] or "", statement))

@@ -12,11 +12,16 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The alphabetically last path that matches a glob, if any does."""
+def exists(spark: SparkSession, location: str) -> bool:
+    """True if there is such a file or folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """True if any path matches a glob."""
     file_system, path = _resolve(spark, pattern)
-    matches = file_system.globStatus(path)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    return bool(file_system.globStatus(path))
 
 
 def read_text(spark: SparkSession, location: str) -> str:

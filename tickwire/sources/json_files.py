@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Left to itself, Spark's JSON writer omits nulls and cuts times to milliseconds.
@@ -27,3 +28,15 @@ def scan_documents(
     """Read the documents that meet a condition. A malformed line fails the read."""
     documents = spark.read.schema(schema).options(**LOSSLESS_JSON, mode="FAILFAST").json(location)
     return (documents if where is None else documents.where(where)).select(*columns)
+
+
+def read_document_texts(spark: SparkSession, location: str) -> DataFrame:
+    """Each line that is not blank as ``data``, unparsed, with its ``file`` and its ``place``.
+
+    Places order the documents by the names of their files, and then as they stand in those.
+    """
+    lines = spark.read.text(location, recursiveFileLookup=True)
+    file = F.col("_metadata.file_path")
+    place = F.struct(file, "_metadata.file_block_start", F.monotonically_increasing_id())
+    documents = lines.select(F.col("value").alias("data"), file.alias("file"), place.alias("place"))
+    return documents.where(F.col("data").rlike(r"\S"))

@@ -1,9 +1,12 @@
 """Snapshots: read-only folders that hold an export of a warehouse, one ``NAME.parquet`` a table."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwire.operators.frames import labelled_union
 from tickwire.schemas import INPUTS
 from tickwire.sources.scratch import scratch_location
 from tickwire.sources.warehouse import Warehouse
@@ -30,6 +33,19 @@ def read_table(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
     return read_input(spark, name, table_path(snapshot, name))
 
 
+def read_landings(spark: SparkSession, name: str, locations: Sequence[str]) -> DataFrame:
+    """Read payloads from folders that number them separately; ``landing`` is the folder's name."""
+    landed = {PurePosixPath(at).stem: read_input(spark, name, at) for at in locations}
+    if len(landed) < len(locations):
+        raise ValueError("landing folders must differ in their names")
+    return labelled_union("landing", landed)
+
+
+def feed_landings(snapshot: str) -> list[str]:
+    """Where a snapshot keeps its feeds of all dialects."""
+    return [table_path(snapshot, name) for name in ("feed_payloads", "mixed_feed_payloads")]
+
+
 def adopt(warehouse: Warehouse, snapshot: str, *names: str) -> None:
     """Let the named tables start as the snapshot's, unless they exist. No data is copied."""
     for name in names:

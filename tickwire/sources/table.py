@@ -17,30 +17,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickwire.functions.times import EPOCH, literal
+from tickwire.functions.times import EPOCH, literal, naive_utc
 from tickwire.operators.frames import no_rows
 from tickwire.operators.keys import KeySet
-from tickwire.schemas import DATE, columns, combined
+from tickwire.schemas import DATE, TIME, columns, combined
 from tickwire.sources import files
 from tickwire.sources.scratch import cached
 
 SMALL_FILE_BYTES = 16 << 20
 
+HighWater = date | datetime | int | None
+
+_FROM_TEXT = {DATE: date.fromisoformat, TIME: datetime.fromisoformat}
+
 
 class Mark(NamedTuple):
     """How far a reader has come in its input, stored together with the rows that it wrote."""
 
     reader: str
-    position: int
+    position: int | None
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. Number 0 stands for a table that does not exist yet."""
+    """One state of a table. Number 0 stands for a table that does not exist yet.
+
+    ``high_water`` has, as text, the greatest value of each column for which it is known.
+    """
 
     number: int = 0
     paths: list[str] = field(default_factory=list)
-    marks: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, int | None] = field(default_factory=dict)
+    high_water: dict[str, str | None] = field(default_factory=dict)
+
+
+class _Batch(NamedTuple):
+    """Rows that are written but not committed: their folder, unless empty, and greatest values."""
+
+    paths: list[str]
+    highest: dict[str, HighWater]
 
 
 class Table:
@@ -48,21 +63,31 @@ class Table:
 
     ``dated_by`` names the time columns by which increments are read. Spark pushes no filter on
     ``timestamp_ntz`` into Parquet, so the files also hold these times' dates, on which it does.
+    Commits keep the greatest value of these columns and of those in ``counted_by``.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: StructType, dated_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        dated_by: Sequence[str] = (),
+        counted_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.location = files.qualified(spark, location)
         self.schema = schema
         self.dated_by = dated_by
+        self._tracked = [*dated_by, *counted_by]
+        self._last_seen = 0
+        self._scanned_highs: dict[int, dict[str, HighWater]] = {}
 
     def version(self, number: int | None = None) -> Version:
         """The table's current state, or the earlier one with that number."""
-        name = "*" if number is None else f"{number:012d}"
-        found = files.last_match(self.spark, f"{self.location}/versions/{name}.json")
-        return Version(**json.loads(files.read_text(self.spark, found))) if found else Version()
+        number = self._newest_number() if number is None else number
+        if number == 0:
+            return Version()
+        return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
 
     def has_reached(self, mark: Mark) -> bool:
         """True if a write with this mark, or a later one of the same reader, has been made."""
@@ -72,35 +97,42 @@ class Table:
     def create(self, starting_from: str | None = None) -> None:
         """Create the table unless it exists, optionally holding some existing Parquet data.
 
-        That data is read where it lies, and is neither copied nor ever changed.
+        That data is read where it lies and is never changed, also if it is partitioned. Only if it
+        is partitioned by one of the table's columns, which its files then lack, is it copied.
         """
-        if starting_from and files.last_match(self.spark, f"{starting_from}/*=*"):
-            raise ValueError(f"{starting_from} is partitioned; append its rows instead")
         base = self.version()
-        if base.number == 0:
-            paths = [files.qualified(self.spark, starting_from)] if starting_from else []
-            self._commit(base, paths)
+        if base.number > 0:
+            return
+        paths = [files.qualified(self.spark, starting_from)] if starting_from else []
+        if paths and self._is_partitioned_by_a_column(paths[0]):
+            self.append(self.spark.read.schema(self.schema).parquet(*paths))
+        else:
+            self._commit(base, paths, {})
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not show in the returned frame."""
         return self._scan(self.version().paths)
 
     def since(self, column: str, start: datetime | None) -> DataFrame:
-        """The rows whose time in ``column`` is at or after ``start``; all rows if that is None."""
+        """The rows whose time in ``column`` is at or after ``start``; all rows if that is None.
+
+        What the table held while its high-water mark was below ``start`` is not even listed.
+        """
         if start is None:
             return self.read()
-        day = _day_column(column)
+        current, day = self.version(), _day_column(column)
+        older = set(self._version_before(current, column, naive_utc(start)).paths)
+        paths = [path for path in current.paths if older.isdisjoint(_holders(path))]
         return (
-            self._scan(self.version().paths, combined(self.schema, columns(**{day: DATE})))
+            self._scan(paths, combined(self.schema, columns(**{day: DATE})))
             .where(F.col(day).isNull() | (F.col(day) >= literal(start).cast(DATE)))
             .where(F.col(column) >= literal(start))
             .drop(day)
         )
 
-    def highest(self, column: str) -> date | datetime | int | None:
+    def highest(self, column: str) -> HighWater:
         """The greatest value of a column, or None. As a plain value it can prune the next scan."""
-        paths = self.version().paths
-        return self._scan(paths).agg(F.max(column)).first()[0] if paths else None
+        return self._highest(self.version(), column)
 
     def newer_than(self, target: "Table", column: str = "process_at") -> DataFrame:
         """The rows strictly later than every row of ``target``; all rows if that is empty."""
@@ -123,29 +155,33 @@ class Table:
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
         """Add rows without a key check, and return them as stored. No rows make no change."""
-        base = self.version()
-        written = self._write(rows)
-        if written or base.number == 0:
-            self._commit(base, base.paths + written, mark)
-        return self._scan(written)
+        base, batch = self.version(), self._write(rows)
+        if batch.paths or base.number == 0:
+            self._commit(base, base.paths + batch.paths, self._raised(base, batch), mark)
+        return self._scan(batch.paths)
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
         """Replace all rows, and return the new ones as stored."""
-        base = self.version()
-        written = [self._write_folder(rows).location]
-        self._commit(base, written, mark)
-        return self._scan(written)
+        base, batch = self.version(), self._write(rows)
+        self._commit(base, batch.paths, batch.highest, mark)
+        return self._scan(batch.paths)
 
-    def delete_insert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def delete_insert(
+        self, rows: DataFrame, key: Sequence[str], mark: Mark | None = None
+    ) -> DataFrame:
         """Remove the stored rows whose key occurs in ``rows``, add all of these, and return them.
 
         Only files that hold such a key are rewritten. A key with a null in it matches nothing.
         """
-        base = self.version()
-        written = self._write(rows)
-        if written or base.number == 0:
-            self._commit(base, self._without_keys(base.paths, written, key) + written)
-        return self._scan(written)
+        base, batch = self.version(), self._write(rows)
+        if batch.paths or base.number == 0:
+            kept = self._without_keys(base.paths, batch.paths, key)
+            highest = self._raised(base, batch)
+            if kept != base.paths:
+                # A greatest value that neither the batch nor a key vouches for may just have gone.
+                highest = {c: v for c, v in highest.items() if c in key or v == batch.highest[c]}
+            self._commit(base, kept + batch.paths, highest, mark)
+        return self._scan(batch.paths)
 
     def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> None:
         """Merge the small files that many small writes leave behind. The rows stay the same."""
@@ -155,7 +191,65 @@ class Table:
             small = _files_of(stored.where(F.col("file_size") < small_bytes))
             if len(small) > 1:
                 merged = self._write(self._scan(small).hint("rebalance", *self.dated_by[:1]))
-                self._commit(base, self._without_files(base.paths, small) + merged)
+                paths = self._without_files(base.paths, small) + merged.paths
+                self._commit(base, paths, self._raised(base, merged))
+
+    def unlisted_files(self) -> list[str]:
+        """The data files in the table's own folder that it no longer, or never, consisted of.
+
+        Once no job is reading or writing the table they can be removed. Adopted data lies
+        elsewhere, and is never among them.
+        """
+        folder = f"{self.location}/data"
+        written = self._scan([folder] if files.exists(self.spark, folder) else []).inputFiles()
+        return sorted(_plain_paths(written) - _plain_paths(self.read().inputFiles()))
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.location}/versions/{number:012d}.json"
+
+    def _newest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last without a listing."""
+        number, step = self._last_seen, 1
+        while step:
+            if files.exists(self.spark, self._version_file(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        self._last_seen = number
+        return number
+
+    def _version_before(self, current: Version, column: str, start: datetime) -> Version:
+        """A recent version whose column is known to lie before ``start``, or an empty one."""
+        version, step = current, 1
+        while version.paths:
+            if column in version.high_water and (self._highest(version, column) or EPOCH) < start:
+                break
+            version, step = self.version(max(current.number - step, 0)), 2 * step
+        return version
+
+    def _highest(self, version: Version, column: str) -> HighWater:
+        """From the commit if it has the value. Else by a scan, whose result the next one keeps."""
+        if column in version.high_water or not version.paths:
+            text = version.high_water.get(column)
+            return text and _FROM_TEXT.get(self.schema[column].dataType, int)(text)
+        scanned = self._scanned_highs.setdefault(version.number, {})
+        if column not in scanned:
+            scanned |= _highest_of(self._scan(version.paths), [column, *self._tracked])
+        return scanned[column]
+
+    def _raised(self, base: Version, batch: _Batch) -> dict[str, HighWater]:
+        """The greatest values of a version and a batch together."""
+        return {
+            column: max({high, self._highest(base, column)} - {None}, default=None)
+            for column, high in batch.highest.items()
+        }
+
+    def _is_partitioned_by_a_column(self, folder: str) -> bool:
+        if not files.has_match(self.spark, f"{folder}/*=*"):
+            return False
+        paths = _plain_paths(self._scan([folder]).inputFiles())
+        below = (path.removeprefix(folder) for path in paths)
+        return any(f"/{name}=" in path for path in below for name in self.schema.names)
 
     def _without_keys(self, paths: list[str], batch: list[str], key: Sequence[str]) -> list[str]:
         """Paths that hold the rows of ``paths`` less those whose key occurs in ``batch``."""
@@ -170,7 +264,7 @@ class Table:
             # Even a huge batch mostly replaces few rows, so their keys can still be broadcast.
             replaced = keys if keys.is_small else KeySet(hits, key)
             survivors = self._write(replaced.remove_from(self._scan(touched)))
-        return self._without_files(paths, touched) + survivors
+        return self._without_files(paths, touched) + survivors.paths
 
     def _without_files(self, paths: list[str], dropped: list[str]) -> list[str]:
         """The paths less some files; a folder that loses one is listed by its remaining files."""
@@ -184,15 +278,8 @@ class Table:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        """Write rows to a new folder and return it in a list, which is empty if they are."""
-        folder = self._write_folder(rows)
-        if self._scan([folder.location]).isEmpty():
-            folder.discard()
-            return []
-        return [folder.location]
-
-    def _write_folder(self, rows: DataFrame) -> files.NewFolder:
+    def _write(self, rows: DataFrame) -> _Batch:
+        """Write rows to a new folder, which is discarded again if there are none."""
         rows = rows.select(*self.schema.names).to(self.schema)
         for column in self.dated_by:
             # A null would keep a row group from being skipped: it marks files without this date.
@@ -200,19 +287,34 @@ class Table:
             rows = rows.withColumn(_day_column(column), day)
         folder = files.NewFolder(self.spark, f"{self.location}/data")
         rows.write.parquet(folder.location)
-        return folder
-
-    def _commit(self, base: Version, paths: list[str], mark: Mark | None = None) -> None:
+        written = self._scan([folder.location])
+        highest = _highest_of(written, self._tracked)
+        if all(high is None for high in highest.values()) and written.isEmpty():
+            folder.discard()
+            return _Batch([], highest)
+        return _Batch([folder.location], highest)
+
+    def _commit(
+        self,
+        base: Version,
+        paths: list[str],
+        highest: dict[str, HighWater],
+        mark: Mark | None = None,
+    ) -> None:
         marks = base.marks | ({mark.reader: mark.position} if mark else {})
-        version = Version(base.number + 1, paths, marks)
-        location = f"{self.location}/versions/{version.number:012d}.json"
-        files.create_text(self.spark, location, json.dumps(asdict(version), indent=1))
+        version = Version(base.number + 1, paths, marks, highest)
+        text = json.dumps(asdict(version), indent=1, default=str)
+        files.create_text(self.spark, self._version_file(version.number), text)
 
 
 def _day_column(column: str) -> str:
     return f"_{column}_day"
 
 
+def _highest_of(rows: DataFrame, names: Sequence[str]) -> dict[str, HighWater]:
+    return dict(zip(names, rows.agg(*map(F.max, names)).first(), strict=True)) if names else {}
+
+
 def _files_of(rows: DataFrame) -> list[str]:
     """The distinct files that some rows name, which are no more than any scan has to list."""
     return sorted(_plain_paths(row[0] for row in rows.select("file_path").distinct().collect()))

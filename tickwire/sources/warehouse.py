@@ -1,6 +1,5 @@
 """The warehouse: named tables in layers under one folder."""
 
-from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +36,8 @@ LAYERS = {
     "quarantine": {
         "rejected_candle_payloads": combined(schemas.CANDLE_PAYLOADS, schemas.PAYLOAD_VERDICT),
         "rejected_feed_payloads": combined(schemas.FEED_PAYLOADS, schemas.PAYLOAD_VERDICT),
+        "rejected_candle_docs": schemas.REJECTED_DOCUMENTS,
+        "rejected_article_docs": schemas.REJECTED_DOCUMENTS,
         "rejected_raw_candles": schemas.REJECTED_ENVELOPES,
         "rejected_raw_articles": schemas.REJECTED_ENVELOPES,
         "rejected_candles": combined(schemas.CANDLES, schemas.FAILED_CHECKS),
@@ -45,8 +46,11 @@ LAYERS = {
     "monitoring": {
         "candle_payloads_log": schemas.INGEST_LOG,
         "feed_payloads_log": schemas.INGEST_LOG,
+        "candle_payloads_handled": schemas.PAYLOAD_IDS,
+        "feed_payloads_handled": schemas.PAYLOAD_IDS,
         "check_results": schemas.CHECK_RESULTS,
         "metric_history": schemas.METRIC_HISTORY,
+        "alerts": schemas.ALERTS,
         "quality_report": schemas.QUALITY_REPORT,
     },
     "models": {"return_coefficients": schemas.RETURN_COEFFICIENTS},
@@ -61,6 +65,14 @@ DATED_BY = {
     "candles": ("process_at", "open_time"),
     "articles": ("process_at",),
     "enriched_news": ("process_at",),
+    "check_results": ("detected_at",),
+}
+
+# The other columns whose greatest value tells a job where to go on.
+COUNTED_BY = {
+    "candle_docs": ("seq_no",),
+    "article_docs": ("seq_no",),
+    "daily_bars": ("trade_date", "processed_dttm"),
 }
 
 # The layers that analysts query and checks guard, in the order in which data flows through them.
@@ -79,7 +91,8 @@ class Warehouse:
         """The table of that name, whether or not it exists yet."""
         layer = LAYER_OF[name]
         location = f"{self.root}/{layer}/{name}"
-        return Table(self.spark, location, LAYERS[layer][name], DATED_BY.get(name, ()))
+        dated_by, counted_by = DATED_BY.get(name, ()), COUNTED_BY.get(name, ())
+        return Table(self.spark, location, LAYERS[layer][name], dated_by, counted_by)
 
     def quarantine(self, name: str) -> Table:
         """The table that takes the rows set aside from the table of that name."""
@@ -89,10 +102,6 @@ class Warehouse:
         """The table's rows as of now."""
         return self.table(name).read()
 
-    def read_layers(self, layers: Iterable[str] = DATA_LAYERS) -> dict[str, DataFrame]:
-        """The rows of all tables of some layers as of now, by table name."""
-        return {name: self.read(name) for layer in layers for name in LAYERS[layer]}
-
 
 def stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
     """Add ``processed_dttm``, the time of the run that writes the rows."""
