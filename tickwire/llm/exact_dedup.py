@@ -33,7 +33,7 @@ class DigestIndex:
         self.spark = spark
         self.location = files.qualified(spark, location)
         layout = f"{self.location}/layout.json"
-        if not files.last_match(spark, layout):
+        if not files.exists(spark, layout):
             wanted = {"id_type": id_type, "buckets": buckets or shuffle_partitions(spark)}
             files.create_folder(spark, f"{self.location}/digests")
             files.create_text(spark, layout, json.dumps(wanted))
