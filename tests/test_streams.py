@@ -8,6 +8,7 @@ from tests.support.compare import values_of
 from tests.support.failures import stopping_before_commit
 from tests.support.rows import article, at, candle, envelope, land
 from tickwire.ingest.kinds import ARTICLES
+from tickwire.schemas import PARTIAL_BARS
 from tickwire.sources.snapshot import read_table
 from tickwire.streaming import ingestion, live, models
 from tickwire.streaming.replay import land_in_batches
@@ -46,6 +47,16 @@ def test_a_late_candle_revises_its_bar_exactly_once(streams, tmp_path):
     assert values_of(bars, "daily_open", "candles_count") == [(3, 2), (100, 1)]
 
 
+def test_the_state_has_one_row_per_key_however_many_batches_came(warehouse, tmp_path):
+    for minute in range(20):
+        landing = land(tmp_path / "in", "candles", [candle(at(minutes=minute))])
+    streams = Streams(warehouse, max_files=1)
+    models.start_daily_bars(streams, landing).awaitTermination()
+    state = streams.state("daily_bars", "partial_bars", PARTIAL_BARS)
+    assert values_of(state.read(), "candles_count") == [20]
+    assert len(state.version().paths) == 1
+
+
 def test_live_bars_count_a_candle_once_and_close_a_day_after_the_delay(streams, tmp_path):
     def counts_after(*hours):
         landing = land(tmp_path / "in", "candles", [candle(at(hours=hour)) for hour in hours])

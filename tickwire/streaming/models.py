@@ -1,9 +1,11 @@
 """Streams that keep the aggregates and marts current.
 
-Counts and sums must take in each batch exactly once. They go into a state table together with the
-batch's mark, and the published rows are then derived from that state, which can safely be repeated.
+Counts and sums must take in each batch exactly once. They are merged into a state table of one row
+per key together with the batch's mark. The published rows are then derived from that state, which
+can safely be repeated.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -21,11 +23,13 @@ from tickwire.news.sentiment import merge_sentiment_counts, score_days, sentimen
 from tickwire.operators.frames import spread
 from tickwire.operators.keys import KeySet
 from tickwire.session import together
-from tickwire.sources.scratch import cached
+from tickwire.sources.scratch import cached, checkpointed
 from tickwire.sources.table import Mark, Table
 from tickwire.sources.warehouse import stamped
 from tickwire.streaming.runner import Streams
 
+BATCHES_PER_COMPACTION = 50
+
 
 def start_enriching_news(streams: Streams, landing: str) -> StreamingQuery:
     """Unpack and enrich landing article envelopes, appending them to the enriched news."""
@@ -51,8 +55,7 @@ def start_daily_bars(streams: Streams, landing: str) -> StreamingQuery:
     partials = streams.state("daily_bars", "partial_bars", schemas.PARTIAL_BARS)
 
     def handle(candles: DataFrame, mark: Mark) -> None:
-        arrived = _append_once(partials, partial_bars(candles), mark)
-        revised = merge_partial_bars(KeySet(arrived, BAR_KEY).find_in(partials.read()))
+        revised = _merge_once(partials, partial_bars(candles), BAR_KEY, merge_partial_bars, mark)
         target.delete_insert(_stamped_now(finish_bars(revised)), BAR_KEY)
 
     return streams.start("daily_bars", _candles(streams, landing), handle)
@@ -62,16 +65,17 @@ def start_market_overview(streams: Streams, landing: str) -> StreamingQuery:
     """Keep the market mart current from landing candles.
 
     The state is each symbol's newest 30 bars. An older day can never be among them again, so
-    forgetting it loses nothing.
+    forgetting it loses nothing. A batch revises only the symbols that it has candles of.
     """
     mart = streams.warehouse.table("market_overview")
     recent = streams.state("market_overview", "newest_bars", schemas.PARTIAL_BARS)
 
+    def merge(partials: DataFrame) -> DataFrame:
+        return newest_bars(merge_partial_bars(partials))
+
     def handle(candles: DataFrame, mark: Mark) -> None:
-        if not recent.has_reached(mark):
-            merged = merge_partial_bars(recent.read().unionByName(partial_bars(candles)))
-            recent.replace(newest_bars(merged), mark)
-        mart.replace(_stamped_now(market_overview(finish_bars(recent.read()))))
+        revised = _merge_once(recent, partial_bars(candles), ["symbol"], merge, mark)
+        mart.delete_insert(_stamped_now(market_overview(finish_bars(revised))), ["symbol"])
 
     return streams.start("market_overview", _candles(streams, landing), handle)
 
@@ -95,10 +99,11 @@ def start_news_impact(
     )
 
     def handle(batch: DataFrame, mark: Mark) -> None:
+        counted = sentiment_counts(batch)
         new_bars, new_counts = together(
             mart.spark,
-            lambda: _append_once(partials, partial_bars(batch), mark),
-            lambda: _append_once(counts, sentiment_counts(batch), mark),
+            lambda: _merge_once(partials, partial_bars(batch), BAR_KEY, merge_partial_bars, mark),
+            lambda: _merge_once(counts, counted, ["news_date"], merge_sentiment_counts, mark),
         )
         touched = new_bars.select("trade_date").union(new_counts.select("news_date"))
         # The calendar bounds this list, and as plain values the days prune the scans of the state.
@@ -120,6 +125,23 @@ def _append_once(table: Table, rows: DataFrame, mark: Mark) -> DataFrame:
     return rows if table.has_reached(mark) else table.append(rows, mark)
 
 
+def _merge_once(
+    state: Table,
+    arrivals: DataFrame,
+    key: Sequence[str],
+    merge: Callable[[DataFrame], DataFrame],
+    mark: Mark,
+) -> DataFrame:
+    """Merge a batch into the state unless an earlier attempt has; return the state of its keys."""
+    if (mark.position + 1) % BATCHES_PER_COMPACTION == 0:
+        state.compact()
+    keys = KeySet(checkpointed(arrivals), key)
+    stored = keys.find_in(state.read())
+    if state.has_reached(mark):
+        return stored
+    return state.delete_insert(merge(stored.unionByName(keys.batch)), key, mark)
+
+
 def _is_one_of(column: str, days: list[str]) -> str:
     dates = ", ".join(f"DATE '{day}'" for day in days)
     return f"{column} IN ({dates})" if days else "false"
