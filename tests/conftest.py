@@ -40,6 +40,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A realistic snapshot."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the snapshot sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -66,20 +68,27 @@ def results(
     request: pytest.FixtureRequest, spark: SparkSession, snapshot: str
 ) -> dict[str, Future]:
     """The selected tests' queries, run side by side since each alone leaves most cores idle."""
-    tests = (item for item in request.session.items if "result" in item.fixturenames)
+
+    def run(name: str) -> tuple[list[tuple[str, str]], list[dict]]:
+        frame = QUERIES[name](spark, snapshot)
+        return frame.dtypes, rows_of(frame)
+
+    tests = (item for item in request.session.items if "results" in item.fixturenames)
     selected = {test.callspec.params["query"] for test in tests}
     with ThreadPoolExecutor(6) as pool:
-        return {
-            name: pool.submit(lambda run: rows_of(run(spark, snapshot)), QUERIES[name])
-            for name in reversed(QUERIES)
-            if name in selected
-        }
+        return {name: pool.submit(run, name) for name in reversed(QUERIES) if name in selected}
 
 
 @pytest.fixture
 def result(results: dict[str, Future], query: str) -> list[dict]:
     """The rows that the test's query returns for the snapshot."""
-    return results[query].result()
+    return results[query].result()[1]
+
+
+@pytest.fixture
+def result_columns(results: dict[str, Future], query: str) -> list[str]:
+    """The name and type of each column that the test's query returns."""
+    return [" ".join(column) for column in results[query].result()[0]]
 
 
 @pytest.fixture
