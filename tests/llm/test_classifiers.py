@@ -61,7 +61,7 @@ def test_the_swap_penalty_spares_neutral_mentions_but_not_insults(spark, biased)
 
 def test_a_swap_replaces_whole_identity_terms_in_their_sentence(spark):
     docs = documents(spark, [(1, "Nothing here. Women, not womenfolk, met women! End"), (2, None)])
-    assert set(bag(counterfactual_pairs(docs, ["women", "men"]))) == {
+    assert set(bag(counterfactual_pairs(docs.select("text"), ["women", "men"]))) == {
         (" women, not womenfolk, met women", " men, not womenfolk, met men")
     }
 

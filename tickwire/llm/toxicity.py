@@ -96,13 +96,15 @@ def fit_toxicity(
     table = examples.select("label", _term_numbers("text", terms).alias("terms")).toArrow()
     is_toxic = table["label"].to_numpy()
     rarity = max(len(is_toxic) - is_toxic.sum(), 1) / max(is_toxic.sum(), 1)
+    importance = F.when(F.col("label") == 1, float(rarity)).otherwise(1.0)
+    weighed = examples.select("text", (counterfactual_weight * importance).alias("weight"))
     weights, intercept = fit_logistic(
         _holders(table["terms"], len(terms)),
         is_toxic,
         lasso=_LASSO,
         ridge=_RIDGE,
         importance=np.where(is_toxic, rarity, 1.0),
-        coupling=_swap_penalty(examples, identities, terms, counterfactual_weight),
+        coupling=_swap_penalty(weighed, identities, terms) if counterfactual_weight else None,
         lowest_weight=0.0,
     )
     used = np.flatnonzero(weights)
@@ -110,7 +112,10 @@ def fit_toxicity(
 
 
 def counterfactual_pairs(examples: DataFrame, identity_terms: Sequence[str]) -> DataFrame:
-    """Each ``sentence`` that names a group, beside versions ``swapped`` to name other groups."""
+    """Each ``sentence`` that names a group, beside versions ``swapped`` to name other groups.
+
+    They take the place of the example's ``text``.
+    """
     choices = constant_array(identity_terms, "string")
     mention = rf"\b({'|'.join(map(re.escape, identity_terms))})\b"
     sentences = F.split(F.lower("text"), r"[.!?\n]+")
@@ -119,33 +124,35 @@ def counterfactual_pairs(examples: DataFrame, identity_terms: Sequence[str]) ->
     other = F.get(F.array_remove(choices, F.col("term")), lot.cast("int"))
     pattern = F.concat(F.lit(r"\b\Q"), "term", F.lit(r"\E\b"))
     return (
-        examples.select(F.explode(sentences).alias("sentence"))
+        examples.withColumn("sentence", F.explode(sentences))
         .withColumn("term", F.explode(named))
         .withColumn("swap", F.explode(F.sequence(F.lit(1), F.lit(_SWAPS_PER_MENTION))))
-        .select("sentence", F.regexp_replace("sentence", pattern, other).alias("swapped"))
+        .withColumn("swapped", F.regexp_replace("sentence", pattern, other))
+        .drop("text", "term", "swap")
     )
 
 
 def _swap_penalty(
-    examples: DataFrame, identities: Sequence[str], terms: Sequence[str], weight: float
+    examples: DataFrame, identities: Sequence[str], terms: Sequence[str]
 ) -> dict[int, Counter]:
-    """The sum of squared logit changes over all swaps, as a quadratic form in the weights.
+    """The squared logit changes of all swaps, summed by ``weight``, as a quadratic form.
 
     A swap changes only the terms of two identities, so these bound the distinct changes gathered.
     """
     coupling: dict[int, Counter] = defaultdict(Counter)
-    if not weight or len(identities) < 2:
+    if len(identities) < 2:
         return coupling
     pairs = counterfactual_pairs(examples, identities).select(
+        "weight",
         _term_numbers("sentence", terms).alias("before"),
         _term_numbers("swapped", terms).alias("after"),
     )
     changes = pairs.groupBy(F.array_except("before", "after"), F.array_except("after", "before"))
-    for lost, gained, swaps in changes.count().collect():
+    for lost, gained, weight in changes.sum("weight").collect():
         change = dict.fromkeys(lost, -1) | dict.fromkeys(gained, 1)
         for term, sign in change.items():
             for other, other_sign in change.items():
-                coupling[term][other] += 2 * weight * swaps / _SWAPS_PER_MENTION * sign * other_sign
+                coupling[term][other] += 2 * weight / _SWAPS_PER_MENTION * sign * other_sign
     return coupling
 
 
