@@ -96,5 +96,7 @@ def test_the_first_sighting_of_each_new_story_is_enriched(spark, snapshot, resul
         {name: row[name] for name in names} | {"created_at": row["fetched_at"], "process_at": NOW}
         for row in by_hand.one_per(entries, "guid", min, order)
     ]
+    if any(row["process_at"] >= NOW for row in snapshot_rows(snapshot, "articles")):
+        expected = []  # staging takes only loads that are later than its newest row
     shown = (*names, "created_at", "process_at")
     assert_same_rows([{name: row[name] for name in shown} for row in result], expected)
