@@ -47,13 +47,14 @@ def test_a_late_candle_revises_its_bar_exactly_once(streams, tmp_path):
     assert values_of(bars, "daily_open", "candles_count") == [(3, 2), (100, 1)]
 
 
-def test_the_state_has_one_row_per_key_however_many_batches_came(warehouse, tmp_path):
-    for minute in range(20):
+def test_the_state_has_one_row_per_key_however_many_batches_came(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "BATCHES_PER_COMPACTION", 4)
+    for minute in range(6):
         landing = land(tmp_path / "in", "candles", [candle(at(minutes=minute))])
     streams = Streams(warehouse, max_files=1)
     models.start_daily_bars(streams, landing).awaitTermination()
     state = streams.state("daily_bars", "partial_bars", PARTIAL_BARS)
-    assert values_of(state.read(), "candles_count") == [20]
+    assert values_of(state.read(), "candles_count") == [6]
     assert len(state.version().paths) == 1
 
 
