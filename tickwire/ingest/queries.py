@@ -84,13 +84,13 @@ def ingest_summary(spark: SparkSession, snapshot: str) -> DataFrame:
     def summarise(kind: Kind) -> DataFrame:
         key = list(kind.record_key)
         keys_only = F.transform("records", lambda row: F.struct(*(row[k].alias(k) for k in key)))
-        landed = read_table(spark, snapshot, kind.payloads)
+        landed = collect.with_landing(read_table(spark, snapshot, kind.payloads), kind)
         parsed = checkpointed(kind.parse(landed).withColumn("records", keys_only).drop("body"))
         sightings = first_per_key(payloads.records_of(parsed), key, collect.POLL_ORDER)
         stored = read_table(spark, snapshot, kind.documents).select(*key).distinct()
         return payloads.ingest_summary(kind.name, parsed, sightings.join(stored, key, "left_anti"))
 
-    return union_all(side_by_side(spark, summarise, KINDS)).drop("cut", "is_malformed")
+    return union_all(side_by_side(spark, summarise, KINDS)).drop("landing", "cut", "is_malformed")
 
 
 def scan_documents(

@@ -36,7 +36,7 @@ def collect(
     """
     store = warehouse.table(kind.documents)
     log, handled = (warehouse.table(f"{kind.payloads}_{part}") for part in ("log", "handled"))
-    payloads = _with_landing(payloads, kind)
+    payloads = with_landing(payloads, kind)
     if handled.version().paths:
         waiting = handled.unseen(payloads.select(*PAYLOAD_KEY), PAYLOAD_KEY)
         payloads = KeySet(checkpointed(waiting), PAYLOAD_KEY).find_in(payloads)
@@ -61,7 +61,7 @@ def collect(
 def set_aside_payloads(warehouse: Warehouse, kind: Kind, parsed: DataFrame) -> DataFrame:
     """Quarantine the rejected payloads that are not there yet, and return them as stored."""
     quarantine = warehouse.quarantine(kind.payloads)
-    rejected = _with_landing(rejected_payloads(parsed), kind)
+    rejected = with_landing(rejected_payloads(parsed), kind)
     return quarantine.append(quarantine.unseen(rejected, PAYLOAD_KEY))
 
 
@@ -74,7 +74,7 @@ def append_documents(
     return store.append(complete.withColumn("payload_id", F.lit(None)))
 
 
-def _with_landing(payloads: DataFrame, kind: Kind) -> DataFrame:
+def with_landing(payloads: DataFrame, kind: Kind) -> DataFrame:
     """Payloads that name no landing folder are from the kind's usual one."""
     is_named = "landing" in payloads.columns
     return payloads if is_named else payloads.withColumn("landing", F.lit(kind.payloads))
