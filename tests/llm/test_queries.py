@@ -1,6 +1,7 @@
 """The corpus queries and the pipeline on a realistic snapshot, and on empty tables."""
 
 import zlib
+from hashlib import sha256
 
 import duckdb
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import snapshot_rows
 from tickwire import definitions
 from tickwire.llm import queries
+from tickwire.llm.__main__ import main
 from tickwire.session import side_by_side
 
 SCORED = "doc_id bigint, held_out boolean, score double, predicted int"
@@ -89,6 +91,16 @@ def test_held_out_accuracy(spark, sample, query, table, truth, guess, fold, accu
     assert sum(row[guess] == known[row["doc_id"]] for row in tested) >= accuracy * len(tested)
 
 
+def test_the_command_line_writes_the_digests_of_every_text(spark, library, sample, tmp_path):
+    main(["token_round_trip", sample, str(tmp_path / "tokens")], spark)
+    expected = []
+    for row in snapshot_rows(sample, "documents"):
+        ids = library.encode(row["text"] or "", add_special_tokens=False).ids
+        texts = ",".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
+        expected.append((row["doc_id"], len(ids), *(sha256(t.encode()).hexdigest() for t in texts)))
+    assert bag(spark.read.parquet(str(tmp_path / "tokens"))) == bag(expected)
+
+
 def test_each_stage_narrows_what_the_one_before_it_kept(spark, sample, tmp_path):
     packed = corpus_pipeline.run(spark, sample, str(tmp_path))
     kept = [snapshot_rows(sample, "documents")]
