@@ -101,8 +101,8 @@ def _audited_links(
 ) -> tuple[DataFrame, float]:
     expected = checkpointed(_exact_link_counts(nodes, threshold, settings.audit_sample))
     for _ in range(settings.retries + 1):
-        members = checkpointed(_shards(nodes, settings))
-        graph = members.join(_united_graph(members, settings.beam), "node")
+        members = nodes.join(_shards(nodes, settings), "node")
+        graph = nodes.join(_united_graph(members, settings.beam), "node")
         found = checkpointed(_search(graph, threshold, settings.beam))
         recall = _recall(found, expected)
         if recall >= settings.min_recall:
@@ -112,20 +112,20 @@ def _audited_links(
 
 
 def _shards(nodes: DataFrame, settings: GraphSettings) -> DataFrame:
-    """A row for each node in each of its ``clusters``; a crowded cluster is cut into ``parts``."""
-    sized = with_group_figures(nodes, ["space"], "node", F.count("*").alias("size"))
+    """A row for each node in each ``cluster`` of its own, and its ``part`` of a crowded one."""
     largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-    clusters = F.array(F.lit(0).cast("bigint"))
+    nearest = undivided = F.array(F.lit(0).cast("bigint"))
     if largest > settings.shard_size:
         wanted = math.ceil(largest * settings.overlap / settings.shard_size)
         nearest = _nearest_clusters(nodes, wanted, settings)
-        clusters = F.when(F.col("size") > settings.shard_size, nearest).otherwise(clusters)
-    placed = checkpointed(sized.withColumn("clusters", clusters).drop("size"))
-    members = placed.withColumn("cluster", F.explode("clusters"))
+    routed = checkpointed(nodes.select("node", "space", nearest.alias("nearest")))
+    sized = with_group_figures(routed, ["space"], "node", F.count("*").alias("size"))
+    clusters = F.when(F.col("size") > settings.shard_size, F.col("nearest")).otherwise(undivided)
+    members = checkpointed(sized.select("node", "space", F.explode(clusters).alias("cluster")))
     parts = parts_for(F.count("*"), 2 * settings.shard_size).alias("parts")
-    return with_group_figures(members, ["space", "cluster"], "node", parts).withColumn(
-        "part", F.pmod(F.xxhash64("node", "cluster"), "parts").cast("int")
-    )
+    part = F.pmod(F.xxhash64("node", "cluster"), "parts").cast("int").alias("part")
+    crowded = with_group_figures(members, ["space", "cluster"], "node", parts)
+    return crowded.select("node", F.struct("cluster", part, "parts").alias("shard"))
 
 
 def _nearest_clusters(nodes: DataFrame, wanted: int, settings: GraphSettings) -> Column:
@@ -142,20 +142,20 @@ def _nearest_clusters(nodes: DataFrame, wanted: int, settings: GraphSettings) ->
 
 
 def _united_graph(members: DataFrame, beam: int) -> DataFrame:
-    """Each node's ``neighbours`` in the graphs of all its shards."""
+    """Each node's ``shards``, and its ``neighbours`` in the graphs of all of them."""
 
-    def build(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("node")
-        graph = build_graph(_unit_vectors(shard["vector"]).astype(np.float32), beam)
-        names = shard["node"].combine_chunks()
+    def build(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("node")
+        graph = build_graph(_unit_vectors(rows["vector"]).astype(np.float32), beam)
+        names = rows["node"].combine_chunks()
         offsets = arrays.offsets_of((graph >= 0).sum(axis=1))
         neighbours = arrays.list_array(names.take(graph[graph >= 0]), offsets)
-        return pa.table({"node": names, "neighbours": neighbours})
+        return pa.table({"node": names, "shard": rows["shard"], "neighbours": neighbours})
 
-    shards = as_tasks(members, ["space", "cluster", "part"])
-    lists = shards.applyInArrow(build, "node binary, neighbours array<binary>")
-    united = F.array_distinct(F.flatten(F.collect_list("neighbours")))
-    return lists.groupBy("node").agg(united.alias("neighbours"))
+    schema = members.select("node", "shard", F.array("node").alias("neighbours")).schema
+    lists = as_tasks(members, ["space", "shard"]).applyInArrow(build, schema)
+    united = F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours")
+    return lists.groupBy("node").agg(F.collect_list("shard").alias("shards"), united)
 
 
 def _search(graph: DataFrame, threshold: float, beam: int) -> DataFrame:
@@ -176,8 +176,11 @@ def _search(graph: DataFrame, threshold: float, beam: int) -> DataFrame:
         found = {"node": tile["node"], "least": tile["node"].take(least), "links": links}
         return pa.table(found).filter(links > 0)
 
-    tiles = graph.withColumn("other", each_part("parts")).withColumns(
-        {"searched": F.least("part", "other"), "asking": F.greatest("part", "other")}
+    tiles = (
+        graph.select("*", F.col("shards.cluster").alias("clusters"), F.inline("shards"))
+        .withColumn("other", each_part("parts"))
+        .withColumns({"searched": F.least("part", "other"), "asking": F.greatest("part", "other")})
+        .drop("shards")
     )
     tasks = as_tasks(tiles, ["space", "cluster", "searched", "asking"])
     return tasks.applyInArrow(search, "node binary, least binary, links bigint")
