@@ -41,12 +41,14 @@ def test_very_long_words(library, tokenizer):
 
 
 def test_a_round_trip_keeps_every_text(spark, library, tokenizer):
-    encoded = documents(spark, ODD_ROWS).withColumn("ids", bpe.encode("text", tokenizer))
-    result = encoded.select("text", "ids", bpe.decode("ids", tokenizer).alias("decoded")).collect()
-    assert len(result) == len(ODD_ROWS)
-    for text, ids, decoded in result:
-        assert ids == library.encode(text or "", add_special_tokens=False).ids
-        assert decoded == (text or "")
+    expected = bag(
+        (doc_id, library.encode(text or "", add_special_tokens=False).ids, text or "")
+        for doc_id, text in ODD_ROWS
+    )
+    docs = documents(spark, ODD_ROWS)
+    encoded = docs.select("doc_id", bpe.encode("text", tokenizer).alias("ids"))
+    assert bag(encoded.withColumn("decoded", bpe.decode("ids", tokenizer))) == expected
+    assert bag(bpe.round_trip(docs, tokenizer)) == expected
 
 
 def test_any_ids_decode_as_in_the_library(library, tokenizer):

@@ -14,12 +14,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tickwire.llm import arrays
-from tickwire.llm.texts import Texts, evaluated_once, per_text
+from tickwire.llm.texts import Texts, evaluated_once, map_texts, per_text
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -180,6 +180,21 @@ def decode(ids: Column | str, tokenizer: Tokenizer) -> Column:
     return evaluated_once(texts, "string")(F.coalesce(ids, F.array()))
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Each row's ``doc_id``, the ``ids`` of its text and the text ``decoded`` from them.
+
+    This is ``encode`` and then ``decode``, in one Python worker a task instead of two. Repeated
+    rows and rows without an id are treated like any others, and no rows give none.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def both_ways(texts: Texts) -> dict[str, pa.Array]:
+        ids = arrays.list_array(*shared.value.encode(texts))
+        return {"ids": ids, "decoded": shared.value.decode(ids)}
+
+    return map_texts(docs, both_ways, "ids array<int>, decoded string", _BATCH_BYTES)
+
+
 def _word_starts(texts: Texts, content: bytes) -> np.ndarray:
     """True where the byte-level split pattern begins a word, and once more for the end.
 

@@ -43,11 +43,11 @@ def token_round_trip(
     """Each document's number of tokens, and digests of their ids and of the text they spell."""
     tokenizer = bpe.Tokenizer.from_file(tokenizer_path)
     docs = Corpus(spark, snapshot).read("documents")
-    return docs.select("doc_id", bpe.encode("text", tokenizer).alias("ids")).select(
+    return bpe.round_trip(docs, tokenizer).select(
         "doc_id",
         F.array_size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -8,7 +8,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwire.llm.arrays import binary_array, flat_bytes, offsets_of, slices_within
@@ -108,6 +108,24 @@ def per_text(
     return evaluated_once(of_batches, result)(whole_text(text))
 
 
+def map_texts(
+    docs: DataFrame, compute: Callable[[Texts], dict], columns: str, limit: int = BATCH_BYTES
+) -> DataFrame:
+    """Each ``doc_id`` with the ``columns`` that ``compute`` gives, by name, for a batch of texts.
+
+    Unlike ``per_text`` this hands on each batch's results at once, which matters if they are large.
+    """
+
+    def results(inputs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in inputs:
+            for rows, texts in batches(batch["text"], limit):
+                yield pa.record_batch({"doc_id": batch["doc_id"][rows], **compute(texts)})
+
+    ship_library(docs.sparkSession)
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {columns}"
+    return docs.select("doc_id", whole_text("text").alias("text")).mapInArrow(results, schema)
+
+
 def evaluated_once(compute: Callable[..., pa.Array], result: str) -> Callable[..., Column]:
     """An Arrow function that the optimizer does not copy into each expression that uses it."""
     ship_library(SparkSession.active())
