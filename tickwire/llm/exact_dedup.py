@@ -54,11 +54,12 @@ class DigestIndex:
         digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
         digests = checkpointed(docs.select("doc_id", digest.alias("digest")))
         groups = SaltedGroups(digests, ["digest"], "doc_id")
-        holders = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
+        figures = F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+        # The checkpoint also keeps the anti join from being pushed down to the unreduced rows.
+        texts = checkpointed(groups.summary(*figures))
         with self._registered() as table:
-            self.unseen(holders).write.insertInto(table)
-        sizes = groups.summary(F.count("*").alias("group_size"))
-        return groups.attach(self._join(sizes, "inner")).select(
+            self.unseen(texts.select("digest", "keep_id")).write.insertInto(table)
+        return groups.attach(self._join(texts.drop("keep_id"), "inner")).select(
             "doc_id",
             "keep_id",
             "group_size",
