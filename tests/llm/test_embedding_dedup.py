@@ -93,7 +93,18 @@ def test_the_range_expands_far_beyond_the_beam():
     found = RangeSearch(vectors, build_graph(vectors, 24)).candidates(vectors, 0.9, 24)
     wanted = vectors @ vectors.T >= 0.9
     assert found[800:].sum(axis=1).min() == 401
-    assert (found == wanted).all(axis=1).mean() >= 0.98
+    assert (found >= wanted).all(axis=1).mean() >= 0.98
+
+
+@pytest.mark.parametrize("spread", [0, 0.05, 0.275, 0.45])
+def test_many_crowds_larger_than_the_beam_trap_no_search(spread):
+    random = np.random.default_rng(2)
+    centres, offsets = (unit(random.normal(size=(30, size, 64))) for size in (1, 50))
+    crowds = unit(centres + spread * offsets).reshape(-1, 64)
+    vectors = np.vstack([planted(singles=500, pairs=200, crowd=0), crowds]).astype(np.float32)
+    found = RangeSearch(vectors, build_graph(vectors, 24)).candidates(vectors, 0.9, 24)
+    missed = (vectors @ vectors.T >= 0.93) & ~(found | found.T)
+    assert missed.any(axis=1).mean() <= 0.01
 
 
 def test_few_centroids_address_many_clusters():

@@ -12,10 +12,19 @@ from tickwire.llm.clusters import k_means, squared_distances
 
 DEGREE = 16
 ALPHA = 1.2
-MEDOIDS = 16
+NODES_PER_MEDOID = 24
 QUERIES_AT_ONCE = 256
 
+# Inside a cluster all distances are alike and nothing is pruned, so no edge would lead out and the
+# cluster would trap every search that passes by. Beyond its nearest few edges, a node therefore
+# prefers candidates that are ``ALPHA`` times farther away than those.
+NEAR_EDGES = 10
+
+# Edges to the nearest earlier nodes that are never pruned, so that a crowd stays in one piece.
+LASTING_EDGES = 2
+
 _EXPANSIONS_PER_STEP = 4
+_LAST_CHOICE = 4.0
 _OFFERS_AT_ONCE = 12
 _PAIRS_AT_ONCE = 1 << 12
 
@@ -24,23 +33,26 @@ _DENSE = 0.25
 
 
 def medoids(vectors: np.ndarray) -> np.ndarray:
-    """Where searches start: the node nearest to the centre of each of a few regions."""
-    return np.unique(squared_distances(k_means(vectors, MEDOIDS), vectors).argmin(axis=1))
+    """Where searches start: the node nearest to the centre of each region."""
+    centres = k_means(vectors, len(vectors) // NODES_PER_MEDOID + 1)
+    return np.unique(squared_distances(centres, vectors).argmin(axis=1))
 
 
 def build_graph(vectors: np.ndarray, beam: int) -> np.ndarray:
     """Insert the nodes in growing batches: search for each, prune what was seen, and link back."""
-    graph = np.full((len(vectors), DEGREE), -1)
+    graph, lasting = (np.full((len(vectors), width), -1) for width in (DEGREE, LASTING_EDGES))
     entries = medoids(vectors)
     graph[entries] = robust_prune(vectors, entries, np.tile(entries, (len(entries), 1)))
+    lasting[entries[1:], 0] = entries[_nearest_earlier(vectors[entries])]
     waiting = np.random.default_rng(0).permutation(np.setdiff1d(np.arange(len(vectors)), entries))
     while len(waiting):
         size = min(len(vectors) - len(waiting), QUERIES_AT_ONCE)
         batch, waiting = waiting[:size], waiting[size:]
         nearest, _ = greedy_search(vectors, graph, entries, vectors[batch], beam)
-        graph[batch] = robust_prune(vectors, batch, nearest)
+        graph[batch] = robust_prune(vectors, batch, np.hstack([nearest, graph[nearest[:, 0]]]))
+        lasting[batch] = nearest[:, :LASTING_EDGES]
         _link_back(vectors, graph, batch)
-    return graph
+    return np.hstack([graph, lasting])
 
 
 def robust_prune(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
@@ -53,9 +65,11 @@ def robust_prune(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray)
     distances = 1 - np.einsum("ncd,nd->nc", points, vectors[nodes])
     distances[(candidates < 0) | (candidates == nodes[:, None])] = np.inf
     between = ALPHA**2 * (1 - points @ points.transpose(0, 2, 1))
-    neighbours = np.empty((len(nodes), DEGREE), np.int64)
+    neighbours, far = np.empty((len(nodes), DEGREE), np.int64), -np.inf
     for slot in range(DEGREE):
-        best = distances.argmin(axis=1)
+        best = (distances + _LAST_CHOICE * (distances < far)).argmin(axis=1)
+        if slot == NEAR_EDGES - 1:
+            far = ALPHA**2 * distances[rows, best, None]
         neighbours[:, slot] = np.where(distances[rows, best] < np.inf, candidates[rows, best], -1)
         is_served = (between[rows, best] <= distances) | (candidates == neighbours[:, [slot]])
         distances[is_served] = np.inf
@@ -106,13 +120,15 @@ class RangeSearch:
         self._adjacent, self._starts = edges & 0xFFFFFFFF, np.searchsorted(edges, itself << 32)
 
     def candidates(self, queries: np.ndarray, min_cosine: float, beam: int) -> np.ndarray:
-        """A matrix of queries by nodes, true for those found at ``min_cosine`` or nearer.
+        """A matrix of queries by nodes, true for the nearest few and all found at ``min_cosine``.
 
-        Every node in range has all its edges followed, either way, until no new one turns up.
+        Each of them has all its edges followed, either way, until no new one in range turns up.
         """
         nearest, cosines = greedy_search(self._vectors, self._graph, self._entries, queries, beam)
         found = np.zeros((len(self._vectors), len(queries)), bool)
-        found[nearest[cosines >= min_cosine], np.nonzero(cosines >= min_cosine)[0]] = True
+        is_near = cosines >= min_cosine
+        is_near[:, :_EXPANSIONS_PER_STEP] = nearest[:, :_EXPANSIONS_PER_STEP] >= 0
+        found[nearest[is_near], np.nonzero(is_near)[0]] = True
         seen = np.packbits(found, axis=1)
         while True:
             adjacent = np.packbits(found, axis=1)[self._adjacent]
@@ -151,3 +167,9 @@ def _link_back(vectors: np.ndarray, graph: np.ndarray, inserted: np.ndarray) ->
         offered[row[now], turn[now]] = offers[now] & 0xFFFFFFFF
         graph[nodes] = robust_prune(vectors, nodes, np.hstack([graph[nodes], offered]))
         offers = offers[~now]
+
+
+def _nearest_earlier(vectors: np.ndarray) -> np.ndarray:
+    """For each vector but the first, the place of the nearest one before it."""
+    is_earlier = np.tri(len(vectors), k=-1, dtype=bool)
+    return np.where(is_earlier, vectors @ vectors.T, -np.inf).argmax(axis=1)[1:]
