@@ -5,6 +5,7 @@ between two close languages sees only those two, so all its weight goes to what
 Each machine is trained in a task of its own, on hashed n-grams of one to three letters.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -25,7 +26,10 @@ from tickwire.schemas import INT, LONG, TEXT, columns
 
 UNDETERMINED = "und"
 MAX_EXAMPLES_PER_SIDE = 500
-MAX_LANGUAGES = 300
+
+# These bound the model, which is broadcast, to 128 MB.
+MAX_LANGUAGES = 1000
+MAX_MACHINES = 4096
 
 # A toss-up in either step scores at most this.
 MIN_SCORE = 0.5
@@ -77,8 +81,7 @@ class LanguageModel:
         features = _features(texts)
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.families:
-            fields = [len(self.families), *map(len, self.families)]
-            between, *within, _ = np.split(self.machines, np.cumsum([_pairs(n) for n in fields]))
+            between, *within, _ = np.split(self.machines, np.cumsum(_contests(self.families)))
             family, family_score = _tournament(features @ between.T, len(self.families))
             family[~features.any(axis=1)] = -1
             for number, (languages, machines) in enumerate(zip(self.families, within, strict=True)):
@@ -105,9 +108,9 @@ def fit_languages(
         "lang", F.xxhash64("doc_id").alias("lot"), whole_text("text").alias("text")
     )
     sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     grouped = _by_family(sorted(sizes), families)
+    if len(sizes) > MAX_LANGUAGES or sum(_contests(grouped)) > MAX_MACHINES:
+        raise ValueError(f"{len(sizes)} languages in {len(grouped)} families are too many")
 
     totals = from_values(spark, sizes.items(), columns(lang=TEXT, total=LONG))
     is_drawn = F.pmod("lot", "total") < 2 * max_examples_per_side
@@ -169,8 +172,9 @@ def fit_linear_svm(features: np.ndarray, sides: np.ndarray) -> np.ndarray:
     return (support * sides).astype(np.float32) @ features
 
 
-def _pairs(rivals: int) -> int:
-    return rivals * (rivals - 1) // 2
+def _contests(families: list[list[str]]) -> list[int]:
+    """The number of machines between the families, and then of those within each."""
+    return [math.comb(len(rivals), 2) for rivals in (families, *families)]
 
 
 def _tournament(margins: np.ndarray, rivals: int) -> tuple[np.ndarray, np.ndarray]:
