@@ -19,9 +19,14 @@ from tickwire.sources.scratch import scratch_location
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are not clearly in a learned language, such as null and empty ones."""
-    predicted = Corpus(spark, sf_dir).language_model().predict("text")
-    return docs.where(predicted["score"] > language_id.MIN_SCORE)
+    """Drop the texts that are not clearly in a learned language, such as null and empty ones.
+
+    If no document of the snapshot has a language, there is nothing to judge by and all stay.
+    """
+    model = Corpus(spark, sf_dir).language_model()
+    if not model.families:
+        return docs
+    return docs.where(model.predict("text")["score"] > language_id.MIN_SCORE)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
