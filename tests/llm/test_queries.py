@@ -130,3 +130,8 @@ def test_every_stage_on_odd_rows_and_on_none(spark, sample):
     assert distinct == [-6, 2, 3, 5, 5, 7, 8, None]
     assert unlike == [-6, 4, 5, 7, 8, None, None]
     assert set(packed) == {None, -6, 1, 2, 3, 4, 5, 7, 8} and packed.count(4) == 2
+
+
+def test_filters_that_could_learn_nothing_drop_nothing(spark, no_corpus):
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.drop_toxic):
+        assert stage(spark, documents(spark, ODD_ROWS), no_corpus).count() == len(ODD_ROWS)

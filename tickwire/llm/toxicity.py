@@ -83,7 +83,7 @@ def fit_toxicity(
     At most ``max_examples_per_label`` of each are drawn, and both labels weigh the same in all.
     Spark finds the ``max_terms`` terms that most clearly go with toxicity, and only their numbers
     are gathered for the fit. Rows with a null id or label are ignored, and copies of a text count
-    once. With no labels every score is 0.5.
+    once. Without a toxic example every score is 0.
     """
     toxic, clean = (
         bounded_sample(binary_labels(labels).where(rule), "doc_id", max_examples_per_label)
@@ -95,7 +95,9 @@ def fit_toxicity(
 
     table = examples.select("label", _term_numbers("text", terms).alias("terms")).toArrow()
     is_toxic = table["label"].to_numpy()
-    rarity = max(len(is_toxic) - is_toxic.sum(), 1) / max(is_toxic.sum(), 1)
+    if not is_toxic.any():
+        return ToxicityModel([], np.empty(0), -np.inf)
+    rarity = max(len(is_toxic) - is_toxic.sum(), 1) / is_toxic.sum()
     importance = F.when(F.col("label") == 1, float(rarity)).otherwise(1.0)
     weighed = examples.select("text", (counterfactual_weight * importance).alias("weight"))
     weights, intercept = fit_logistic(
