@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickwire.llm import arrays
 from tickwire.llm.bin_plans import Bins, best_fit_decreasing, reduce_by_dominance
 from tickwire.llm.bpe import Tokenizer
-from tickwire.llm.texts import Texts, per_text
+from tickwire.llm.texts import Texts, map_texts
 from tickwire.operators.frames import from_values
 from tickwire.schemas import LONG, columns
 from tickwire.session import shuffle_partitions
@@ -53,15 +53,14 @@ def pack_documents(
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def pieces_of(texts: Texts) -> pa.Array:
+    def pieces_of(texts: Texts) -> dict[str, pa.Array]:
         ids, offsets = shared.value.encode(texts)
         ids = np.insert(ids, offsets[1:], end_id)
-        return _cut(ids, np.diff(offsets) + 1, capacity, with_ids)
+        return {"pieces": _cut(ids, np.diff(offsets) + 1, capacity, with_ids)}
 
     piece = f"{_PIECE}, ids array<int>" if with_ids else _PIECE
-    pieces = per_text("text", pieces_of, f"array<struct<{piece}>>", _BATCH_BYTES)
-    cut = docs.select("doc_id", pieces.alias("pieces")).select("doc_id", F.inline("pieces"))
-    return pack_pieces(cut, capacity)
+    cut = map_texts(docs, pieces_of, f"pieces array<struct<{piece}>>", _BATCH_BYTES)
+    return pack_pieces(cut.select("doc_id", F.inline("pieces")), capacity)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
