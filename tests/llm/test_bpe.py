@@ -40,6 +40,26 @@ def test_very_long_words(library, tokenizer):
     assert_encodes_like(library, tokenizer, ["a" * 10_001, " " * 5000, "ab" * 999, letters])
 
 
+@pytest.mark.parametrize(("part_bytes", "reach"), [(1, 1), (7, 1), (23, 1), (64, 3)])
+def test_no_seam_shows_wherever_words_are_cut(library, tokenizer, monkeypatch, part_bytes, reach):
+    monkeypatch.setattr(bpe, "_PART_BYTES", part_bytes)
+    monkeypatch.setattr(bpe, "_TOKENS_BESIDE_SEAM", reach)
+    random, texts = Random(4), ["<|endoftext|>" * 9, "ÃÂ" * 500]
+    for pieces in ("ab", "etaoins", "01", "-=*._", "中文的é", ["inter", "nation", "al", "ly"]):
+        for longest_run in (1, 3, 150) * 20:
+            chosen = random.choices(pieces, k=60)
+            texts.append("".join(piece * random.randint(1, longest_run) for piece in chosen))
+    assert_encodes_like(library, tokenizer, texts)
+
+
+def test_a_long_word_takes_few_merge_rounds(tokenizer, monkeypatch):
+    lookups, ranks = [], bpe.Tokenizer._ranks
+    monkeypatch.setattr(bpe.Tokenizer, "_ranks", lambda *given: lookups.append(1) or ranks(*given))
+    ((_, word),) = batches(pa.array(["".join(Random(5).choices("etaoinshrdlu", k=50_000))]))
+    tokenizer.encode(word)
+    assert len(lookups) < 200
+
+
 def test_a_round_trip_keeps_every_text(spark, library, tokenizer):
     expected = bag(
         (doc_id, library.encode(text or "", add_special_tokens=False).ids, text or "")

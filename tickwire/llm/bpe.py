@@ -3,6 +3,10 @@
 The symbols of all distinct words of a batch lie in one flat array. In each round every word merges
 its pair of lowest rank, and ranks are found by binary search over the sorted keys of all pairs. A
 batch thus takes as many rounds as its hardest word, however many words it has. Nothing is shuffled.
+
+A very long word would take thousands of rounds, so it is merged in parts whose seams are then
+mended. That is exact: tokens are a word's encoding if every two neighbours are the encoding of what
+they spell together. See Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023.
 """
 
 import json
@@ -33,6 +37,9 @@ _NO_MERGE = np.iinfo(np.int32).max
 _BATCH_BYTES = 4 << 20
 _BATCH_TOKENS = 1 << 20
 
+_PART_BYTES = 64
+_TOKENS_BESIDE_SEAM = 3
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -114,10 +121,35 @@ class Tokenizer:
                 at_place[offsets[word]] = number
         begins_word = np.zeros(len(data), bool)
         begins_word[offsets[:-1]] = True
-        at_place = self._merge(at_place, begins_word)
+        at_place = self._merge_in_parts(at_place, begins_word, _seams(at_place, offsets))
         places = np.flatnonzero(at_place >= 0)
         return arrays.list_array(at_place[places], np.searchsorted(places, offsets))
 
+    def _merge_in_parts(
+        self, unmerged: np.ndarray, begins_word: np.ndarray, seams: np.ndarray
+    ) -> np.ndarray:
+        """Merge as if words also began at the seams, then merge the stretch around each anew.
+
+        A stretch whose first or last token changes has a new seam there, with twice the reach.
+        """
+        begins_part = begins_word.copy()
+        begins_part[seams] = True
+        at_place, reach = self._merge(unmerged, begins_part), _TOKENS_BESIDE_SEAM
+        while len(seams):
+            bounds = np.append(np.flatnonzero(at_place >= 0), len(at_place))
+            first, stop = _stretches(np.searchsorted(bounds, seams), reach, len(bounds) - 1)
+            offsets = arrays.offsets_of(bounds[stop] - bounds[first])
+            places = np.arange(offsets[-1]) + (bounds[first] - offsets[:-1])[arrays.owners(offsets)]
+            begins_part = begins_word[places]
+            begins_part[offsets[:-1]] = True
+
+            outermost = bounds[np.r_[first, stop - 1]]
+            before = at_place[outermost]
+            at_place[places] = self._merge(unmerged[places], begins_part)
+            seams = np.sort(bounds[np.r_[first, stop]][at_place[outermost] != before])
+            seams, reach = seams[~np.append(begins_word, True)[seams]], 2 * reach
+        return at_place
+
     def _merge(self, at_place: np.ndarray, begins_word: np.ndarray) -> np.ndarray:
         """Run merge rounds until no word has a pair left. Places without a symbol hold -1."""
         places = np.flatnonzero(at_place >= 0)
@@ -230,6 +262,20 @@ def _character_class(character: str) -> int:
     return _SPACE
 
 
+def _seams(at_place: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Evenly spaced places deep inside the words with these offsets, but in no added token."""
+    places = np.arange(0, len(at_place), _PART_BYTES)
+    depth = places - offsets[np.searchsorted(offsets, places, "right") - 1]
+    return places[(depth >= _PART_BYTES) & (at_place[places] >= 0)]
+
+
+def _stretches(centres: np.ndarray, reach: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the ranges around ascending centres begin and end, uniting those that touch."""
+    is_first = np.append(True, np.diff(centres) > 2 * reach)
+    is_last = np.roll(is_first, -1)
+    return np.maximum(centres[is_first] - reach, 0), np.minimum(centres[is_last] + reach, end)
+
+
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """Of adjacent pairs, as in "aaaa", take every other one from the left."""
     position = np.arange(len(places))
