@@ -14,7 +14,7 @@ from tickwire.operators import timeseries
 from tickwire.operators.boxplot import box_stats
 from tickwire.operators.components import connected_components
 from tickwire.operators.correlation import correlated_groups, correlated_pairs
-from tickwire.operators.keys import KeySet, first_per_key, last_per_key
+from tickwire.operators.keys import KeySet, first_per_key, fits_broadcast, last_per_key
 from tickwire.operators.ranking import numbered
 from tickwire.schemas import DOUBLE, INT, TEXT, TIME, columns
 
@@ -56,6 +56,13 @@ def test_key_lookups_agree_with_and_without_the_broadcast(spark, readings, eithe
     assert_same_rows(keys.missing_from(history).drop("value"), strangers * 2)
 
 
+def test_a_broadcast_is_refused_for_many_rows_and_for_wide_ones(spark, monkeypatch):
+    monkeypatch.setattr("tickwire.operators.keys.MAX_BROADCAST_BYTES", 10_000)
+    assert fits_broadcast(spark.range(0)) and fits_broadcast(spark.range(10))
+    assert not fits_broadcast(spark.range(1000))
+    assert not fits_broadcast(spark.range(1).selectExpr("struct(id, repeat('x', 10000)) AS wide"))
+
+
 def test_numbering_runs_on_across_full_and_empty_partitions(spark):
     rows = spark.range(0, 1000, numPartitions=10).where("id BETWEEN 150 AND 249 OR id > 700")
     ids = [*range(150, 250), *range(701, 1000)]

@@ -38,6 +38,13 @@ def _one_per_key(
     return chosen.select(*key, "_chosen.*").select(*rows.columns)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether all columns of these rows are small enough to send to every executor."""
+    values = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    size = F.zeroifnull(F.sum(F.octet_length(values) + _BYTES_PER_ENTRY))
+    return rows.agg(size).first()[0] <= MAX_BROADCAST_BYTES
+
+
 class KeySet:
     """The keys of a batch, for finding or removing their rows in a much larger table.
 
