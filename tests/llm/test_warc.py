@@ -25,7 +25,7 @@ def pages(spark, rows):
     return with_clashing_columns(from_values(spark, rows, schema))
 
 
-def test_every_page_comes_back_as_a_response_or_a_revisit(spark, tmp_path):
+def test_every_page_comes_back_as_a_response_or_a_revisit(spark, tmp_path, either_join):
     odd = [
         (1, None, None),
         (2, "", ""),

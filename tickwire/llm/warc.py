@@ -26,10 +26,12 @@ from pyspark.sql.types import BinaryType, StructType
 
 from tickwire.llm.sampling import bounded_sample
 from tickwire.llm.warc_files import ArchiveWriter, Record, read_records, train_dictionary
-from tickwire.operators.groups import with_group_figures
+from tickwire.operators.groups import SaltedGroups
+from tickwire.operators.keys import fits_broadcast
 from tickwire.schemas import LONG, TEXT, columns
 from tickwire.session import shuffle_partitions
 from tickwire.sources import files
+from tickwire.sources.scratch import checkpointed
 from tickwire.sources.shipping import ship_library
 
 FILE_BYTES = 1 << 30
@@ -122,14 +124,22 @@ def read_archives(spark: SparkSession, location: str, with_payloads: bool = True
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Give each page that revisits another that one's id and url as ``original``."""
-    latest = F.max(F.struct("page_id", "url")).alias("latest")
+    """Give each page that revisits another that one's id and url as ``original``.
+
+    If the digests that repeat fit a broadcast, no payload is shuffled. Else the join is salted.
+    """
     hashed = pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
+    groups = SaltedGroups(hashed, ["content"], "page_id")
+    figures = F.max(F.struct("page_id", "url")).alias("latest"), F.count("*").alias("copies")
+    repeated = checkpointed(groups.summary(*figures).where(F.col("copies") > 1))
+    originals = repeated.select("content", "latest")
+    if fits_broadcast(originals):
+        matched = hashed.join(F.broadcast(originals), "content", "left")
+    else:
+        matched = groups.attach(repeated)
     is_other = ~F.col("page_id").eqNullSafe(F.col("latest.page_id"))
     revisits = is_other & (F.length("payload") >= min_revisit_bytes)
-    return with_group_figures(hashed, ["content"], "page_id", latest).select(
-        *pages.columns, F.when(revisits, F.col("latest")).alias("original")
-    )
+    return matched.select(*pages.columns, F.when(revisits, F.col("latest")).alias("original"))
 
 
 def _dictionary(pages: DataFrame, date: str) -> bytes:
