@@ -5,14 +5,31 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwire.operators.keys import fits_broadcast
+from tickwire.sources.scratch import checkpointed
+
 
 def one_of_each_group(docs: DataFrame, deduplicate: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that an operator marks as ``kept``, with all their columns and no others.
 
     The operator sees each id together with a hash of its text. Ids keep their order, and exactly
     one row of a group stays even if ids are null or shared, or whole rows are repeated.
+
+    The keys of the rows that go are measured. If they fit a broadcast, the other rows stay where
+    they are read; otherwise the texts are shuffled once, by id.
     """
-    identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id")
-    kept = deduplicate(docs.select(identity, "text")).where("kept").select("doc_id")
-    rows = docs.select(identity, F.struct("*").alias("row")).dropDuplicates(["doc_id"])
-    return rows.join(kept, "doc_id", "left_semi").select("row.*")
+    identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    verdicts = deduplicate(docs.select(identity.alias("doc_id"), "text"))
+    surplus = checkpointed(
+        verdicts.groupBy(F.to_json("doc_id").alias("key"))
+        .agg(F.count_if("kept").alias("kept_rows"))
+        .where(F.col("kept_rows") != 1)
+    )
+    tied = surplus.where(F.col("kept_rows") > 1)
+    strategy = "broadcast" if fits_broadcast(surplus) else "merge"
+    rows = docs.select(F.to_json(identity).alias("key"), F.struct("*").alias("row"))
+    kept = rows.join(surplus.hint(strategy), "key", "left_anti")
+    if not tied.isEmpty():
+        copies = rows.join(tied.hint(strategy), "key", "left_semi")
+        kept = kept.union(copies.dropDuplicates(["key"]))
+    return kept.select("row.*")
