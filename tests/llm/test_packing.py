@@ -92,6 +92,13 @@ def test_every_token_lands_once_in_a_gapless_sequence(spark, library, tokenizer)
     assert len(built) <= 1.03 * sum(piece.length for piece in pieces) / 1024
 
 
+@pytest.mark.parametrize(("length", "expected"), [("5", 40), ("id % 5 + 1", 24), ("2", 20)])
+def test_full_pieces_share_no_sequence_with_planned_ones(spark, length, expected):
+    pieces = spark.range(0, 40, 1, 4).selectExpr("id AS doc_id", f"bigint({length}) AS length")
+    fills = pack_pieces(pieces, 5).groupBy("sequence_id").sum("length").collect()
+    assert len(fills) == expected and max(fill for _, fill in fills) <= 5
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="between 1 and 5"):
         pack_pieces(spark.range(1, 9).selectExpr("id AS doc_id", "id AS length"), 5)

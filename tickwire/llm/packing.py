@@ -4,6 +4,9 @@ Spark counts the pieces of each length, and that histogram of at most ``capacity
 planning needs: dominance reduction fixes the sequences that are provably right, and best fit packs
 the rest. Spark then numbers the pieces of each length and joins them to the planned slots. The
 packing is therefore that of the whole corpus, however it is partitioned.
+
+A full piece is the simplest dominant set, a sequence of its own. It is fixed where it lies, so that
+less than one sequence of any document is ever shuffled.
 """
 
 import zlib
@@ -64,26 +67,24 @@ def pack_documents(
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with a ``doc_id`` and a ``length`` that fits."""
-    pieces = checkpointed(pieces)
-    histogram = dict(pieces.groupBy("length").count().limit(capacity + 1).collect())
+    """Add ``sequence_id`` and ``offset`` to rows with a ``doc_id`` and a ``length`` that fits.
+
+    The ids of sequences are distinct but not consecutive.
+    """
+    dealt = _in_shares(checkpointed(pieces))
+    counts = checkpointed(dealt.groupBy("length", "share").count())
+    histogram = dict(counts.groupBy("length").sum("count").limit(capacity + 1).collect())
     if not all(length is not None and 0 < length <= capacity for length in histogram):
         raise ValueError(f"every length must be between 1 and {capacity}")
+    histogram.pop(capacity, None)
     fixed, rest = reduce_by_dominance(histogram, capacity)
-    plan = _slots([*fixed, *best_fit_decreasing(rest, capacity)])
-    # Each length adds a few kinds of bin at most, so the capacity bounds this table.
-    slots = F.broadcast(from_values(pieces.sparkSession, plan, _SLOTS))
-    place = F.col("rank") - F.col("first_rank")
-    return (
-        _ranked_by_length(pieces)
-        .join(slots, "length")
-        .where((place >= 0) & (F.col("rank") < F.col("end_rank")))
-        .select(
-            "row.*",
-            (F.col("first_sequence") + F.call_function("div", place, "each")).alias("sequence_id"),
-            (F.col("first_offset") + place % F.col("each") * F.col("length")).alias("offset"),
-        )
-    )
+    plan = [*fixed, *best_fit_decreasing(rest, capacity)]
+
+    is_full = F.col("length") == capacity
+    # A task that is run again reads the same checkpointed rows, and so gives them the same numbers.
+    unplanned = F.monotonically_increasing_id() + sum(bins.count for bins in plan)
+    alone = dealt.where(is_full).select("row.*", unplanned, F.lit(0))
+    return _placed(_ranked_by_length(dealt.where(~is_full), counts), plan).union(alone)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -121,6 +122,22 @@ def _cut(ids: np.ndarray, sizes: np.ndarray, capacity: int, with_ids: bool) -> p
     return arrays.list_array(pieces, per_document)
 
 
+def _placed(ranked: DataFrame, plan: Iterable[Bins]) -> DataFrame:
+    """Each piece in the slot that the plan has for its length and rank."""
+    # Each length adds a few kinds of bin at most, so the capacity bounds this table.
+    slots = F.broadcast(from_values(ranked.sparkSession, _slots(plan), _SLOTS))
+    place = F.col("rank") - F.col("first_rank")
+    return (
+        ranked.join(slots, "length")
+        .where((place >= 0) & (F.col("rank") < F.col("end_rank")))
+        .select(
+            "row.*",
+            (F.col("first_sequence") + F.call_function("div", place, "each")).alias("sequence_id"),
+            (F.col("first_offset") + place % F.col("each") * F.col("length")).alias("offset"),
+        )
+    )
+
+
 def _slots(plan: Iterable[Bins]) -> Iterator[tuple[int, ...]]:
     """For each length in each kind of bin, the ranks of the pieces that go there and where to."""
     taken: Counter[int] = Counter()
@@ -135,15 +152,19 @@ def _slots(plan: Iterable[Bins]) -> Iterator[tuple[int, ...]]:
         first_sequence += bins.count
 
 
-def _ranked_by_length(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0, in shares, since one length may be most of them."""
+def _in_shares(pieces: DataFrame) -> DataFrame:
+    """Deal the pieces of each length into shares, since one length may be most of them."""
     shares = F.lit(shuffle_partitions(pieces.sparkSession))
     identity = (name for name in ("doc_id", "piece") if name in pieces.columns)
-    dealt = pieces.select(
+    return pieces.select(
         "length", F.pmod(F.xxhash64(*identity), shares).alias("share"), F.struct("*").alias("row")
     )
+
+
+def _ranked_by_length(dealt: DataFrame, counts: DataFrame) -> DataFrame:
+    """Number the pieces of each length from 0, given how many there are in each share."""
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("share"))
-    starts = dealt.groupBy("length", "share").count().withColumn("before", so_far - F.col("count"))
+    starts = counts.withColumn("before", so_far - F.col("count"))
     in_share = F.row_number().over(Window.partitionBy("length", "share").orderBy("row"))
     return dealt.join(starts, ["length", "share"]).select(
         "length", "row", (F.col("before") + in_share - 1).alias("rank")
