@@ -38,6 +38,18 @@ def at_cosine(cosine):
     return [cosine, math.sqrt(1 - cosine**2)]
 
 
+def recall_of_exact_result(spark, vectors, settings, labels=0):
+    """The audited recall, once all link counts and groups are seen to be those of brute force."""
+    labels = np.broadcast_to(labels, len(vectors))
+    rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist(), strict=True))
+    result = near_duplicate_vectors(vectors_of(spark, rows), settings=settings)
+    _, links, components, _, recalls = np.array(result.orderBy("vec_id").collect()).T
+    is_linked = (vectors @ vectors.T >= 0.93) & (labels == labels[:, None])
+    assert (links == is_linked.sum(axis=1) - 1).all()
+    assert (components == merge_links(np.arange(len(rows)), np.array(np.nonzero(is_linked)))).all()
+    return recalls[0]
+
+
 def test_links_of_odd_rows(spark):
     rows = [
         (1, [1.0, 0.0], 0),
@@ -74,6 +86,34 @@ def test_recall_over_many_shards_and_a_crowd_that_must_be_cut(spark):
     assert recalls[0] == pytest.approx(np.mean(links[true_links > 0] / true_links[true_links > 0]))
 
 
+def test_rare_links_beyond_the_first_sample_are_audited_and_none_is_lost(spark):
+    settings = GraphSettings(shard_size=400, overlap=1, audit_sample=8, min_recall=0)
+    recall = recall_of_exact_result(spark, planted(singles=740, pairs=60, crowd=0), settings)
+    assert 0.5 < recall < 1
+
+
+def test_a_crowd_does_not_hide_lost_pairs(spark):
+    random = np.random.default_rng(3)
+    vectors = planted(singles=300, pairs=40, crowd=0)
+    crowds = [side * vectors[50] + 0.05 * unit(random.normal(size=(400, 64))) for side in (1, -1)]
+    settings = GraphSettings(shard_size=600, overlap=1, min_recall=0.98)
+    assert recall_of_exact_result(spark, unit(np.vstack([vectors, *crowds])), settings) > 0.999
+
+
+def test_small_labels_do_not_hide_the_lost_pairs_of_a_divided_one(spark):
+    small = planted(singles=150, pairs=150, crowd=0)
+    vectors = np.vstack([planted(singles=740, pairs=60, crowd=0), small, small, small])
+    labels = np.repeat(range(4), [800, 300, 300, 300])
+    settings = GraphSettings(shard_size=400, overlap=1, min_recall=0.99)
+    assert recall_of_exact_result(spark, vectors, settings, labels) > 0.999
+
+
+def test_the_first_search_widens_with_the_number_of_clusters(spark):
+    vectors = planted(singles=1500, pairs=200, crowd=0)
+    settings = GraphSettings(shard_size=20, cluster_sample=500, min_recall=0)
+    assert recall_of_exact_result(spark, vectors, settings) >= 0.98
+
+
 def test_an_audit_that_keeps_failing_raises(spark):
     rows = [(n, vector, 0) for n, vector in enumerate(planted(150, 150, 0).tolist())]
     settings = GraphSettings(shard_size=30, overlap=1, beam=1, min_recall=1.01, retries=0)

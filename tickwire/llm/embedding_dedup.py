@@ -4,20 +4,24 @@
 2. Each shard builds a graph, and a node's adjacency lists from all its shards are united.
 3. In each of its shards, a node searches the united graph from the medoids, expanding its range for
    as long as it finds more. Candidates whose exact cosine reaches the threshold are links.
-4. A sample of nodes is compared with all nodes. If the graph missed too much, it is built wider.
+4. Blocks of nodes are compared with all nodes, until enough links are seen or no node is left. If
+   the graph missed too many of these, it is built wider. Those it still misses are added.
 
 A task reports a count and one edge for each linked node, so no pair ever becomes a row.
 """
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickwire.llm import arrays
 from tickwire.llm.clusters import Clusters
@@ -27,6 +31,7 @@ from tickwire.llm.sampling import bounded_sample
 from tickwire.llm.texts import evaluated_once
 from tickwire.llm.tiles import as_tasks, each_part, parts_for
 from tickwire.operators.components import merge_links
+from tickwire.operators.frames import no_rows
 from tickwire.operators.groups import SaltedGroups, with_group_figures
 from tickwire.sources.scratch import checkpointed
 from tickwire.sources.shipping import ship_library
@@ -36,11 +41,19 @@ THRESHOLD = 0.93
 # A search also passes through nodes that miss the threshold by this much.
 _RANGE_MARGIN = 0.03
 _VECTORS_AT_ONCE = 1024
+_AUDITED_AT_ONCE = 1 << 14
+
+# A node linked with no more other nodes than this has no crowd through which to be found.
+_FEW_LINKS = 4
 
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """How hard to search. A failed audit doubles ``overlap`` and ``beam``, ``retries`` times."""
+    """How hard to search. A failed audit doubles the overlap and ``beam``, ``retries`` times.
+
+    A node starts in ``overlap`` clusters, or in more if there are many. The audit starts with about
+    ``audit_sample`` nodes, and goes on until it has seen ``audit_linked`` that have few links.
+    """
 
     shard_size: int = 2048
     overlap: int = 2
@@ -49,6 +62,7 @@ class GraphSettings:
     audit_sample: int = 4096
     min_recall: float = 0.95
     retries: int = 3
+    audit_linked: int = 400
 
 
 def near_duplicate_vectors(
@@ -59,6 +73,8 @@ def near_duplicate_vectors(
     Each input row gives one of ``vec_id``, ``n_links`` (the other rows linked to it directly),
     ``component_id`` (the least id that links lead to), ``kept`` (it has that id) and the run's
     ``audited_recall``. No link is false, and an error is raised if too many stay unfound.
+    That recall is the graph's own: the result also has the links that only the audit saw. Where
+    links are rare, the audit compares all pairs of equal label, and the result is exact.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null
     or non-finite component. Vectors of different lengths are not compared. Repeated rows link with
@@ -99,21 +115,31 @@ def near_duplicate_vectors(
 def _audited_links(
     nodes: DataFrame, threshold: float, settings: GraphSettings
 ) -> tuple[DataFrame, float]:
-    expected = checkpointed(_exact_link_counts(nodes, threshold, settings.audit_sample))
+    sizes = checkpointed(nodes.groupBy("space").agg(F.count("*").alias("size")))
+    largest = sizes.agg(F.max("size")).first()[0] or 0
+    expected = _expected_links(nodes, sizes, threshold, settings)
+    settings = replace(settings, overlap=_starting_overlap(largest, settings))
     for _ in range(settings.retries + 1):
-        members = nodes.join(_shards(nodes, settings), "node")
+        members = nodes.join(_shards(nodes, largest, settings), "node")
         graph = nodes.join(_united_graph(members, settings.beam), "node")
         found = checkpointed(_search(graph, threshold, settings.beam))
-        recall = _recall(found, expected)
-        if recall >= settings.min_recall:
-            return found, recall
+        recall, lowest = _recalls(found, expected)
+        if lowest >= settings.min_recall:
+            return (found if recall == 1 else _completed(found, expected, nodes, threshold)), recall
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
-    raise RuntimeError(f"the graph found only {recall:.1%} of the audited links")
+    raise RuntimeError(f"the graph found only {lowest:.1%} of the audited links")
+
+
+def _starting_overlap(size: int, settings: GraphSettings) -> int:
+    """How many clusters each of so many nodes joins: one more whenever their number doubles.
+
+    The more clusters there are, the likelier a border runs between two near copies.
+    """
+    return max(settings.overlap, math.ceil(math.log2(max(size / settings.shard_size, 1))))
 
 
-def _shards(nodes: DataFrame, settings: GraphSettings) -> DataFrame:
+def _shards(nodes: DataFrame, largest: int, settings: GraphSettings) -> DataFrame:
     """A row for each node in each ``cluster`` of its own, and its ``part`` of a crowded one."""
-    largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
     nearest = undivided = F.array(F.lit(0).cast("bigint"))
     if largest > settings.shard_size:
         wanted = math.ceil(largest * settings.overlap / settings.shard_size)
@@ -183,7 +209,8 @@ def _search(graph: DataFrame, threshold: float, beam: int) -> DataFrame:
         .drop("shards")
     )
     tasks = as_tasks(tiles, ["space", "cluster", "searched", "asking"])
-    return tasks.applyInArrow(search, "node binary, least binary, links bigint")
+    found = tasks.applyInArrow(search, "node binary, least binary, links bigint")
+    return found.withColumn("role", F.lit("searching"))
 
 
 def _verified_pairs(
@@ -229,44 +256,125 @@ def _first_met_here(pairs: np.ndarray, clusters: pa.ChunkedArray, cluster: int)
     return pairs[:, ~met_before]
 
 
-def _exact_link_counts(nodes: DataFrame, threshold: float, sample_size: int) -> DataFrame:
-    """The ``expected`` links of those in a bounded sample that have any, by brute force."""
-    sample = bounded_sample(nodes, "node", sample_size).toArrow().combine_chunks()
-    shared = nodes.sparkSession.sparkContext.broadcast(sample)
+def _expected_links(
+    nodes: DataFrame, sizes: DataFrame, threshold: float, settings: GraphSettings
+) -> DataFrame:
+    """The audited nodes that have links. Spaces divided into clusters get an audit of their own."""
+    divided = F.broadcast(sizes.where(F.col("size") > settings.shard_size))
+    blocks = (
+        block.withColumn("is_divided", F.lit(how == "semi"))
+        for how in ("semi", "anti")
+        for block in _audited_blocks(nodes.join(divided, "space", how), threshold, settings)
+    )
+    schema = StructType.fromDDL("node binary, expected bigint, has_few boolean, is_divided boolean")
+    return reduce(DataFrame.union, blocks, no_rows(nodes.sparkSession, schema))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries = shared.value
-        vectors, counts = _unit_vectors(queries["vector"]), np.zeros(len(queries), np.int64)
 
-        def place(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
-            return np.asarray(pc.index_in(rows[name], queries[name]).fill_null(-1))
+def _audited_blocks(
+    nodes: DataFrame, threshold: float, settings: GraphSettings
+) -> Iterator[DataFrame]:
+    """Block by block the ``expected`` links, until enough nodes have few links or none is left."""
+    figures = F.sum("links").alias("expected"), (F.sum("partners") <= _FEW_LINKS).alias("has_few")
+    seen = 0
+    for block in _blocks(nodes, settings.audit_sample):
+        with _exact_links(block, nodes, threshold) as links:
+            counts = checkpointed(links.where("role = 'asking'").groupBy("node").agg(*figures))
+        yield counts
+        seen += counts.where("has_few").count()
+        if seen >= settings.audit_linked:
+            return
+
+
+def _completed(
+    found: DataFrame, expected: DataFrame, nodes: DataFrame, threshold: float
+) -> DataFrame:
+    """What the graph found, and all links of the audited nodes for which it missed any."""
+    audited = expected.join(_link_counts(found), "node", "left")
+    lacking = audited.where(F.zeroifnull("links") < F.col("expected"))
+    for block in _blocks(checkpointed(nodes.join(lacking, "node", "semi")), _AUDITED_AT_ONCE):
+        with _exact_links(block, nodes, threshold) as links:
+            found = found.unionByName(checkpointed(links.drop("partners")))
+    return found
 
-        spaces, itself = place(queries, "space")[:, None], np.arange(len(queries))[:, None]
+
+def _blocks(nodes: DataFrame, size: int) -> Iterator[DataFrame]:
+    """All nodes in disjoint random blocks, which grow from about ``size`` nodes up to a bound."""
+    start, total = 0, nodes.count()
+    # Salted, or the first blocks would be the very nodes that the clusters are fitted to.
+    lot = F.pmod(F.xxhash64("node", F.lit("audit")), F.lit(total))
+    while start < total:
+        yield nodes.where(lot.between(start, start + size - 1))
+        start, size = start + size, min(2 * size, _AUDITED_AT_ONCE)
+
+
+@contextmanager
+def _exact_links(block: DataFrame, nodes: DataFrame, threshold: float) -> Iterator[DataFrame]:
+    """The links of a bounded block with all nodes by brute force, readable inside the context."""
+    shared = nodes.sparkSession.sparkContext.broadcast(block.toArrow().combine_chunks())
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries = shared.value
+        asking = _places_by_space(queries)
         for batch in batches:
-            for start in range(0, len(batch), _VECTORS_AT_ONCE):
-                block = batch.slice(start, _VECTORS_AT_ONCE)
-                others = _unit_vectors(block["vector"], vectors.shape[1])
-                is_linked = vectors @ others.T >= threshold
-                is_linked &= (spaces == place(block, "space")) & (itself != place(block, "node"))
-                rows, columns = np.nonzero(is_linked)
-                np.add.at(counts, rows, block["copies"].to_numpy()[columns])
-        yield from pa.table({"node": queries["node"], "n": counts}).filter(counts > 0).to_batches()
+            for space, places in _places_by_space(batch).items():
+                if space in asking:
+                    sides = queries.take(asking[space]), pa.table(batch.take(places))
+                    yield from _links_between(*sides, threshold).to_batches()
 
     ship_library(nodes.sparkSession)
-    partial = nodes.mapInArrow(compare, "node binary, n bigint")
-    return partial.groupBy("node").agg(F.sum("n").alias("expected"))
+    schema = "node binary, least binary, links bigint, partners bigint, role string"
+    try:
+        yield nodes.mapInArrow(compare, schema)
+    finally:
+        shared.destroy()
+
+
+def _places_by_space(rows: pa.Table | pa.RecordBatch) -> dict[str, np.ndarray]:
+    numbered = pa.table({"space": rows["space"], "place": np.arange(len(rows))})
+    groups = numbered.group_by("space", use_threads=False).aggregate([("place", "list")])
+    return dict(zip(groups["space"].to_pylist(), groups["place_list"].to_numpy(), strict=True))
+
+
+def _links_between(asking: pa.Table, asked: pa.Table, threshold: float) -> pa.Table:
+    """Each linked node's ``links`` with the other side, and how many ``partners`` they lead to."""
+    both = pa.concat_tables(
+        [side.select(["node", "copies"]) for side in (asking, asked)], promote_options="permissive"
+    )
+    vectors, copies = _unit_vectors(asked["vector"]), both["copies"].to_numpy()
+    itself = np.asarray(pc.index_in(asked["node"], asking["node"]).fill_null(-1))
+    least, (links, partners) = np.arange(len(both)), np.zeros((2, len(both)), np.int64)
+    for start in range(0, len(asking), QUERIES_AT_ONCE):
+        block = _unit_vectors(asking["vector"].slice(start, QUERIES_AT_ONCE))
+        rows, columns = np.nonzero(block @ vectors.T >= threshold)
+        pairs = np.stack([start + rows, len(asking) + columns])[:, itself[columns] != start + rows]
+        np.add.at(links, pairs.ravel(), copies[pairs[::-1]].ravel())
+        np.add.at(partners, pairs.ravel(), 1)
+        least = merge_links(least, pairs)
+    found = {"node": both["node"], "least": both["node"].take(least), "links": links}
+    roles = pa.array(["asking", "asked"]).take(np.repeat([0, 1], [len(asking), len(asked)]))
+    return pa.table(found | {"partners": partners, "role": roles}).filter(links > 0)
 
 
 def _link_counts(found: DataFrame) -> DataFrame:
-    return found.groupBy("node").agg(F.sum("links").alias("links"))
+    """A node may meet one link in several roles, so the role in which it met the most counts."""
+    by_role = found.groupBy("node", "role").agg(F.sum("links").alias("links"))
+    return by_role.groupBy("node").agg(F.max("links").alias("links"))
+
 
+def _recalls(found: DataFrame, expected: DataFrame) -> tuple[float, float]:
+    """The share of links found, overall or else by node, and the lowest share that must suffice.
 
-def _recall(found: DataFrame, expected: DataFrame) -> float:
-    """The share of links found, overall or else by node, so that crowds cannot hide lost pairs."""
+    For the latter, nodes with few links also count on their own, so that crowds cannot hide lost
+    pairs. Nothing is expected only if all nodes were audited and none has a link.
+    """
     links = F.least(F.zeroifnull("links"), "expected")
-    shares = F.sum(links) / F.sum("expected"), F.avg(links / F.col("expected"))
+    share = links / F.col("expected")
+    recall = F.least(F.sum(links) / F.sum("expected"), F.avg(share))
+    lowest = F.least(recall, F.avg(F.when(F.col("has_few"), share)))
     audited = expected.join(_link_counts(found), "node", "left")
-    return audited.agg(F.coalesce(F.least(*shares), F.lit(1.0))).first()[0]
+    audits = audited.groupBy("is_divided").agg(recall.alias("recall"), lowest.alias("lowest"))
+    worst = (F.coalesce(F.min(name), F.lit(1.0)) for name in ("recall", "lowest"))
+    return tuple(audits.agg(*worst).first())
 
 
 def _unit_vectors(lists: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray:
