@@ -1,11 +1,14 @@
 """Properties of the physical plans on which scaling depends."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support.rows import NOW
+from tests.support.compare import values_of
+from tests.support.rows import NOW, at, candle, frame
 from tickwire import schemas
 from tickwire.ingest import candles, feeds, payloads, staging
 from tickwire.market import bars, series, trends
@@ -76,6 +79,17 @@ def test_series_are_cut_by_time_and_scanned_once(table, transform, expected):
     assert sorted(keys.split(", ")[-1] for keys in shuffles(plan)) == expected
 
 
+@pytest.mark.parametrize("days", [1000, 6000])
+def test_a_longer_series_is_rolled_in_more_tasks_not_larger_ones(spark, monkeypatch, days):
+    monkeypatch.setattr("tickwire.operators.timeseries.ROWS_PER_TASK", 200, raising=False)
+    history = frame(spark, schemas.CANDLES, [candle(at(hours=12 * n)) for n in range(2 * days)])
+    stats = series.rolling_24h_stats(history).withColumn("task", F.spark_partition_id())
+    rolled = values_of(stats, "open_time", "candle_count", "volume_24h", "task")
+    later = [(at(hours=12 * n), 2, 20) for n in range(1, 2 * days)]
+    assert [row[:3] for row in rolled] == [(at(), 1, 10), *later]
+    assert max(Counter(row[3] for row in rolled).values()) <= 400
+
+
 def test_each_text_is_parsed_once_whichever_part_is_taken(table):
     unpacked = staging.unpack(table("raw_candles"), schemas.CANDLES, NOW)
     responses = candles.parse_candle_payloads(table("candle_payloads"))

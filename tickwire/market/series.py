@@ -84,8 +84,10 @@ def rolling_24h_stats(candles: DataFrame) -> DataFrame:
         "turnover": timeseries.total(turnover),
         "priced_volume": timeseries.total(F.when(turnover.isNotNull(), F.col("volume"))),
     }
+    # Counting only the distinct candles would shuffle them a second time.
+    stored = candles.count()
     return (
-        timeseries.trailing_day(distinct, SERIES, "open_time", measures)
+        timeseries.trailing_day(distinct, SERIES, "open_time", measures, expected_rows=stored)
         .withColumn("volume_24h", F.col("volume_24h").cast(schemas.AMOUNT_SUM))
         .withColumn("vwap_24h", ratio(F.col("turnover"), F.col("priced_volume")))
         .drop("turnover", "priced_volume")

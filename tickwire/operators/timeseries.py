@@ -17,6 +17,9 @@ from tickwire.operators.frames import where_present
 
 STRETCH_DAYS = 8
 
+# A task of ``trailing_day`` holds its rows in three sorts at once, about a kilobyte a row in all.
+ROWS_PER_TASK = 150_000
+
 
 def _stretch(day: Column) -> Column:
     return F.floor(day / STRETCH_DAYS)
@@ -80,7 +83,11 @@ def lowest(value: Column) -> Measure:
 
 
 def trailing_day(
-    rows: DataFrame, key: Sequence[str], time: str, measures: Mapping[str, Measure]
+    rows: DataFrame,
+    key: Sequence[str],
+    time: str,
+    measures: Mapping[str, Measure],
+    expected_rows: int | None = None,
 ) -> DataFrame:
     """At each row, measure it and the rows of its series less than 24 hours before it.
 
@@ -88,7 +95,13 @@ def trailing_day(
     of the day before. Both are running aggregates: one forwards to the row itself, one backwards to
     the span's oldest row. That takes constant work per row, where a sliding frame would aggregate
     the whole span again at every row.
+
+    The number of tasks follows the number of rows, because Spark would size them by compressed
+    shuffle bytes, a small part of what the sorts hold. The rows are counted at once for that,
+    unless ``expected_rows`` gives an estimate. No result depends on it.
     """
+    size = rows.count() if expected_rows is None else expected_rows
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / ROWS_PER_TASK))
     day = epoch_day(F.col(time))
     # The last day of a stretch also leads the next one.
     stretches = F.sequence(_stretch(day), _stretch(day + 1))
@@ -107,7 +120,7 @@ def trailing_day(
     return (
         rows.withColumns({"_day": day, "_micros": epoch_micros(F.col(time))})
         .withColumn("_stretch", F.explode(stretches))
-        .repartition(*key, "_stretch")
+        .repartition(tasks, *key, "_stretch")
         .withColumn("_rest", running(F.desc("_micros")))
         .withColumn("_oldest", F.last(F.struct("_day", "_rest")).over(down_to_span_start))
         .where(F.col("_stretch") == _stretch(F.col("_day")))
